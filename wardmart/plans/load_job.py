@@ -260,10 +260,10 @@ def load_star_schema(
     summary = load_summary(stats, (offered, inserted, abandoned), wh.spark)
     entries = append_load_audit(wh, summary, run_time, source_path)
     checks = load_checks(wh, min_fact_rows=min_fact_rows)
+    # Both reports are a handful of rows built on the driver; the returned frames stay valid
+    # even after a later run overwrites the stored copies.
     wh.overwrite("load_checks", checks)
-    checks = wh.read("load_checks")
     wh.overwrite("load_summary", summary)
-    summary = wh.read("load_summary")
     if fail_on_gate:
         gate = quality_gate(checks).first()
         if gate["gate"] != "PASS" or abandoned:
