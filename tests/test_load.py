@@ -56,3 +56,18 @@ def test_stored_dimension_ids_are_kept(spark, small_dir, tmp_path):
     assert before <= after
     ids = [i for i, _ in after]
     assert len(ids) == len(set(ids))
+
+
+def test_jdbc_target_reads_settings_from_environment():
+    from wardmart.sources.jdbc_export import JdbcTarget
+
+    # Made-up connection settings for the test.
+    t = JdbcTarget.from_environment({"WARDMART_JDBC_URL": "jdbc:postgresql://db.example/wh", "WARDMART_JDBC_USER": "loader"})
+    assert t.url == "jdbc:postgresql://db.example/wh"
+    assert dict(t.properties) == {"user": "loader"}
+    try:
+        JdbcTarget.from_environment({})
+    except RuntimeError:
+        pass
+    else:
+        raise AssertionError("a missing URL must fail")
