@@ -24,7 +24,7 @@ def _py_title(s: str) -> str:
 
 
 def test_title_case_runs_of_letters(spark):
-    values = ["o'neil", "LEE-PARK", "mcdonald jr.", "  émile zola", "x2y", "", None, "ÅSA berg"]
+    values = ["o'neil", "LEE-PARK", "mcdonald jr.", "  émile zola", "x2y", "", None, "ÅSA berg", "MARY  ann SMITH", " bob ", "a", "\u00a0Ann Lee"]
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(title_case(F.col("s"))).collect()]
     assert got == [None if v is None else _py_title(v) for v in values]
@@ -100,3 +100,17 @@ def test_shortest_decimal_text_reads_back(spark):
         assert float(g) == v
         want = repr(v) if "e" not in repr(v) else f"{v:.1f}"
         assert g == want or (math.isclose(float(g), v) and len(g) <= len(want))
+
+
+def test_whitespace_predicates(spark):
+    from wardmart.functions import has_edge_whitespace, has_multiple_whitespace
+
+    values = ["a b", " a", "a ", "a  b", "a\tb", "a  b", "", None, "ab"]
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    got = df.select(has_edge_whitespace(F.col("s")), has_multiple_whitespace(F.col("s"))).collect()
+    for v, (edge, multi) in zip(values, got):
+        if v is None:
+            assert edge is None and multi is None
+            continue
+        assert edge == (v != v.strip())
+        assert multi == bool(re.search(r"\s\s", v))

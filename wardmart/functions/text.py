@@ -13,15 +13,34 @@ from pyspark.sql import functions as F
 
 WS = r"(?U)\s"
 
+# The Unicode White_Space characters, the set ``(?U)\s`` matches: tab to carriage return, space,
+# next line, no-break space, ogham space mark, en quad to hair space, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+_WS_BUT_SPACE = WHITESPACE_CHARS.replace(" ", "")
+_ASCII_LETTERS_AND_SPACE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz "
+
 
 def strip_whitespace(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+\z", "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
+
+
+def _has_odd_whitespace(c: Column) -> Column:
+    """True when the text holds a white-space character other than a space, or two spaces in a row.
+
+    Checked without a regular expression, so the common clean value skips the regex below.
+    """
+    return (F.length(F.translate(c, _WS_BUT_SPACE, "")) != F.length(c)) | (F.instr(c, "  ") > 0)
 
 
 def collapse_whitespace(c: Column) -> Column:
     """Replace every run of two or more white-space characters by one space."""
-    return F.regexp_replace(c, r"(?U)\s{2,}", " ")
+    return F.when(_has_odd_whitespace(c), F.regexp_replace(c, r"(?U)\s{2,}", " ")).otherwise(c)
 
 
 def normalize_whitespace(c: Column) -> Column:
@@ -31,22 +50,28 @@ def normalize_whitespace(c: Column) -> Column:
 
 def has_edge_whitespace(c: Column) -> Column:
     """True when the text starts or ends with white space (null for null)."""
-    return c.rlike(r"(?U)^\s|\s\z")
+    return F.length(strip_whitespace(c)) != F.length(c)
 
 
 def has_multiple_whitespace(c: Column) -> Column:
     """True when the text holds two consecutive white-space characters (null for null)."""
-    return c.rlike(r"(?U)\s\s")
+    return F.when(_has_odd_whitespace(c), c.rlike(r"(?U)\s\s")).otherwise(F.when(c.isNotNull(), F.lit(False)))
 
 
 def title_case(c: Column) -> Column:
     """Upper-case the first letter of every maximal run of letters and lower-case the rest.
 
     The text is split into alternating runs of letters and non-letters; each run gets
-    ``upper(first) || lower(rest)``, which leaves non-letter runs unchanged.
+    ``upper(first) || lower(rest)``, which leaves non-letter runs unchanged. Text made only of
+    ASCII letters and spaces - most values - takes ``initcap``, which gives the same result there.
     """
     runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     cased = F.transform(
         runs, lambda s: F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 30)))
     )
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(F.array_join(cased, ""))
+    plain = F.length(F.translate(c, _ASCII_LETTERS_AND_SPACE, "")) == 0
+    return (
+        F.when(c.isNull(), F.lit(None).cast("string"))
+        .when(plain, F.initcap(c))
+        .otherwise(F.array_join(cased, ""))
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardmart import preset
 from wardmart.operators.dimensions import dimension_table
-from wardmart.session import broadcast_if_small
+from wardmart.session import broadcast_if_small, fits_broadcast
 
 PIVOT_PROVIDERS = (("aetna", "Aetna"), ("blue_cross", "Blue Cross"), ("cigna", "Cigna"), ("unitedhealthcare", "UnitedHealthcare"), ("medicare", "Medicare"))
 
@@ -40,9 +40,11 @@ def with_names(facts: DataFrame, merged_dims: DataFrame, *names: str) -> DataFra
         "result_name": ("dim_test_result", "test_result_id"),
     }
     out = facts
+    small = fits_broadcast(merged_dims)
     for n in names:
         table, key = spec[n]
-        out = out.join(broadcast_if_small(dimension_table(merged_dims, table)), key, "inner")
+        dim = dimension_table(merged_dims, table)
+        out = out.join(F.broadcast(dim) if small else dim, key, "inner")
     return out
 
 

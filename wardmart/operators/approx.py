@@ -12,15 +12,31 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardmart import preset
 
 
 def approx_column_cardinality(typed: DataFrame, columns: Sequence[str] = preset.DATA_COLUMNS, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-null values per column (HyperLogLog++, relative std ``rsd``)."""
-    wide = typed.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in columns])
-    return wide.unpivot([], list(columns), "column_name", "approx_unique_values").select(
-        "column_name", F.col("approx_unique_values").cast("double")
+    """Estimated distinct non-null values per column (HyperLogLog++, relative std ``rsd``).
+
+    The columns are unpivoted into (column, 64-bit hash) pairs and aggregated by column, so each
+    column gets its own sketch; a single wide aggregation would hold every column's registers in
+    one row, too wide for generated code. Doubles are hashed as ``x + 0.0`` so -0.0 counts as 0.0.
+    """
+    pairs = []
+    for c in columns:
+        v = F.col(c)
+        if isinstance(typed.schema[c].dataType, (T.DoubleType, T.FloatType)):
+            v = v.cast("double") + F.lit(0.0)
+        pairs.append(F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(v)).alias("h")))
+    long = typed.select(F.explode(F.array(*pairs)).alias("p")).select("p.column_name", "p.h")
+    sketches = long.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("n"))
+    names = typed.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, pos int")
+    return (
+        names.join(sketches, "column_name", "left")
+        .orderBy("pos")
+        .select("column_name", F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("approx_unique_values"))
     )
 
 

@@ -49,31 +49,68 @@ CLEAN_TEXT_COLUMNS = (
 )
 
 
-def _extract(c: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(c, pattern, 1), F.lit(""))
+# Letters outside ASCII that a case-insensitive Unicode pattern matches to ASCII 'i'.
+_I_VARIANTS = ("\u0130", "\u0131")
+
+
+def _first_char_in(c: Column, chars: str) -> Column:
+    return F.lower(F.substring(c, 1, 1)).isin(*chars)
+
+
+def _last_char_in(c: Column, chars: str) -> Column:
+    last = F.substring(c, -1, 1)
+    return F.lower(last).isin(*chars) | last.isin(*_I_VARIANTS)
+
+
+# Cheap pre-checks: a pattern can only match text that starts (prefix) or ends (suffix, title)
+# with one of these letters, so most values skip the regular expressions.
+def _may_have_prefix(c: Column) -> Column:
+    return _first_char_in(c, "md")
+
+
+def _may_have_name_suffix(c: Column) -> Column:
+    return _last_char_in(c, "r.iv")
+
+
+def _may_have_doctor_title(c: Column) -> Column:
+    return _last_char_in(c, "dmr.")
+
+
+def _extract(c: Column, pattern: str, guard: Column) -> Column:
+    return F.when(guard, F.nullif(F.regexp_extract(c, pattern, 1), F.lit("")))
+
+
+def _remove(c: Column, pattern: str, guard: Column) -> Column:
+    return F.when(guard, F.regexp_replace(c, pattern, "")).otherwise(c)
 
 
 def patient_name_parts(t: Column) -> tuple[Column, Column, Column]:
     """(name, name_prefix, name_suffix) of a raw patient name; affixes keep their original case."""
-    prefix = _extract(t, _PREFIX_RE)
-    suffix = _extract(t, _NAME_SUFFIX_RE)
-    rest = F.regexp_replace(F.regexp_replace(t, _PREFIX_RE, ""), _NAME_SUFFIX_RE, "")
+    prefix = _extract(t, _PREFIX_RE, _may_have_prefix(t))
+    suffix = _extract(t, _NAME_SUFFIX_RE, _may_have_name_suffix(t))
+    no_prefix = _remove(t, _PREFIX_RE, _may_have_prefix(t))
+    rest = _remove(no_prefix, _NAME_SUFFIX_RE, _may_have_name_suffix(no_prefix))
     return title_case(strip_whitespace(rest)), prefix, suffix
 
 
 def doctor_name_parts(t: Column) -> tuple[Column, Column]:
     """(doctor, doctor_title) of a raw doctor name; the honorific prefix is dropped."""
-    title = _extract(t, _DOCTOR_TITLE_RE)
-    rest = F.regexp_replace(F.regexp_replace(t, _PREFIX_RE, ""), _DOCTOR_TITLE_RE, "")
+    title = _extract(t, _DOCTOR_TITLE_RE, _may_have_doctor_title(t))
+    no_prefix = _remove(t, _PREFIX_RE, _may_have_prefix(t))
+    rest = _remove(no_prefix, _DOCTOR_TITLE_RE, _may_have_doctor_title(no_prefix))
     return title_case(strip_whitespace(rest)), title
 
 
 def hospital_name(t: Column) -> Column:
-    """Remove stray commas and dangling 'and', strip and title-case; inner commas and 'and' stay."""
+    """Remove stray commas and dangling 'and', strip and title-case; inner commas and 'and' stay.
+
+    The clean-up patterns need a comma or an 'and', so other values skip them.
+    """
     out = t
     for pattern, repl in _HOSPITAL_STEPS:
         out = F.regexp_replace(out, pattern, repl)
-    return title_case(strip_whitespace(out))
+    needs = t.contains(",") | F.lower(t).contains("and")
+    return title_case(strip_whitespace(F.when(needs, out).otherwise(t)))
 
 
 def normalize_patient_names(df: DataFrame, column: str = "name") -> DataFrame:

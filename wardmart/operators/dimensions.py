@@ -60,29 +60,39 @@ def stored_dimension_frame(stored: DataFrame, table: str, id_col: str, name_col:
     return stored.select(F.lit(table).alias("dimension"), F.col(id_col).cast("long").alias("id"), F.col(name_col).alias("name"))
 
 
-def new_category_rows(clean: DataFrame, stored: DataFrame, table: str, id_col: str, name_col: str, clean_col: str) -> DataFrame:
-    """Distinct non-null clean values not stored yet, numbered after the stored maximum id.
+def _stored_long(stored: dict[str, DataFrame]) -> DataFrame:
+    """All stored category dimensions in the common (dimension, id, name) form."""
+    out = None
+    for table, id_col, name_col, _ in preset.CATEGORY_DIMS:
+        part = stored_dimension_frame(stored[table], table, id_col, name_col)
+        out = part if out is None else out.unionByName(part)
+    return out
 
-    The id is the stored maximum (0 when empty) plus the value's rank among the added names in
-    code-point order. Values and stored names are per-dimension small sets.
+
+def clean_category_values(clean: DataFrame) -> DataFrame:
+    """Distinct non-null (dimension, name) pairs of the clean table's five category columns.
+
+    One scan and one aggregation for all five columns; the map-side partial aggregation keeps the
+    shuffle at a few rows per task however many records the table holds.
     """
-    values = clean.select(F.col(clean_col).alias("name")).where(F.col("name").isNotNull()).distinct()
-    known = stored.select(F.col(name_col).alias("name"))
-    added = values.join(known, "name", "left_anti")
-    max_id = stored.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("long").alias("_max")).first()["_max"]
-    w = Window.orderBy("name")
-    return added.select(F.lit(table).alias("dimension"), (F.lit(max_id) + F.row_number().over(w)).cast("long").alias("id"), "name")
+    pairs = F.array(*[F.struct(F.lit(t).alias("dimension"), F.col(c).alias("name")) for t, _, _, c in preset.CATEGORY_DIMS])
+    return clean.select(F.explode(pairs).alias("p")).select("p.dimension", "p.name").where(F.col("name").isNotNull()).distinct()
 
 
 def merge_category_dims(clean: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
-    """Stored rows of all five category dimensions plus the new names, as (dimension, id, name)."""
-    out = None
-    for table, id_col, name_col, clean_col in preset.CATEGORY_DIMS:
-        part = stored_dimension_frame(stored[table], table, id_col, name_col).unionByName(
-            new_category_rows(clean, stored[table], table, id_col, name_col, clean_col)
-        )
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Stored rows of all five category dimensions plus the new names, as (dimension, id, name).
+
+    A new name gets the dimension's stored maximum id (0 when empty) plus its rank among the
+    dimension's added names in code-point order; stored rows keep their ids.
+    """
+    known = _stored_long(stored)
+    max_ids = known.groupBy("dimension").agg(F.max("id").alias("_max"))
+    added = clean_category_values(clean).join(known.select("dimension", "name"), ["dimension", "name"], "left_anti")
+    w = Window.partitionBy("dimension").orderBy("name")
+    numbered = added.join(max_ids, "dimension", "left").select(
+        "dimension", (F.coalesce(F.col("_max"), F.lit(0)) + F.row_number().over(w)).cast("long").alias("id"), "name"
+    )
+    return known.unionByName(numbered)
 
 
 def dimension_table(merged: DataFrame, table: str) -> DataFrame:

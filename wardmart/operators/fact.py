@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardmart import preset
 from wardmart.functions import date_key
 from wardmart.operators.dimensions import dimension_table
-from wardmart.session import broadcast_if_small
+from wardmart.session import fits_broadcast
 
 FACT_COLUMNS = (
     "admission_id",
@@ -60,9 +60,10 @@ REJECT_REASON = "Unmapped foreign key"
 def build_fact_admissions(clean: DataFrame, merged_dims: DataFrame) -> DataFrame:
     """Fact rows of clean records: date keys computed, category ids looked up by exact name."""
     df = clean
+    small = fits_broadcast(merged_dims)
     for table, id_col, name_col, clean_col in preset.CATEGORY_DIMS:
         dim = dimension_table(merged_dims, table).withColumnRenamed(name_col, f"_{clean_col}_name")
-        df = df.join(broadcast_if_small(dim), F.col(clean_col) == F.col(f"_{clean_col}_name"), "left")
+        df = df.join(F.broadcast(dim) if small else dim, F.col(clean_col) == F.col(f"_{clean_col}_name"), "left")
     return df.select(
         F.col("admission_id").cast("long"),
         date_key(F.col("date_of_admission")).alias("admission_date_id"),

@@ -44,5 +44,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     measured rather than assumed; above the bound the join is left to the planner (sort-merge or a
     runtime broadcast chosen by adaptive execution).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most ``max_rows + 1`` of them).
+
+    Check a frame once and reuse the answer for every slice of it that is joined.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
