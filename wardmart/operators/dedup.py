@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart import preset
-from wardmart.operators.ranking import with_global_rank
+from wardmart.operators.ranking import decode_file_position, file_index, with_file_position, with_global_rank
 
 RECORD_COLUMNS = ("source_file", "line_no", *preset.DATA_COLUMNS, "received_at")
 
@@ -25,14 +25,12 @@ def dedup_exact(typed: DataFrame, data_columns: Sequence[str] = preset.DATA_COLU
     Lineage and ``received_at`` are those of the first occurrence; lines landed twice collapse like
     any repeat. The result does not depend on how the input is partitioned.
     """
-    first = F.min(F.struct("source_file", "line_no", "received_at")).alias("_first")
-    grouped = typed.groupBy(*data_columns).agg(first)
-    return grouped.select(
-        F.col("_first.source_file").alias("source_file"),
-        F.col("_first.line_no").alias("line_no"),
-        *data_columns,
-        F.col("_first.received_at").alias("received_at"),
+    files = file_index(typed)
+    positioned = with_file_position(typed, files)
+    grouped = positioned.groupBy(*data_columns).agg(
+        F.min("_file_pos").alias("_pos"), F.min_by("received_at", "_file_pos").alias("received_at")
     )
+    return decode_file_position(grouped, files, "_pos").select(*RECORD_COLUMNS)
 
 
 def assign_admission_ids(

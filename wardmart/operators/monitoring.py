@@ -9,27 +9,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart import preset
+from wardmart.operators.ranking import decode_file_position, file_index, with_file_position
 
 
 def near_duplicate_groups(typed: DataFrame, keys: Sequence[str] = preset.NEAR_DUPLICATE_KEYS, columns: Sequence[str] = preset.DATA_COLUMNS) -> DataFrame:
     """Groups of two or more rows sharing the near-duplicate keys (all non-null), for review."""
     keyed = typed.where(F.greatest(*[F.col(k).isNull() for k in keys]) == F.lit(False))
+    files = file_index(keyed)
     # count(DISTINCT struct) treats nulls inside the struct as equal values.
-    return (
-        keyed.groupBy(*keys)
+    groups = (
+        with_file_position(keyed, files)
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("group_rows"),
             F.count_distinct(F.struct(*columns)).alias("distinct_records"),
-            F.min(F.struct("source_file", "line_no")).alias("_first"),
+            F.min("_file_pos").alias("_first"),
         )
         .where(F.col("group_rows") >= 2)
-        .select(
-            *keys,
-            F.col("group_rows").cast("long"),
-            F.col("distinct_records").cast("long"),
-            F.col("_first.source_file").alias("first_source_file"),
-            F.col("_first.line_no").alias("first_line_no"),
-        )
+    )
+    return decode_file_position(groups, files, "_first", "first_source_file", "first_line_no").select(
+        *keys,
+        F.col("group_rows").cast("long"),
+        F.col("distinct_records").cast("long"),
+        "first_source_file",
+        "first_line_no",
     )
 
 

@@ -26,6 +26,7 @@ from wardmart.functions import (
 )
 from wardmart.operators.checks import exact_duplicate_count
 from wardmart.operators.quantiles import exact_quantiles
+from wardmart.operators.ranking import file_index, with_file_position
 
 TYPE_NAMES = {"string": "string", "int": "int", "double": "double", "date": "date"}
 
@@ -102,18 +103,21 @@ def profile_duplicates(typed: DataFrame, columns: Sequence[str] = preset.DATA_CO
 
 
 def _long_values(typed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Unpivot to (column_name, value_key, pos) with the file position of each non-null value."""
-    pos = F.struct("source_file", "line_no")
+    """Unpivot to (column_name, value_key, pos) with the packed file position of each non-null value."""
+    positioned = with_file_position(typed, file_index(typed))
     items = [F.struct(F.lit(c).alias("column_name"), _group_key_text(typed, c).alias("value_key")) for c in columns]
     return (
-        typed.select(pos.alias("pos"), F.explode(F.array(*items)).alias("kv"))
+        positioned.select(F.col("_file_pos").alias("pos"), F.explode(F.array(*items)).alias("kv"))
         .select("kv.column_name", "kv.value_key", "pos")
         .where(F.col("value_key").isNotNull())
     )
 
 
 def distinct_values(typed: DataFrame, columns: Sequence[str] = preset.DATA_COLUMNS) -> DataFrame:
-    """(column_name, value_key, first_pos): each distinct non-null value and its first file position."""
+    """(column_name, value_key, first_pos): each distinct non-null value and its first file position.
+
+    ``first_pos`` is the packed (file, line) position, so the minimum stays a hash aggregation.
+    """
     return _long_values(typed, columns).groupBy("column_name", "value_key").agg(F.min("pos").alias("first_pos"))
 
 
@@ -392,12 +396,15 @@ def billing_histogram(typed: DataFrame, column: str = "billing_amount", bins: in
     )
 
 
+_DENSITY_BLOCK = 40
+
+
 def billing_density(typed: DataFrame, column: str = "billing_amount", points: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points, scaled to histogram bin counts.
 
-    Bandwidth is Scott's rule, ``std * n^(-1/5)``. Every value contributes to every grid point: the
-    contributions are generated per row and summed by grid point with a partial aggregation, so
-    each task ships only ``points`` partial sums.
+    Bandwidth is Scott's rule, ``std * n^(-1/5)``. Every value contributes to every grid point; the
+    contributions are summed per grid point with a partial aggregation, so each task ships only
+    ``points`` partial sums.
     """
     x = F.col(column).cast("double")
     s = typed.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("sd"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
@@ -414,13 +421,20 @@ def billing_density(typed: DataFrame, column: str = "billing_amount", points: in
     def grid_x(i: Column) -> Column:
         return F.lit(lo) + i.cast("double") * F.lit(step)
 
-    contrib = typed.where(x.isNotNull()).select(
-        F.posexplode(
-            F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda i: F.exp(-0.5 * F.pow((grid_x(i) - x) / F.lit(h), 2)))
-        ).alias("i", "k")
-    )
-    sums = contrib.groupBy("i").agg(F.sum("k").alias("ksum"))
-    return sums.select(
+    # Every grid point is its own sum, evaluated in generated code; each task ships one row of
+    # partial sums and no per-row array is built or exploded. The sums are grouped in blocks of
+    # ``_DENSITY_BLOCK`` columns, below the width at which Spark stops generating code for a stage.
+    vals = typed.where(x.isNotNull()).select(x.alias("v"))
+    blocks = []
+    for start in range(0, points, _DENSITY_BLOCK):
+        idx = range(start, min(points, start + _DENSITY_BLOCK))
+        kernel = [F.sum(F.exp(F.lit(-0.5) * F.pow((grid_x(F.lit(i)) - F.col("v")) / F.lit(h), 2))).alias(f"k{i}") for i in idx]
+        block = vals.agg(*kernel)
+        blocks.append(block.select(F.posexplode(F.array(*[F.col(f"k{i}") for i in idx])).alias("j", "ksum")).select((F.col("j") + start).alias("i"), "ksum"))
+    long = blocks[0]
+    for b in blocks[1:]:
+        long = long.unionByName(b)
+    return long.select(
         (F.col("i") + 1).cast("int").alias("point"),
         (F.lit(lo) + F.col("i").cast("double") * F.lit(step)).alias("x"),
         (F.lit(width / h * inv_sqrt_2pi) * F.col("ksum")).alias("density"),

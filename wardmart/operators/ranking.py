@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardmart.session import materialize
+from wardmart.session import broadcast_if_small, materialize
 
 _POS_BITS = 33  # monotonically_increasing_id() = partition index << 33 | position in partition
 
@@ -60,3 +60,42 @@ def partition_offsets(tagged: DataFrame) -> DataFrame:
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     return counts.select("_part", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).cast("long").alias("_start"))
+
+
+# File order packed into one long: file number in the high bits, line number in the low 40 bits.
+LINE_BITS = 40
+
+
+def file_index(df: DataFrame, file_col: str = "source_file") -> DataFrame:
+    """(``file_col``, ``_file_no``): each delivered file numbered 0.. in name order.
+
+    One row per file, so the table grows with the number of files, not with their rows.
+    """
+    return with_global_rank(df.select(file_col).distinct(), [file_col], "_file_no")
+
+
+def with_file_position(df: DataFrame, files: DataFrame, file_col: str = "source_file", line_col: str = "line_no") -> DataFrame:
+    """Add ``_file_pos``, one long that orders rows exactly like (``file_col``, ``line_col``).
+
+    Aggregating a long (``min``, ``min_by``) stays in Spark's hash aggregation, where the minimum of
+    a (file, line) struct would force a sort-based aggregation. Line numbers must lie in
+    [0, 2^40); the job fails otherwise.
+    """
+    line = F.col(line_col).cast("long")
+    bad = line.isNull() | (line < 0) | (line >= F.lit(1 << LINE_BITS))
+    pos = F.when(bad, F.raise_error(F.lit(f"{line_col} outside [0, 2^{LINE_BITS})"))).otherwise(
+        F.shiftleft(F.col("_file_no"), LINE_BITS) + line
+    )
+    return df.join(broadcast_if_small(files), file_col).withColumn("_file_pos", pos.cast("long")).drop("_file_no")
+
+
+def decode_file_position(df: DataFrame, files: DataFrame, pos_col: str, file_col: str = "source_file", line_col: str = "line_no") -> DataFrame:
+    """Replace ``pos_col`` by the (``file_col``, ``line_col``) pair it encodes."""
+    name_col = [c for c in files.columns if c != "_file_no"][0]
+    f = files.select(F.col(name_col).alias(f"_{file_col}"), "_file_no")
+    return (
+        df.join(broadcast_if_small(f), F.shiftright(F.col(pos_col), LINE_BITS) == F.col("_file_no"))
+        .withColumn(file_col, F.col(f"_{file_col}"))
+        .withColumn(line_col, F.col(pos_col).bitwiseAND(F.lit((1 << LINE_BITS) - 1)))
+        .drop(f"_{file_col}", "_file_no", pos_col)
+    )
