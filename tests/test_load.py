@@ -71,3 +71,36 @@ def test_jdbc_target_reads_settings_from_environment():
         pass
     else:
         raise AssertionError("a missing URL must fail")
+
+
+def test_key_constraint_violations_by_hand(spark):
+    from wardmart.operators.fact import key_constraint_violations
+
+    facts = spark.createDataFrame(
+        [
+            (1, 20240101, 20240102, 1, 1, 1, 1, 1),
+            (1, 20240101, 20240109, 1, 1, 1, 1, 1),
+            (2, 20231231, None, 9, 1, 1, 1, 1),
+            (3, 20231231, 20240102, 9, 1, 7, 1, 1),
+        ],
+        "admission_id long, admission_date_id int, discharge_date_id int, condition_id long, admission_type_id long, "
+        "insurance_id long, medication_id long, test_result_id long",
+    )
+    dim_date = spark.createDataFrame(
+        [(20240101, dt.date(2024, 1, 1)), (20240102, dt.date(2024, 1, 2)), (20240102, dt.date(2024, 1, 2))], "date_id int, full_date date"
+    )
+    names = ["dim_medical_condition", "dim_admission_type", "dim_insurance", "dim_medication", "dim_test_result"]
+    merged = spark.createDataFrame([(t, 1, "x") for t in names] + [("dim_insurance", 2, "x")], "dimension string, id long, name string")
+    got = sorted(tuple(r) for r in key_constraint_violations(facts, dim_date, merged).collect())
+    assert got == sorted(
+        [
+            ("pk_fact_admissions", "1", 2),
+            ("pk_dim_date", "20240102", 2),
+            ("unique_dim_date", "2024-01-02", 2),
+            ("unique_dim_insurance", "x", 2),
+            ("fk_admission_date_id", "20231231", 2),
+            ("fk_discharge_date_id", "20240109", 1),
+            ("fk_condition_id", "9", 2),
+            ("fk_insurance_id", "7", 1),
+        ]
+    )

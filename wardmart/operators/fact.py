@@ -147,14 +147,29 @@ def _dupes(df: DataFrame, column: str, constraint: str) -> DataFrame:
     )
 
 
-def _orphans(fact: DataFrame, column: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    keys = dim.select(F.col(dim_key).alias(column)).distinct()
-    return (
-        fact.where(F.col(column).isNotNull())
-        .join(keys, column, "left_anti")
-        .groupBy(F.col(column).cast("string").alias("value"))
+def _orphans(fact: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+    """Fact foreign-key values missing from their dimension, with how many fact rows hold each.
+
+    One scan of the fact: its key columns are unpivoted and counted per (column, value) - a table
+    of at most the distinct key values - which is then anti-joined with the dimensions' keys.
+    """
+    cols = list(keys)
+    pairs = F.array(*[F.struct(F.lit(c).alias("fk_column"), F.col(c).cast("long").alias("value")) for c in cols])
+    used = (
+        fact.select(F.explode(pairs).alias("p"))
+        .select("p.fk_column", "p.value")
+        .where(F.col("value").isNotNull())
+        .groupBy("fk_column", "value")
         .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.lit(f"fk_{column}").alias("constraint_name"), "value", F.col("count").cast("long"))
+    )
+    known = None
+    for c, dim_keys in keys.items():
+        part = dim_keys.select(F.lit(c).alias("fk_column"), F.col(dim_keys.columns[0]).cast("long").alias("value"))
+        known = part if known is None else known.unionByName(part)
+    return used.join(known.distinct(), ["fk_column", "value"], "left_anti").select(
+        F.concat(F.lit("fk_"), F.col("fk_column")).alias("constraint_name"),
+        F.col("value").cast("string").alias("value"),
+        F.col("count").cast("long"),
     )
 
 
@@ -168,9 +183,11 @@ def key_constraint_violations(accepted: DataFrame, dim_date: DataFrame, merged_d
     for table, id_col, name_col, _ in preset.CATEGORY_DIMS:
         dim = dimension_table(merged_dims, table)
         parts += [_dupes(dim, id_col, f"pk_{table}"), _dupes(dim, name_col, f"unique_{table}")]
-    parts += [_orphans(accepted, "admission_date_id", dim_date, "date_id"), _orphans(accepted, "discharge_date_id", dim_date, "date_id")]
+    date_keys = dim_date.select("date_id")
+    fk = {"admission_date_id": date_keys, "discharge_date_id": date_keys}
     for table, id_col, _, _ in preset.CATEGORY_DIMS:
-        parts.append(_orphans(accepted, id_col, dimension_table(merged_dims, table), id_col))
+        fk[id_col] = dimension_table(merged_dims, table).select(id_col)
+    parts.append(_orphans(accepted, fk))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

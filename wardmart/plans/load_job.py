@@ -27,6 +27,7 @@ from wardmart.operators.fact import (
     row_constraint_violations,
     valid_facts,
 )
+from wardmart.session import materialize
 from wardmart.sources.warehouse import Warehouse
 
 CATEGORY_TABLES = tuple(t for t, _, _, _ in preset.CATEGORY_DIMS)
@@ -133,7 +134,9 @@ def load_fact(clean: DataFrame, wh: Warehouse) -> tuple[int, int, bool, int]:
     Returns (offered, inserted, abandoned, rejected).
     """
     merged = stored_merged(wh)
-    fact = build_fact_admissions(clean, merged)
+    # Built once and checkpointed: rejects, counts, both constraint checks and the insert all read
+    # the fact rows, and none of them should re-run the cleaning lineage.
+    fact = materialize(build_fact_admissions(clean, merged))
     rejects = fact_rejects(fact)
     wh.insert_if_absent("fact_rejects", rejects, ["admission_id"])
     rejected_total = wh.read("fact_rejects").count()
