@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,15 +51,25 @@ def issues_from_metrics(m: dict) -> list[tuple[int, str, str, str, str]]:
     return out
 
 
-def issue_metrics(typed: DataFrame, columns: Sequence[str] = preset.DATA_COLUMNS) -> dict:
-    """The measured inputs of the issue rules."""
+def _report(reports: Mapping[str, DataFrame] | None, name: str, build) -> DataFrame:
+    """A profile already computed by the caller, else computed now."""
+    return reports[name] if reports and name in reports else build()
+
+
+def issue_metrics(typed: DataFrame, columns: Sequence[str] = preset.DATA_COLUMNS, reports: Mapping[str, DataFrame] | None = None) -> dict:
+    """The measured inputs of the issue rules.
+
+    ``reports`` may hold profiles the caller has already written (``profile_duplicates``,
+    ``profile_text_quality``, ``profile_date_pair``), so they are not computed twice.
+    """
     from wardmart.functions import decimals_in_shortest_form
 
     nulls = null_counts(typed, columns).first().asDict()
-    dup = profile_duplicates(typed, columns).first()
-    tq = {r["column_name"]: r for r in profile_text_quality(typed, ["name"]).collect()}
+    dup = _report(reports, "profile_duplicates", lambda: profile_duplicates(typed, columns)).first()
+    tq_df = _report(reports, "profile_text_quality", lambda: profile_text_quality(typed, ["name"]))
+    tq = {r["column_name"]: r for r in tq_df.where(F.col("column_name") == "name").collect()}
     pat = text_pattern_counts(typed)
-    pair = profile_date_pair(typed).first()
+    pair = _report(reports, "profile_date_pair", lambda: profile_date_pair(typed)).first()
     extra = typed.agg(
         F.count_if(F.col("billing_amount") < 0).alias("neg"),
         F.coalesce(F.max(decimals_in_shortest_form(F.col("billing_amount"))), F.lit(0)).alias("dec"),
@@ -122,19 +132,29 @@ def _num_text(v) -> str:
     return str(v)
 
 
-def diagnosis_document(typed: DataFrame, source: str, generated_at: _dt.datetime | None = None) -> DataFrame:
+def diagnosis_document(
+    typed: DataFrame,
+    source: str,
+    generated_at: _dt.datetime | None = None,
+    reports: Mapping[str, DataFrame] | None = None,
+    metrics: dict | None = None,
+) -> DataFrame:
     """One nested row: run time, source, overview, duplicates, date ranges, text quality, issues.
 
     Every part is a small profile; they are combined into one struct row, ready for ``write.json``.
+    Profiles in ``reports`` and precomputed issue ``metrics`` are reused instead of recomputed.
     """
     spark = typed.sparkSession
     generated_at = generated_at or _dt.datetime.now()
     n = typed.count()
-    dup = profile_duplicates(typed).first().asDict()
-    dates = [r.asDict() for r in profile_dates(typed).collect()]
-    pair = profile_date_pair(typed).first().asDict()
-    text = [r.asDict() for r in profile_text_quality(typed).collect()]
-    issues = [dict(zip(["priority", "severity", "issue", "detail", "action"], i)) for i in issues_from_metrics(issue_metrics(typed))]
+    dup = _report(reports, "profile_duplicates", lambda: profile_duplicates(typed)).first().asDict()
+    dates = [r.asDict() for r in _report(reports, "profile_dates", lambda: profile_dates(typed)).collect()]
+    dates.sort(key=lambda d: list(preset.DATE_COLUMNS).index(d["column_name"]))
+    pair = _report(reports, "profile_date_pair", lambda: profile_date_pair(typed)).first().asDict()
+    text = [r.asDict() for r in _report(reports, "profile_text_quality", lambda: profile_text_quality(typed)).collect()]
+    text.sort(key=lambda d: list(preset.TEXT_QUALITY_COLUMNS).index(d["column_name"]))
+    metrics = metrics if metrics is not None else issue_metrics(typed, reports=reports)
+    issues = [dict(zip(["priority", "severity", "issue", "detail", "action"], i)) for i in issues_from_metrics(metrics)]
     doc = {
         "generated_at": generated_at.isoformat(timespec="seconds"),
         "source": source,

@@ -293,7 +293,7 @@ def profile_date_pair(typed: DataFrame, start: str = "date_of_admission", end: s
     )
 
 
-def profile_text_quality(typed: DataFrame, columns: Sequence[str] = ("name", "doctor", "hospital")) -> DataFrame:
+def profile_text_quality(typed: DataFrame, columns: Sequence[str] = preset.TEXT_QUALITY_COLUMNS) -> DataFrame:
     """White-space and capitalisation problems per text column, over non-null values."""
     parts = []
     for c in columns:

@@ -38,8 +38,12 @@ def run_profile_job(typed: DataFrame, out_dir: str, source: str, generated_at: _
     put("billing_histogram", profile.billing_histogram(typed))
     put("billing_density", profile.billing_density(typed))
     put("monthly_admission_series", profile.monthly_admission_series(typed))
-    metrics = diagnose.issue_metrics(typed)
+    # The issue rules and the diagnosis document read the profiles written above.
+    read = typed.sparkSession.read
+    reports = {name: read.parquet(f"{out}/{name}") for name in ("profile_duplicates", "profile_text_quality", "profile_date_pair", "profile_dates")}
+    metrics = diagnose.issue_metrics(typed, reports=reports)
     issues = diagnose.quality_issues(typed, metrics)
     put("quality_issues", issues)
-    diagnose.diagnosis_document(typed, source, generated_at).coalesce(1).write.mode("overwrite").json(f"{out}/diagnosis_document")
+    document = diagnose.diagnosis_document(typed, source, generated_at, reports=reports, metrics=metrics)
+    document.coalesce(1).write.mode("overwrite").json(f"{out}/diagnosis_document")
     return typed.sparkSession.read.parquet(f"{out}/quality_issues")

@@ -56,6 +56,9 @@ CATEGORICAL_COLUMNS = (
     "test_results",
 )
 
+# Free-text name columns whose white space and capitalisation are profiled, in report order.
+TEXT_QUALITY_COLUMNS = ("name", "doctor", "hospital")
+
 # Columns that identify a suspected repeat admission of the same patient.
 NEAR_DUPLICATE_KEYS = ("name", "date_of_admission", "doctor", "hospital")
 
