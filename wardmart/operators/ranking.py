@@ -62,8 +62,10 @@ def partition_offsets(tagged: DataFrame) -> DataFrame:
     return counts.select("_part", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).cast("long").alias("_start"))
 
 
-# File order packed into one long: file number in the high bits, line number in the low 40 bits.
-LINE_BITS = 40
+# File order as one number: the file's number times FILE_STEP plus the line number. A long line number
+# is always below FILE_STEP, and decimal(38,0) holds the number of any file besides.
+FILE_STEP = 10**19
+POSITION_TYPE = "decimal(38,0)"
 
 
 def file_index(df: DataFrame, file_col: str = "source_file") -> DataFrame:
@@ -75,27 +77,29 @@ def file_index(df: DataFrame, file_col: str = "source_file") -> DataFrame:
 
 
 def with_file_position(df: DataFrame, files: DataFrame, file_col: str = "source_file", line_col: str = "line_no") -> DataFrame:
-    """Add ``_file_pos``, one long that orders rows exactly like (``file_col``, ``line_col``).
+    """Add ``_file_pos``, one number that orders rows exactly like (``file_col``, ``line_col``).
 
-    Aggregating a long (``min``, ``min_by``) stays in Spark's hash aggregation, where the minimum of
-    a (file, line) struct would force a sort-based aggregation. Line numbers must lie in
-    [0, 2^40); the job fails otherwise.
+    Aggregating a number (``min``, ``min_by``) stays in Spark's hash aggregation, where the minimum of
+    a (file, line) struct would force a sort-based aggregation. The job fails on a line number that is
+    null or negative, as such a row has no place in its file.
     """
     line = F.col(line_col).cast("long")
-    bad = line.isNull() | (line < 0) | (line >= F.lit(1 << LINE_BITS))
-    pos = F.when(bad, F.raise_error(F.lit(f"{line_col} outside [0, 2^{LINE_BITS})"))).otherwise(
-        F.shiftleft(F.col("_file_no"), LINE_BITS) + line
+    step = F.lit(FILE_STEP).cast("decimal(20,0)")
+    pos = F.when(line.isNull() | (line < 0), F.raise_error(F.lit(f"{line_col} is null or negative"))).otherwise(
+        (F.col("_file_no").cast("decimal(18,0)") * step).cast(POSITION_TYPE) + line.cast("decimal(19,0)")
     )
-    return df.join(broadcast_if_small(files), file_col).withColumn("_file_pos", pos.cast("long")).drop("_file_no")
+    return df.join(broadcast_if_small(files), file_col).withColumn("_file_pos", pos.cast(POSITION_TYPE)).drop("_file_no")
 
 
 def decode_file_position(df: DataFrame, files: DataFrame, pos_col: str, file_col: str = "source_file", line_col: str = "line_no") -> DataFrame:
     """Replace ``pos_col`` by the (``file_col``, ``line_col``) pair it encodes."""
     name_col = [c for c in files.columns if c != "_file_no"][0]
     f = files.select(F.col(name_col).alias(f"_{file_col}"), "_file_no")
+    line = F.col(pos_col) % F.lit(FILE_STEP).cast("decimal(20,0)")
+    number = F.expr(f"cast({pos_col} div cast({FILE_STEP} as decimal(20,0)) as long)")
     return (
-        df.join(broadcast_if_small(f), F.shiftright(F.col(pos_col), LINE_BITS) == F.col("_file_no"))
+        df.join(broadcast_if_small(f), number == F.col("_file_no"))
         .withColumn(file_col, F.col(f"_{file_col}"))
-        .withColumn(line_col, F.col(pos_col).bitwiseAND(F.lit((1 << LINE_BITS) - 1)))
+        .withColumn(line_col, line.cast("long"))
         .drop(f"_{file_col}", "_file_no", pos_col)
     )
