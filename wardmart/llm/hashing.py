@@ -50,12 +50,15 @@ def leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
     return at
 
 
-def packed(**columns) -> bytes:
-    return zstandard.compress(pickle.dumps(columns, protocol=5), 1)
+def packed(**columns: np.ndarray) -> bytes:
+    """Compressed columns; the bytes of equal rank lie together, as most of the high ones are alike."""
+    planes = {k: (v.dtype.str, np.ascontiguousarray(v).view("uint8").reshape(len(v), v.itemsize).T.tobytes()) for k, v in columns.items()}
+    return zstandard.compress(pickle.dumps(planes, protocol=5), 1)
 
 
-def unpacked(block: bytes) -> dict:
-    return pickle.loads(zstandard.decompress(block))
+def unpacked(block: bytes) -> dict[str, np.ndarray]:
+    planes = pickle.loads(zstandard.decompress(block))
+    return {k: np.frombuffer(v, "uint8").reshape(np.dtype(t).itemsize, -1).T.copy().view(t).ravel() for k, (t, v) in planes.items()}
 
 
 def by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

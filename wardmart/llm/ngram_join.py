@@ -41,6 +41,8 @@ from wardmart.session import broadcast_if_small
 CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 16 << 20
 WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+PARITY_WORDS = 8
+PARITIES = [f"parity{i}" for i in range(PARITY_WORDS)]
 SUMMARY = "id long, size long, set_id long, bucket int, block binary"
 
 
@@ -101,6 +103,15 @@ def _set_ids(grams: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> np.nda
         return mixed(np.add.reduceat(mixed(grams ^ ODD), begins) + sizes.astype("uint64")).view("int64") if len(begins) else np.empty(0, "int64")
 
 
+def parities(grams: np.ndarray) -> list[int]:
+    """For each of 512 classes of n-grams, whether a row holds an odd number of them, as 64-bit words.
+
+    Two rows differ in at least as many n-grams as their parities do in bits.
+    """
+    odd = np.bincount((grams >> np.uint64(40)).astype("int64") % (64 * PARITY_WORDS), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype("uint8")).view("int64").tolist()
+
+
 def _least(size, percent: int):
     """The overlap that a row of this size needs with any other."""
     return -(-percent * size // 100)
@@ -111,15 +122,16 @@ def _extra(size):
     return np.maximum(1, size // 10)
 
 
-def _count_columns(parts: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """Set ids of the entries of a block of columns, and in how many rows each entry's column occurs."""
-    rest, set_id = (np.concatenate([p[k] for p in parts]) for k in ("rest", "set_id"))
-    order = np.lexsort([set_id, rest])
-    rest, set_id = rest[order], set_id[order]
-    new = np.concatenate([[True], (np.diff(rest) != 0) | (np.diff(set_id) != 0)])
-    rest, set_id = rest[new], set_id[new]
-    _, _, sizes = _per_row(rest)
-    return np.column_stack([rest.astype("int64"), set_id]), np.repeat(sizes, sizes)
+def _count_columns(blocks: list[bytes]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """The distinct entries of a block of columns, and in how many rows each entry's column occurs."""
+    parts = [unpacked(b) for b in blocks]
+    entries = {k: np.concatenate([p[k] for p in parts]) for k in parts[0]}
+    order = np.lexsort([entries["set_id"], entries["rest"]])
+    entries = {k: v[order] for k, v in entries.items()}
+    new = np.concatenate([[True], (np.diff(entries["rest"]) != 0) | (np.diff(entries["set_id"]) != 0)])
+    entries = {k: v[new] for k, v in entries.items()}
+    _, _, sizes = _per_row(entries["rest"])
+    return entries, np.repeat(sizes, sizes)
 
 
 def overlap(a: np.ndarray, b: np.ndarray, least: int, blocks: int = 8) -> int:
@@ -161,10 +173,10 @@ def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[DataF
     total = docs.select(F.sum(F.octet_length("data"))).first()[0] or 0
     buckets = max(1, math.ceil(total / BUCKET_BYTES))
 
-    def dealt(set_ids: np.ndarray, grams: np.ndarray) -> Iterator[tuple[int, bytes]]:
+    def dealt(grams: np.ndarray, **columns: np.ndarray) -> Iterator[tuple[int, bytes]]:
         """Postings by block of columns."""
         for bucket, at in by_bucket((grams % np.uint64(buckets)).astype("int64")):
-            yield bucket, packed(rest=(grams[at] // np.uint64(buckets)).astype("uint32"), set_id=set_ids[at])
+            yield bucket, packed(rest=(grams[at] // np.uint64(buckets)).astype("uint32"), **{k: v[at] for k, v in columns.items()})
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, texts in _chunks(batches, "id", "data"):
@@ -175,12 +187,12 @@ def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[DataF
             place = np.arange(len(owner)) - np.repeat(begins, counts)
             head = place < np.repeat(counts - _least(counts, percent) + _extra(counts), counts)
             yield pd.DataFrame({"id": ids, "size": sizes, "set_id": set_ids, "bucket": None, "block": None})
-            blocks = list(dealt(set_ids[owner[head]], grams[head]))
+            blocks = list(dealt(grams[head], set_id=set_ids[owner[head]]))
             yield pd.DataFrame({"id": None, "size": None, "set_id": None, "bucket": [b for b, _ in blocks], "block": [b for _, b in blocks]})
 
     def count_shared(group: pd.DataFrame) -> pd.DataFrame:
-        entries, counts = _count_columns([unpacked(b) for b in group["block"]])
-        set_ids, shared = np.unique(entries[counts > 1, 1], return_counts=True)
+        entries, counts = _count_columns(group["block"].tolist())
+        set_ids, shared = np.unique(entries["set_id"][counts > 1], return_counts=True)
         return pd.DataFrame({"set_id": set_ids, "shared": shared})
 
     summary = staged(docs.mapInPandas(summarise, SUMMARY), "ngram-summary")
@@ -196,42 +208,43 @@ def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[DataF
             owner, grams = incidence(list(texts), words)
             present, begins, counts = _per_row(owner)
             found = _set_ids(grams, begins, counts)
-            rows = [(s, c, grams[b : b + c].tobytes()) for t, b, c, s in zip(present, begins, counts, found) if s == wanted[t]]
-            yield pd.DataFrame(rows, columns=["set_id", "size", "row"])
+            rows = [(s, c, grams[b : b + c].tobytes(), *parities(grams[b : b + c])) for t, b, c, s in zip(present, begins, counts, found) if s == wanted[t]]
+            yield pd.DataFrame(rows, columns=["set_id", "size", "row", *PARITIES])
 
     chosen = docs.join(broadcast_if_small(possible.withColumnRenamed("first_id", "id")), "id")
-    rows = staged(chosen.mapInPandas(full_rows, "set_id long, size long, row binary").dropDuplicates(["set_id"]), "incidence-rows")
+    kept = ", ".join(["set_id long, size long, row binary", *(f"{p} long" for p in PARITIES)])
+    rows = staged(chosen.mapInPandas(full_rows, kept).dropDuplicates(["set_id"]), "incidence-rows")
 
     def deal_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for set_ids, packed_rows in _chunks(batches, "set_id", "row"):
             grams = np.frombuffer(b"".join(packed_rows), "uint64")
             sizes = np.array([len(r) // 8 for r in packed_rows])
-            yield pd.DataFrame(list(dealt(np.repeat(np.array(set_ids), sizes), grams)), columns=["bucket", "block"])
-
-    def rare_columns(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        entries, counts = _count_columns([unpacked(b) for b in group["block"]])
-        entries, counts = entries[counts > 1], counts[counts > 1]
-        order = np.argsort(entries[:, 1], kind="stable")
-        set_ids, begins, sizes = _per_row(entries[order, 1])
-        parts = [order[b : b + s] for b, s in zip(begins, sizes)]
-        return pd.DataFrame({"set_id": set_ids, "columns": [entries[p, 0] * buckets + key[0] for p in parts], "counts": [counts[p] for p in parts]})
-
-    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for set_id, size, columns, counts in zip(batch["set_id"], batch["size"], batch["columns"], batch["counts"]):
-                columns, counts = np.concatenate(list(columns)), np.concatenate(list(counts))
-                # Columns of this row alone come first; those that remain of the prefix can be shared.
-                prefix = size - _least(size, percent) + 1 - (size - len(columns))
-                if prefix > 0:
-                    out.append((set_id, columns[np.lexsort([columns, counts])[:prefix]]))
-            yield pd.DataFrame(out, columns=["set_id", "columns"])
-
-    by_row = rows.select("set_id", "row").mapInPandas(deal_rows, "bucket int, block binary").groupBy("bucket")
-    by_row = by_row.applyInPandas(rare_columns, "set_id long, columns array<long>, counts array<long>")
-    by_row = by_row.groupBy("set_id").agg(F.collect_list("columns").alias("columns"), F.collect_list("counts").alias("counts"))
-    prefixes = rows.select("set_id", "size").join(by_row, "set_id").mapInPandas(rarest, "set_id long, columns array<long>")
-    postings = staged(prefixes.select("set_id", F.explode("columns").alias("column")), "rare-postings")
+            set_ids = np.repeat(np.array(set_ids), sizes)
+            yield pd.DataFrame(list(dealt(grams, set_id=set_ids, size=np.repeat(sizes, sizes))), columns=["bucket", "block"])
+
+    def shared_columns(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        """The entries of columns with several rows, dealt out anew by row."""
+        entries, counts = _count_columns(group["block"].tolist())
+        entries |= {"column": entries.pop("rest").astype("int64") * buckets + key[0], "count": counts}
+        entries = {k: v[counts > 1] for k, v in entries.items()}
+        out = [(b, packed(**{k: v[at] for k, v in entries.items()})) for b, at in by_bucket(entries["set_id"] % buckets)]
+        return pd.DataFrame(out, columns=["bucket", "block"])
+
+    def rarest(group: pd.DataFrame) -> pd.DataFrame:
+        """The prefix of each row: its rarest columns, of which two linked rows share at least one."""
+        parts = [unpacked(b) for b in group["block"]]
+        set_id, size, column, count = (np.concatenate([p[k] for p in parts]) for k in ("set_id", "size", "column", "count"))
+        order = np.lexsort([column, count, set_id])
+        set_id, size, column = set_id[order], size[order], column[order]
+        _, begins, held = _per_row(set_id)
+        # Columns of this row alone come first; they take up places but can't be shared.
+        place = np.arange(len(set_id)) - np.repeat(begins, held) + size - np.repeat(held, held)
+        prefix = place <= size - _least(size, percent)
+        return pd.DataFrame({"set_id": set_id, "column": column, "after": size - place, "size": size})[prefix]
+
+    by_column = rows.select("set_id", "row").mapInPandas(deal_rows, "bucket int, block binary").groupBy("bucket")
+    by_row = by_column.applyInPandas(shared_columns, "bucket int, block binary").groupBy("bucket")
+    postings = staged(by_row.applyInPandas(rarest, "set_id long, column long, after long, size long"), "rare-postings")
 
     # Each row against the first row of its columns, the one it shares most columns with.
     heads = postings.groupBy("column").agg(F.min("set_id").alias("head"))
@@ -239,14 +252,21 @@ def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> tuple[DataF
     stars = stars.groupBy("set_id").agg(F.max_by("head", F.struct("count", "head")).alias("b")).select(F.col("set_id").alias("a"), "b")
     stars = staged(_linked(stars, rows, percent), "star-links")
     group = F.coalesce("component", "set_id").alias("group")
-    grouped = postings.join(connected_components(stars).withColumnRenamed("id", "set_id"), "set_id", "left").select("column", "set_id", group)
+    grouped = postings.join(connected_components(stars).withColumnRenamed("id", "set_id"), "set_id", "left").select("column", "set_id", "after", "size", group)
 
     # Products between groups: the members outside a column's largest group against all others.
     largest = grouped.groupBy("column", "group").count().groupBy("column").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"))
-    mixed_columns = staged(grouped.join(largest.where("groups > 1"), "column"), "mixed-columns")
-    minor = mixed_columns.where(F.col("group") != F.col("largest")).select("column", F.col("set_id").alias("a"), F.col("group").alias("group_a"))
-    others = mixed_columns.select("column", F.col("set_id").alias("b"), F.col("group").alias("group_b"), (F.col("group") == F.col("largest")).alias("main"))
-    pairs = minor.join(others, "column").where("group_a != group_b and (main or a < b)").select("a", "b").distinct()
+    mixed_columns = grouped.join(largest.where("groups > 1"), "column").join(rows.select("set_id", *PARITIES), "set_id")
+    mixed_columns = staged(mixed_columns, "mixed-columns")
+    # No more can be shared than the columns from this one on, which must reach the pair's bound; and
+    # the rows differ in as many columns at least as their parities do, which must stay within it.
+    side = lambda x: [F.col(c).alias(f"{c}_{x}") for c in ("group", "after", "size", *PARITIES)]
+    minor = mixed_columns.where(F.col("group") != F.col("largest")).select("column", F.col("set_id").alias("a"), *side("a"))
+    others = mixed_columns.select("column", F.col("set_id").alias("b"), (F.col("group") == F.col("largest")).alias("main"), *side("b"))
+    reach = f"{100 + percent} * least(after_a, after_b) >= {percent} * (size_a + size_b)"
+    apart = " + ".join(f"bit_count({p}_a ^ {p}_b)" for p in PARITIES)
+    near = f"{100 + percent} * ({apart}) <= {100 - percent} * (size_a + size_b)"
+    pairs = minor.join(others, "column").where(f"group_a != group_b and (main or a < b) and {reach} and {near}").select("a", "b").distinct()
     links = stars.union(_linked(pairs, rows, percent))
 
     first = firsts.select("set_id", "first_id")

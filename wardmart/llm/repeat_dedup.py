@@ -63,15 +63,22 @@ def _chunks(ids: list[int], versions: list[int], texts: list[bytes]) -> Iterator
             start, size = i + 1, 0
 
 
-def _grouped(doc: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
-    """``values`` split where ``doc``, which is sorted, changes."""
-    return np.split(values, np.flatnonzero(np.diff(doc)) + 1)
+def pack_anchors(ids: np.ndarray, versions: np.ndarray, found: dict[str, np.ndarray], rest: np.ndarray, at: np.ndarray) -> bytes:
+    """The anchors at the given places as a block; documents once each, starts as steps."""
+    doc = found["doc"][at]
+    first = np.flatnonzero(np.diff(doc, prepend=-1))
+    return packed(
+        rest=rest[at], count=found["count"][at].astype("uint16"), step=np.diff(found["start"][at], prepend=0),
+        doc_id=ids[doc[first]], version=versions[doc[first]], anchors=np.diff(np.append(first, len(doc))),
+    )
 
 
 def common_anchors(blocks: list[bytes]) -> pd.DataFrame:
     """The anchors of one bucket that occur in at least two documents, by document."""
     parts = [unpacked(b) for b in blocks]
-    rest, doc_id, version, place = (np.concatenate([p[k] for p in parts]) for k in ("rest", "doc_id", "version", "place"))
+    doc_id, version = (np.concatenate([np.repeat(p[k], p["anchors"]) for p in parts]) for k in ("doc_id", "version"))
+    rest = np.concatenate([p["rest"] for p in parts])
+    place = np.concatenate([np.cumsum(p["step"]) << 16 | p["count"] for p in parts])
     order = np.argsort(rest, kind="stable")
     starts = np.flatnonzero(np.concatenate([[True], np.diff(rest[order]) != 0]))
     ids = doc_id[order]
@@ -147,7 +154,10 @@ def late_repeats(blocks: list[bytes], width: int) -> pd.DataFrame:
     """The spans to remove around the anchors of one bucket, by document."""
     parts = [unpacked(b) for b in blocks]
     ids, versions, places = (np.concatenate([p[k] for p in parts]) for k in ("doc_id", "version", "start"))
-    texts = [t for p in parts for t in p["texts"]]
+    texts = []
+    for part in parts:
+        ends, whole = np.cumsum(part["size"]).tolist(), part["text"].tobytes()
+        texts += [whole[a:b] for a, b in zip([0, *ends], ends)]
     same, distinct = pd.factorize(np.array(texts, dtype=object))
     first = np.full(len(distinct), np.iinfo("int64").max)
     np.minimum.at(first, same, ids)
@@ -188,11 +198,7 @@ def remove_repeats(docs: DataFrame, width: int = 50, id_col: str = "doc_id", tex
                 found = anchors(texts, width)
                 bucket = (found["hash"] % np.uint64(buckets)).astype("int64")
                 rest = (found["hash"] // np.uint64(buckets)).astype("uint32")
-                place = found["start"] << 16 | found["count"]
-                out = [
-                    (b, packed(rest=rest[at], doc_id=ids[found["doc"][at]], version=versions[found["doc"][at]], place=place[at]))
-                    for b, at in by_bucket(bucket)
-                ]
+                out = [(b, pack_anchors(ids, versions, found, rest, at)) for b, at in by_bucket(bucket)]
                 yield pd.DataFrame(out, columns=["bucket", "block"])
 
     def meet(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -201,16 +207,17 @@ def remove_repeats(docs: DataFrame, width: int = 50, id_col: str = "doc_id", tex
     def deal_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             columns: dict[int, list] = {}
-            for doc_id, version, data, found in zip(batch["id"], batch["version"], batch["data"], batch["found"]):
-                for one in found:
+            for doc_id, version, data, found in zip(batch["id"].tolist(), batch["version"].tolist(), batch["data"], batch["found"]):
+                for one in found if found is not None else ():
                     rows = columns.setdefault(one["bucket"], [])
-                    for place in np.unique(one["places"]).tolist():
+                    for place in sorted(set(one["places"])):
                         start, count = place >> 16, place & 0xFFFF
                         rows.append((doc_id, version, start, data[start : start + count + width - 1]))
             out = []
             for bucket, rows in columns.items():
                 doc_ids, versions, starts, texts = zip(*rows)
-                out.append((bucket, packed(doc_id=np.array(doc_ids), version=np.array(versions), start=np.array(starts), texts=texts)))
+                sizes, text = np.fromiter(map(len, texts), "int32", len(texts)), np.frombuffer(b"".join(texts), "uint8")
+                out.append((bucket, packed(doc_id=np.array(doc_ids), version=np.array(versions), start=np.array(starts), size=sizes, text=text)))
             yield pd.DataFrame(out, columns=["bucket", "block"])
 
     def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
@@ -231,7 +238,8 @@ def remove_repeats(docs: DataFrame, width: int = 50, id_col: str = "doc_id", tex
     whole = rows.where("id is not null")
     shared = whole.mapInPandas(deal_anchors, BLOCKS).groupBy("bucket").applyInPandas(meet, "id long, version long, bucket int, places array<long>")
     by_doc = shared.groupBy("id", "version").agg(F.collect_list(F.struct("bucket", "places")).alias("found"))
-    near = rows.join(by_doc.hint("shuffle_hash"), ["id", "version"], "left").where("found is not null")
+    # Both joins keep every row, so that they read one and the same shuffle of the documents.
+    near = rows.join(by_doc.hint("shuffle_hash"), ["id", "version"], "left")
     spans = near.mapInPandas(deal_surroundings, BLOCKS).groupBy("bucket").applyInPandas(compare, "id long, version long, starts array<int>, ends array<int>")
     by_doc = spans.groupBy("id", "version").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
     joined = rows.join(by_doc.hint("shuffle_hash"), ["id", "version"], "left")
