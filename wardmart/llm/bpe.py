@@ -32,8 +32,9 @@ WORD_END = "</w>"
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: Control characters that str.split() takes for white space, but Unicode does not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
-#: Encoded strings a worker keeps; beyond it, it starts afresh. Bounds memory, not results.
-MAX_KEPT = 600_000
+#: Encoded strings and words a worker keeps; beyond them it starts afresh. They bound memory, not results.
+KEPT_STRINGS = 200_000
+KEPT_WORDS = 700_000
 GAP, TAKEN = -1, -2
 
 
@@ -142,7 +143,7 @@ class Vocabulary:
     def _learn(self, strings: Iterable[str]) -> None:
         """Encode the strings that are not known yet, all in one go."""
         split = {s: list(self._pieces(s)) for s in strings}
-        if len(self.words) > MAX_KEPT:
+        if len(self.words) > KEPT_WORDS:
             self.words.clear()
         pieces = {p for row in split.values() for p in row if isinstance(p, str)}
         new = [p for p in pieces if p not in self.words]
@@ -153,7 +154,7 @@ class Vocabulary:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
         split = [(regex.split(r"\s+", t) if SEPARATORS.search(t) else t.split()) if t else [] for t in texts]
-        if len(self.strings) > MAX_KEPT:
+        if len(self.strings) > KEPT_STRINGS:
             self.strings.clear()
         self._learn({s for s in set(chain.from_iterable(split)) if s not in self.strings})
         known = self.strings.__getitem__
