@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from wardmart.llm.hashing import by_bucket, leftmost_minima, packed, unpacked, window_hashes
 
 GRAM = 24
-BUCKET_BYTES = 16 << 20
-CHUNK_BYTES = 8 << 20
+BUCKET_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 BLOCKS = "bucket int, block binary"
 
 
