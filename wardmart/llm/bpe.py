@@ -17,7 +17,7 @@ import heapq
 import json
 import sys
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -28,14 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 WORD_END = "</w>"
-#: Contractions, runs of letters, single digits, runs of other signs; white space separates them.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: Contractions, runs of letters, single digits, runs of other signs; a line break ends a string.
+PIECE_OR_BREAK = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
 #: Control characters that str.split() takes for white space, but Unicode does not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 #: Encoded strings and words a worker keeps; beyond them it starts afresh. They bound memory, not results.
 KEPT_STRINGS = 200_000
 KEPT_WORDS = 700_000
 GAP, TAKEN = -1, -2
+BREAK = b"\xff" * 4
 
 
 def byte_symbols() -> list[str]:
@@ -82,8 +83,8 @@ class Vocabulary:
         ids = self.byte_id[raw]
         ids[ends - 1] = self.last_byte_id[raw[ends - 1]]
         ids[ends] = GAP
-        following = np.arange(1, len(ids) + 1)
-        previous = np.arange(-1, len(ids) - 1)
+        following = np.arange(1, len(ids) + 1, dtype="int32")
+        previous = np.arange(-1, len(ids) - 1, dtype="int32")
         places: dict[int, list[np.ndarray]] = {}
         active: list[int] = []
 
@@ -131,34 +132,47 @@ class Vocabulary:
         packed, width = out.tobytes(), out.itemsize
         return [packed[width * a : width * b] for a, b in zip([0, *(stops[:-1] + 1).tolist()], stops.tolist())]
 
-    def _pieces(self, string: str) -> Iterator[str | int]:
-        """The words of a string without white space as it stood in the text, and ids of special tokens."""
-        for part in self.special_pattern.split(string) if self.special_pattern else [string]:
-            if part in self.special:
-                yield self.special[part]
-            elif part:
-                # Each character is lowered by itself: a final sigma is an ordinary sigma here.
-                yield from PIECE.findall(unicodedata.normalize("NFC", part).replace("Σ", "σ").lower())
+    @staticmethod
+    def _strings(text: str | None) -> list[str]:
+        """The strings between white space."""
+        if not text:
+            return []
+        return [s for s in regex.split(r"\s+", text) if s] if SEPARATORS.search(text) else text.split()
 
-    def _learn(self, strings: Iterable[str]) -> None:
+    def _learn(self, strings: list[str]) -> None:
         """Encode the strings that are not known yet, all in one go."""
-        split = {s: list(self._pieces(s)) for s in strings}
+        # Each character is lowered by itself: a final sigma is an ordinary sigma here.
+        lines = unicodedata.normalize("NFC", "\n".join(strings)).replace("Σ", "σ").lower()
+        pieces = PIECE_OR_BREAK.findall(lines)
         if len(self.words) > KEPT_WORDS:
             self.words.clear()
-        pieces = {p for row in split.values() for p in row if isinstance(p, str)}
-        new = [p for p in pieces if p not in self.words]
+        self.words["\n"] = BREAK
+        new = [p for p in set(pieces) if p not in self.words]
         self.words.update(zip(new, self.encode_words([w.encode() for w in new])))
-        for string, row in split.items():
-            self.strings[string] = b"".join([p.to_bytes(4, sys.byteorder) if isinstance(p, int) else self.words[p] for p in row])
+        # No id has four bytes like those of BREAK, nor do two ids next to each other.
+        self.strings.update(zip(strings, b"".join(map(self.words.__getitem__, pieces)).split(BREAK)))
+
+    def _learn_special(self, string: str) -> None:
+        """Encode a string that holds special tokens, which are taken as they stand."""
+        parts = [p for p in self.special_pattern.split(string) if p]
+        self._learn([p for p in parts if p not in self.special])
+        self.strings[string] = b"".join([self.special[p].to_bytes(4, sys.byteorder) if p in self.special else self.strings[p] for p in parts])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [(regex.split(r"\s+", t) if SEPARATORS.search(t) else t.split()) if t else [] for t in texts]
         if len(self.strings) > KEPT_STRINGS:
             self.strings.clear()
-        self._learn({s for s in set(chain.from_iterable(split)) if s not in self.strings})
+        found: set[str] = set()
+        for text in texts:
+            found.update(self._strings(text))
+        new = [s for s in found if s not in self.strings]
+        if new:
+            self._learn(new)
+        if self.special_pattern:
+            for string in self.special_pattern.search("\n".join(new)) and filter(self.special_pattern.search, new) or ():
+                self._learn_special(string)
         known = self.strings.__getitem__
-        return [np.frombuffer(b"".join(map(known, strings)), "int32") for strings in split]
+        return [np.frombuffer(b"".join(map(known, self._strings(text))), "int32") for text in texts]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The tokens of the ids with a space between any two."""
