@@ -7,8 +7,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from wardmart.operators.dimensions import merge_category_dims
 from wardmart.plans.clean_job import build_clean
-from wardmart.plans.load_job import STORED_INPUTS, load_star_schema
+from wardmart.plans.load_job import STORED_INPUTS, analytic_facts, load_checks, load_star_schema
 from wardmart.sources.extract import load_typed_admissions
 from wardmart.sources.warehouse import Warehouse
 
@@ -46,6 +47,41 @@ def test_rerun_of_a_load_inserts_nothing(spark, odd_dir, tmp_path):
     assert first.summary.count() == second.summary.count()
 
 
+def test_valid_records_load_once_and_resume(spark, small_dir, tmp_path):
+    """Records that meet every constraint reach the fact table; reruns and resumed runs add nothing twice."""
+    r = build_clean(load_typed_admissions(spark, small_dir))
+    stored = {t: spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")) for t in STORED_INPUTS if t.startswith("dim_")}
+    good = analytic_facts(r.clean, merge_category_dims(r.clean, stored)).select("admission_id")
+    path = str(tmp_path / "valid")
+    r.clean.join(good, "admission_id", "left_semi").write.parquet(path)
+    clean = spark.read.parquet(path)
+    n = clean.count()
+    assert n > 1000
+
+    def load(wh, **options):
+        return load_star_schema(clean, wh, path, RUN_TIME, min_fact_rows=n, **options)
+
+    wh = Warehouse(spark, str(tmp_path / "whole"))
+    wh.seed_from(small_dir, STORED_INPUTS)
+    first = load(wh)
+    assert [c.check for c in first.checks.collect() if c.status != "PASS"] == []
+    assert first.checks.count() == 16
+    assert {s.table_name: s.rows_inserted for s in first.summary.collect()}["fact_admissions"] == n
+    assert {s.table_name: s.rows_inserted for s in load(wh).summary.collect()}["TOTAL"] == 0
+
+    part = Warehouse(spark, str(tmp_path / "resumed"))
+    part.seed_from(small_dir, STORED_INPUTS)
+    load(part, stop_after_dimensions=True)
+    part.append("fact_admissions", wh.read("fact_admissions").where("admission_id % 3 = 0"))
+    load(part)
+    assert sorted(map(str, part.read("fact_admissions").collect())) == sorted(map(str, wh.read("fact_admissions").collect()))
+
+    # A check that finds a fault says so: a repeated key, and an unknown condition.
+    bad = wh.read("fact_admissions").limit(1).withColumn("condition_id", F.lit(999).cast("long"))
+    wh.append("fact_admissions", bad)
+    assert {c.check for c in load_checks(wh, min_fact_rows=n + 2).collect() if c.status == "FAIL"} == {"V1_FACT_COUNT", "V3_FK_INTEGRITY", "V5_NO_DUP_PK"}
+
+
 def test_stored_dimension_ids_are_kept(spark, small_dir, tmp_path):
     r = build_clean(load_typed_admissions(spark, small_dir))
     wh = Warehouse(spark, str(tmp_path / "wh"))

@@ -6,7 +6,6 @@ from wardmart.functions.numeric import (
     pct_half_even,
     round_cents_half_even,
     round_half_even_double,
-    round_half_up,
     shortest_decimal_text,
 )
 from wardmart.functions.text import (
@@ -29,7 +28,6 @@ __all__ = [
     "pct_half_even",
     "round_cents_half_even",
     "round_half_even_double",
-    "round_half_up",
     "shortest_decimal_text",
     "strip_whitespace",
     "title_case",

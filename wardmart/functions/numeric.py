@@ -43,19 +43,26 @@ def pct_half_even(part: Column, whole: Column, digits: int = 2) -> Column:
     )
 
 
-def round_half_up(value: Column, digits: int) -> Column:
-    """Round an exact decimal half away from zero (Spark's ``round`` on decimals)."""
-    return F.round(value, digits)
+def _tiny_digits(c: Column) -> Column:
+    """The digits of a number that is written with a negative exponent, as 12 for 1.2E-21."""
+    mantissa = F.substring_index(F.abs(c).cast("string"), "E", 1)
+    return F.rtrim(F.replace(mantissa, F.lit("."), F.lit("")), F.lit("0"))
+
+
+def _tiny_exponent(c: Column) -> Column:
+    """The size of that exponent, as 21 for 1.2E-21."""
+    return F.coalesce(F.substring_index(F.abs(c).cast("string"), "E-", -1).try_cast("int"), F.lit(1))
 
 
 def decimals_in_shortest_form(c: Column, max_digits: int = 20) -> Column:
     """Digits after the point in the shortest decimal text that reads back to the same double.
 
-    The smallest ``d`` with ``round(x, d) == x``; null for null. Computed without relying on the
-    JVM's ``Double.toString``, which is not always the shortest form on Java 17.
+    The smallest ``d`` with ``round(x, d) == x``; null for null. Up to ``max_digits`` it is computed
+    without the JVM's ``Double.toString``, which is not always the shortest form on Java 17. Only numbers
+    below 0.001 can need more digits; they are taken from that text, which always reads back.
     """
-    expr = F.lit(max_digits)
-    for d in range(max_digits - 1, -1, -1):
+    expr = F.length(_tiny_digits(c)) + _tiny_exponent(c) - 1
+    for d in range(max_digits, -1, -1):
         expr = F.when(F.round(c, d) == c, F.lit(d)).otherwise(expr)
     return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(expr)
 
@@ -66,7 +73,8 @@ def shortest_decimal_text(c: Column, max_digits: int = 20) -> Column:
     ``1.0E7`` gives ``10000000.0``, ``5056.036042`` gives ``5056.036042``; null stays null.
     """
     d = decimals_in_shortest_form(c, max_digits)
-    expr = F.format_string("%.1f", c)
+    tiny = F.concat(F.when(c < 0, "-").otherwise(""), F.lit("0."), F.repeat(F.lit("0"), _tiny_exponent(c) - 1), _tiny_digits(c))
+    expr = F.when(d > max_digits, tiny).otherwise(F.format_string("%.1f", c))
     for k in range(2, max_digits + 1):
         expr = F.when(d == k, F.format_string(f"%.{k}f", c)).otherwise(expr)
     return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(expr)

@@ -114,9 +114,9 @@ def clean_table_checks(clean: DataFrame, min_rows: int = preset.MIN_CLEAN_ROWS)
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{c}"))
     m = clean.agg(*aggs).first().asDict()
     dupes = exact_duplicate_count(clean, [c for c in clean.columns if c != "admission_id"]).first()["duplicates"]
-    violations: dict[str, list[tuple[str, int]]] = {}
-    for r in domain_violations(clean).collect():
-        violations.setdefault(r["column_name"], []).append((r["value"], r["count"]))
+    # One row per column; the values themselves, of which there may be any number, stay in domain_violations.
+    by_column = domain_violations(clean).groupBy("column_name").agg(F.count("*").alias("values"), F.sum("count").alias("rows"))
+    violations = {r["column_name"]: (r["values"], r["rows"]) for r in by_column.collect()}
 
     n = m["rows"]
     results: list[tuple[str, bool, str]] = []
@@ -129,9 +129,8 @@ def clean_table_checks(clean: DataFrame, min_rows: int = preset.MIN_CLEAN_ROWS)
     results.append(("V06_LOS_POSITIVE", m["short_stays"] == 0, f"{m['short_stays']} stays under 1 day"))
     results.append(("V07_AGE_RANGE", m["bad_ages"] == 0, f"{m['bad_ages']} ages outside 0-120"))
     for c in ("gender", "blood_type", "medical_condition", "admission_type", "medication", "test_results", "insurance_provider"):
-        bad = sorted(violations.get(c, []), key=lambda kv: (-kv[1], kv[0]))
-        shown = ", ".join(f"{v!r}({k})" for v, k in bad[:10])
-        detail = "all values in domain" if not bad else f"{len(bad)} unexpected values: {shown}"
+        bad = violations.get(c)
+        detail = f"{bad[0]} unexpected values in {bad[1]} rows, listed by domain_violations" if bad else "all values in domain"
         results.append((f"V08_DOMAIN_{preset.DISPLAY_NAMES[c]}", not bad, detail))
     results.append(("V09_BILLING_PRECISION", m["imprecise"] == 0, f"{m['imprecise']} amounts with over 2 decimals"))
     results.append(("V10_NO_WHITESPACE", m["edge_ws"] == 0, f"{m['edge_ws']} text values with edge white space"))
@@ -165,11 +164,3 @@ def quality_gate(checks: DataFrame) -> DataFrame:
 
 class QualityGateError(RuntimeError):
     """Raised when a phase's checks fail; the checks are written before it is raised."""
-
-
-def enforce_gate(checks: DataFrame, phase: str) -> dict:
-    """Evaluate the gate of ``checks`` and raise :class:`QualityGateError` on any failure."""
-    row = quality_gate(checks).first().asDict()
-    if row["gate"] != "PASS":
-        raise QualityGateError(f"{phase} gate failed: {row['failed']} of {row['total_checks']} checks: {', '.join(row['failed_checks'])}")
-    return row

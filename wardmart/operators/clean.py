@@ -84,12 +84,17 @@ def _remove(c: Column, pattern: str, guard: Column) -> Column:
     return F.when(guard, F.regexp_replace(c, pattern, "")).otherwise(c)
 
 
+def _without_ending(c: Column, words: str, found: Column) -> Column:
+    """Text without the ending found before its prefix went; nothing may be left, as of ``Dr III``."""
+    return F.when(found.isNotNull(), F.regexp_replace(c, rf"(?iU)(^|\s+)({words})\z", "")).otherwise(c)
+
+
 def patient_name_parts(t: Column) -> tuple[Column, Column, Column]:
     """(name, name_prefix, name_suffix) of a raw patient name; affixes keep their original case."""
     prefix = _extract(t, _PREFIX_RE, _may_have_prefix(t))
     suffix = _extract(t, _NAME_SUFFIX_RE, _may_have_name_suffix(t))
     no_prefix = _remove(t, _PREFIX_RE, _may_have_prefix(t))
-    rest = _remove(no_prefix, _NAME_SUFFIX_RE, _may_have_name_suffix(no_prefix))
+    rest = _without_ending(no_prefix, preset.NAME_SUFFIX_WORDS, suffix)
     return title_case(strip_whitespace(rest)), prefix, suffix
 
 
@@ -97,7 +102,7 @@ def doctor_name_parts(t: Column) -> tuple[Column, Column]:
     """(doctor, doctor_title) of a raw doctor name; the honorific prefix is dropped."""
     title = _extract(t, _DOCTOR_TITLE_RE, _may_have_doctor_title(t))
     no_prefix = _remove(t, _PREFIX_RE, _may_have_prefix(t))
-    rest = _remove(no_prefix, _DOCTOR_TITLE_RE, _may_have_doctor_title(no_prefix))
+    rest = _without_ending(no_prefix, preset.DOCTOR_TITLE_WORDS, title)
     return title_case(strip_whitespace(rest)), title
 
 

@@ -104,3 +104,15 @@ def billing_range_bands(df: DataFrame, t: Thresholds, column: str = "billing_amo
 def long_stay_flags(df: DataFrame, t: Thresholds, column: str = "stay_duration_days") -> DataFrame:
     """Add ``is_long_stay`` using the given thresholds."""
     return df.withColumn("is_long_stay", long_stay(F.col(column), t))
+
+
+def threshold_drift(df: DataFrame, stored: Thresholds, own: Thresholds) -> DataFrame:
+    """Each stored threshold beside the same quantile of ``df``, with the share of values it now covers."""
+    amounts, days = F.col("billing_amount"), F.col("stay_duration_days")
+    values = {"q1": F.when(amounts >= 0, amounts), "q2": F.when(amounts >= 0, amounts), "q3": F.when(amounts >= 0, amounts), "p75": days}
+    below = [F.count_if(v <= F.lit(getattr(stored, k)).cast("double")).alias(f"{k}_below") for k, v in values.items()]
+    counts = df.agg(*[F.count(v).alias(k) for k, v in values.items()], *below).first()
+    rows = [
+        (k, getattr(stored, k), getattr(own, k), counts[k], None if getattr(stored, k) is None else counts[f"{k}_below"]) for k in values
+    ]
+    return df.sparkSession.createDataFrame(rows, "threshold string, stored_value double, batch_value double, value_count long, at_or_below long")

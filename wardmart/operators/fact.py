@@ -58,7 +58,10 @@ REJECT_REASON = "Unmapped foreign key"
 
 
 def build_fact_admissions(clean: DataFrame, merged_dims: DataFrame) -> DataFrame:
-    """Fact rows of clean records: date keys computed, category ids looked up by exact name."""
+    """Fact rows of clean records: date keys computed, category ids looked up by exact name.
+
+    A number too large for its column is null here, which the row constraints report for that column.
+    """
     df = clean
     small = fits_broadcast(merged_dims)
     for table, id_col, name_col, clean_col in preset.CATEGORY_DIMS:
@@ -77,10 +80,10 @@ def build_fact_admissions(clean: DataFrame, merged_dims: DataFrame) -> DataFrame
         F.col("hospital").alias("hospital_name"),
         "gender",
         "blood_type",
-        F.col("age").cast("smallint").alias("age"),
-        F.col("room_number").cast("smallint").alias("room_number"),
-        F.col("billing_amount").cast("decimal(12,2)").alias("billing_amount"),
-        F.col("stay_duration_days").cast("smallint").alias("stay_duration_days"),
+        F.col("age").try_cast("smallint").alias("age"),
+        F.col("room_number").try_cast("smallint").alias("room_number"),
+        F.col("billing_amount").try_cast("decimal(12,2)").alias("billing_amount"),
+        F.col("stay_duration_days").try_cast("smallint").alias("stay_duration_days"),
         "age_group",
         "billing_range",
         "is_pediatric",

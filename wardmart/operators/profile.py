@@ -28,8 +28,6 @@ from wardmart.operators.checks import exact_duplicate_count
 from wardmart.operators.quantiles import exact_quantiles
 from wardmart.operators.ranking import file_index, with_file_position
 
-TYPE_NAMES = {"string": "string", "int": "int", "double": "double", "date": "date"}
-
 
 def data_type_name(df: DataFrame, column: str) -> str:
     """'string', 'int', 'double' or 'date' for a typed extract column."""

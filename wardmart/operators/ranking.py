@@ -9,6 +9,7 @@ per-partition counts, one row per partition, are combined in a single place.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ def with_file_position(df: DataFrame, files: DataFrame, file_col: str = "source_
     null or negative, as such a row has no place in its file.
     """
     line = F.col(line_col).cast("long")
-    step = F.lit(FILE_STEP).cast("decimal(20,0)")
+    step = F.lit(Decimal(FILE_STEP))
     pos = F.when(line.isNull() | (line < 0), F.raise_error(F.lit(f"{line_col} is null or negative"))).otherwise(
         (F.col("_file_no").cast("decimal(18,0)") * step).cast(POSITION_TYPE) + line.cast("decimal(19,0)")
     )
@@ -95,7 +96,7 @@ def decode_file_position(df: DataFrame, files: DataFrame, pos_col: str, file_col
     """Replace ``pos_col`` by the (``file_col``, ``line_col``) pair it encodes."""
     name_col = [c for c in files.columns if c != "_file_no"][0]
     f = files.select(F.col(name_col).alias(f"_{file_col}"), "_file_no")
-    line = F.col(pos_col) % F.lit(FILE_STEP).cast("decimal(20,0)")
+    line = F.col(pos_col) % F.lit(Decimal(FILE_STEP))
     number = F.expr(f"cast({pos_col} div cast({FILE_STEP} as decimal(20,0)) as long)")
     return (
         df.join(broadcast_if_small(f), number == F.col("_file_no"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardmart import preset
 from wardmart.operators.audit import invalid_records, quality_before_after, transformation_log
@@ -77,6 +77,16 @@ def build_clean(typed: DataFrame, id_start: int = 0, thresholds: Thresholds | No
     return CleanResult(typed, records, staged, clean, thresholds)
 
 
+def store_thresholds(spark: SparkSession, thresholds: Thresholds, out_dir: str) -> None:
+    """Keep the label thresholds of a load below ``out_dir``, for the batches that follow it."""
+    spark.createDataFrame([(thresholds.to_json(),)], "thresholds string").write.mode("overwrite").json(f"{out_dir.rstrip('/')}/thresholds")
+
+
+def read_thresholds(spark: SparkSession, out_dir: str) -> Thresholds:
+    """The thresholds that a load stored below ``out_dir``."""
+    return Thresholds.from_json(spark.read.schema("thresholds string").json(f"{out_dir.rstrip('/')}/thresholds").first()[0])
+
+
 def run_clean_job(
     typed: DataFrame, out_dir: str, min_rows: int = preset.MIN_CLEAN_ROWS, id_start: int = 0, fail_on_gate: bool = True
 ) -> tuple[CleanResult, bool]:
@@ -102,7 +112,7 @@ def run_clean_job(
     invalid = invalid_records(clean)
     if invalid.limit(1).count() > 0:
         invalid.write.mode("overwrite").parquet(f"{out}/invalid_records")
-    spark.createDataFrame([(result.thresholds.to_json(),)], "thresholds string").write.mode("overwrite").json(f"{out}/thresholds")
+    store_thresholds(spark, result.thresholds, out)
     gate = quality_gate(spark.read.parquet(f"{out}/clean_table_checks")).first()
     result.clean = clean
     passed = gate["gate"] == "PASS"

@@ -221,7 +221,7 @@ def load_checks(wh: Warehouse, min_fact_rows: int = preset.MIN_FACT_ROWS, min_di
             n = build().count()
             results.append((f"V6_{name}", n > 0, f"{n} rows"))
         except Exception as exc:  # a view that cannot run is a failed check, not a crash
-            results.append((f"V6_{name}", False, f"error: {type(exc).__name__}: {str(exc)[:200]}"))
+            results.append((f"V6_{name}", False, f"error: {type(exc).__name__}: {exc}"))
     if m["nonneg"]:
         mean = float(m["bill"]) / m["nonneg"]
         results.append(("V7_BILLING_SANITY", mean > min_mean_billing, f"mean non-negative billing {mean:.2f}, total {m['bill']}"))

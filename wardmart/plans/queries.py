@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardmart import preset
-from wardmart.operators import analytics, approx, audit, checks, clean, derive, diagnose, dimensions, fact, monitoring, profile
+from wardmart.operators import analytics, approx, audit, checks, clean, derive, diagnose, dimensions, fact, monitoring, patients, profile, stays, uniformity
 from wardmart.operators.dedup import dedup_exact as _dedup_exact
 from wardmart.plans import pipeline
-from wardmart.plans.clean_job import build_clean, keyed_records, run_clean_job
+from wardmart.plans.clean_job import build_clean, keyed_records, read_thresholds, run_clean_job, store_thresholds
 from wardmart.plans.load_job import STORED_INPUTS, analytic_facts, load_star_schema as _load
 from wardmart.plans.profile_job import run_profile_job
 from wardmart.session import work_folder
@@ -337,12 +337,56 @@ def load_new_extract_batch(spark, folder, cutoff: _dt.datetime = DEFAULT_BATCH_C
 
 
 def label_batch_with_stored_thresholds(spark, folder, cutoff: _dt.datetime = DEFAULT_BATCH_CUTOFF):
-    before, after = pipeline.split_by_arrival(_typed(spark, folder), cutoff)
-    stored = build_clean(before)
-    batch = build_clean(after, thresholds=stored.thresholds)
+    stored, after = _stored_thresholds_and_batch(spark, folder, cutoff)
+    batch = build_clean(after, thresholds=stored)
     return batch.stages.select("source_file", "line_no", "billing_range", "is_long_stay")
 
 
+def _stored_thresholds_and_batch(spark, folder, cutoff):
+    """The thresholds of the load before ``cutoff``, read back from storage, and the lines since."""
+    before, after = pipeline.split_by_arrival(_typed(spark, folder), cutoff)
+    out = work_folder(spark, "thresholds")
+    store_thresholds(spark, build_clean(before).thresholds, out)
+    return read_thresholds(spark, out), after
+
+
+def stored_threshold_drift(spark, folder, cutoff: _dt.datetime = DEFAULT_BATCH_CUTOFF):
+    """How far the label thresholds of the earlier load have moved in the batch that followed it."""
+    stored, after = _stored_thresholds_and_batch(spark, folder, cutoff)
+    batch = build_clean(after)
+    return derive.threshold_drift(batch.stages, stored, batch.thresholds)
+
+
+def hospital_peak_occupancy(spark, folder):
+    """The most patients each hospital had in house on one day, for planning beds."""
+    return stays.hospital_peak_occupancy(_clean_result(spark, folder).clean)
+
+
+def readmission_episodes(spark, folder):
+    """Episodes of care per patient and whether a readmission followed; stays set aside are written."""
+    valid, aside = stays.split_stays(read_table(spark, folder, "patient_stays"))
+    aside.write.parquet(f"{work_folder(spark, 'stays')}/stays_set_aside")
+    return stays.readmission_episodes(valid)
+
+
+def readmission_rate_by_condition(spark, folder):
+    """The share of episodes followed by a readmission within 30 days, per condition."""
+    return stays.readmission_rate_by_condition(readmission_episodes(spark, folder))
+
+
+def category_uniformity(spark, folder):
+    """Whether the clean table's categorical values are spread evenly."""
+    return uniformity.category_uniformity(_clean_result(spark, folder).clean)
+
+
+def dim_patient(spark, folder):
+    """Presumed patients with their admissions; the patient of each admission is written beside them."""
+    cleaned = _clean_result(spark, folder).clean
+    found = patients.dim_patient(cleaned)
+    patients.patient_of_admission(cleaned, found).write.parquet(f"{work_folder(spark, 'patients')}/admission_patients")
+    return found
+
+
 # --- analytics ---------------------------------------------------------------------------
 
 

@@ -8,8 +8,6 @@ the input of every profile and of the cleaning job.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,18 +53,12 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table of a folder of input tables; a missing table fails the job."""
-    path = table_path(folder, name)
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"input table not found: {path}")
-    return spark.read.parquet(path)
+    return spark.read.parquet(table_path(folder, name))
 
 
 def read_raw_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """The raw extract lines with the fixed raw schema (no inference)."""
-    path = table_path(folder, "admissions")
-    if "://" not in path and not os.path.exists(path):
-        raise FileNotFoundError(f"raw extract not found: {path}")
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    return spark.read.schema(RAW_SCHEMA).parquet(table_path(folder, "admissions"))
 
 
 def type_admissions(raw: DataFrame) -> DataFrame:
@@ -113,8 +105,3 @@ def invalid_date_counts(typed: DataFrame) -> DataFrame:
 def load_typed_admissions(spark: SparkSession, folder: str) -> DataFrame:
     """Read and type the raw extract of a folder of input tables."""
     return type_admissions(read_raw_admissions(spark, folder))
-
-
-def data_only(typed: DataFrame) -> DataFrame:
-    """The 15 data columns of a typed extract."""
-    return typed.select(*preset.DATA_COLUMNS)

@@ -39,7 +39,9 @@ def _process_batch(spark: SparkSession, wh: Warehouse, lateness_days: int):
         typed = type_admissions(batch.select(*[f.name for f in RAW_SCHEMA.fields]))
         firsts = dedup_exact(typed).alias("n")
         if wh.exists("records"):
-            stored = wh.read("records").where(F.col("batch_id") != batch_id).alias("s")
+            # A batch that stopped mid-write leaves the folder without data files, so the schema is given.
+            schema = firsts.select(*RECORD_COLUMNS).withColumn("batch_id", F.lit(0).cast("long")).schema
+            stored = spark.read.schema(schema).parquet(wh.path("records")).where(F.col("batch_id") != batch_id).alias("s")
             earlier = (F.col("s.source_file") < F.col("n.source_file")) | (
                 (F.col("s.source_file") == F.col("n.source_file")) & (F.col("s.line_no") <= F.col("n.line_no"))
             )
@@ -70,7 +72,7 @@ def _emit_closed_months(spark: SparkSession, wh: Warehouse, batch_id: int, laten
     counts = monthly_counts(records, lateness_days)
     closing = counts.where(F.col("_close") <= F.lit(horizon).cast("timestamp_ntz"))
     if wh.exists("closed_months"):
-        emitted = wh.read("closed_months").where(F.col("batch_id") != batch_id).select("year_month")
+        emitted = spark.read.schema("year_month string, on_time_count long, batch_id long").parquet(wh.path("closed_months")).where(F.col("batch_id") != batch_id).select("year_month")
         closing = closing.join(emitted, "year_month", "left_anti")
     closing.select("year_month", "on_time_count").write.mode("overwrite").parquet(f"{wh.path('closed_months')}/batch_id={batch_id}")
 
