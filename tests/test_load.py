@@ -140,3 +140,18 @@ def test_key_constraint_violations_by_hand(spark):
             ("fk_insurance_id", "7", 1),
         ]
     )
+
+
+def test_an_append_appears_whole_or_not_at_all(spark, tmp_path):
+    """Rows whose write fails half-way never show, and the table stays readable."""
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    wh.create_if_absent("t", "k long")
+    wh.append("t", spark.range(3).toDF("k"))
+    failing = spark.range(0, 100, 1, 10).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("k"))
+    try:
+        wh.append("t", failing)
+    except Exception as stopped:
+        assert "stopped" in str(stopped)
+    else:
+        raise AssertionError("the write must fail")
+    assert sorted(r.k for r in wh.read("t").collect()) == [0, 1, 2]

@@ -80,14 +80,19 @@ def clean_category_values(clean: DataFrame) -> DataFrame:
 
 
 def merge_category_dims(clean: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
-    """Stored rows of all five category dimensions plus the new names, as (dimension, id, name).
+    """The stored category dimensions plus the new names of ``clean``, as (dimension, id, name)."""
+    return merge_category_values(clean_category_values(clean), stored)
+
+
+def merge_category_values(values: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """Stored rows of all five category dimensions plus the new (dimension, name) pairs of ``values``.
 
     A new name gets the dimension's stored maximum id (0 when empty) plus its rank among the
     dimension's added names in code-point order; stored rows keep their ids.
     """
     known = _stored_long(stored)
     max_ids = known.groupBy("dimension").agg(F.max("id").alias("_max"))
-    added = clean_category_values(clean).join(known.select("dimension", "name"), ["dimension", "name"], "left_anti")
+    added = values.join(known.select("dimension", "name"), ["dimension", "name"], "left_anti")
     w = Window.partitionBy("dimension").orderBy("name")
     numbered = added.join(max_ids, "dimension", "left").select(
         "dimension", (F.coalesce(F.col("_max"), F.lit(0)) + F.row_number().over(w)).cast("long").alias("id"), "name"

@@ -2,24 +2,29 @@
 
 Spark's ``percentile`` keeps a map of every distinct value of a group in one buffer. That suits
 columns with few distinct values (ages, rooms, stay lengths) but not unrounded amounts, whose
-distinct count grows with the data. :func:`exact_quantiles` therefore sorts the values across the
-cluster (range partitioning plus a salt, so one very frequent value is split over many tasks),
-reads the needed ranks from per-partition counts, and picks out only the two neighbouring values
-per probability.
+distinct count grows with the data. :func:`exact_quantiles` therefore brackets each quantile between
+two approximate ones, counts the values below the bracket, and sorts only those within it across the
+cluster to pick out the two neighbouring values per probability.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardmart.operators.ranking import _POS_BITS, _num_partitions, partition_offsets
+from wardmart.operators.ranking import _num_partitions
 from wardmart.session import materialize
 
+# percentile_approx errs by at most 1 / _ACCURACY of all ranks; the bracket allows twice that.
+_ACCURACY = 10_000
+_MARGIN = 2 / _ACCURACY
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -58,48 +63,56 @@ def exact_quantiles(
     return _sorted_quantiles(df, column, probs, num_partitions)
 
 
+def _brackets(values: DataFrame, probs: Sequence[float], ranks: Sequence[int]) -> list[tuple[float, float, int, int]]:
+    """Disjoint ranges of values that hold all ``ranks``: (low, high, values before it, values in it).
+
+    They come from approximate quantiles just below and above each probability and are then counted
+    exactly. Empty when a rank lies outside them, as in small tables; the caller then sorts everything.
+    """
+    near = [min(1.0, max(0.0, p + d)) for p in sorted(probs) for d in (-_MARGIN, _MARGIN)]
+    cuts = values.agg(F.percentile_approx("v", near, _ACCURACY)).first()[0]
+    ranges: list[tuple[float, float]] = []
+    for low, high in zip(cuts[::2], cuts[1::2]):
+        if ranges and low <= ranges[-1][1]:
+            ranges[-1] = (ranges[-1][0], max(high, ranges[-1][1]))
+        else:
+            ranges.append((low, high))
+    v = F.col("v")
+    counts = values.agg(*[c for low, high in ranges for c in (F.count_if(v < low), F.count_if(v.between(low, high)))]).first()
+    found = [(low, high, counts[2 * i], counts[2 * i + 1]) for i, (low, high) in enumerate(ranges)]
+    held = all(any(before <= r < before + inside for _, _, before, inside in found) for r in ranks)
+    return found if held else []
+
+
 def _sorted_quantiles(
     df: DataFrame, column: str, probs: Sequence[float], num_partitions: int | None
 ) -> dict[float, float | None]:
-    n_parts = _num_partitions(df, num_partitions)
-    vals = df.select(F.col(column).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    # -0.0 and 0.0 are the same value; the salt splits runs of one value over several partitions.
-    vals = vals.select((F.col("_v") + F.lit(0.0)).alias("_v"), F.rand(seed=7).alias("_salt"))
-    tagged = (
-        vals.repartitionByRange(n_parts, "_v", "_salt")
-        .sortWithinPartitions("_v", "_salt")
-        .select(
-            "_v",
-            F.spark_partition_id().alias("_part"),
-        )
-        .withColumn(
-            "_pos",
-            F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), _POS_BITS),
-        )
-    )
-    tagged = materialize(tagged)
-    offsets = partition_offsets(tagged).join(
-        tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt")), "_part"
-    )
-    parts = sorted((r["_part"], r["_start"], r["_cnt"]) for r in offsets.collect())
-    n = sum(c for _, _, c in parts)
+    # Adding 0.0 makes -0.0 and 0.0 the same value.
+    values = df.select((F.col(column).cast("double") + F.lit(0.0)).alias("v")).where(F.col("v").isNotNull())
+    n = values.count()
     if n == 0:
         return {p: None for p in probs}
     targets = _rank_targets(n, probs)
-    wanted = sorted({r for _, lo, hi, _ in targets for r in (lo, hi)})
-    # Map global ranks to (partition, position) pairs; at most two per probability.
-    pairs = []
-    for rank in wanted:
-        for part, start, cnt in parts:
-            if start <= rank < start + cnt:
-                pairs.append((part, rank - start, rank))
-                break
-    cond = None
-    for part, pos, _ in pairs:
-        c = (F.col("_part") == part) & (F.col("_pos") == pos)
-        cond = c if cond is None else (cond | c)
-    picked = {(r["_part"], r["_pos"]): r["_v"] for r in tagged.where(cond).collect()}
-    by_rank = {rank: picked[(part, pos)] for part, pos, rank in pairs}
+    ranks = sorted({r for _, lo, hi, _ in targets for r in (lo, hi)})
+    places = {r: r for r in ranks}  # of each rank among the values that are sorted
+    if brackets := _brackets(values, probs, ranks):
+        values = values.where(reduce(or_, [F.col("v").between(low, high) for low, high, _, _ in brackets]))
+        kept = 0
+        for _, _, before, inside in brackets:
+            places |= {r: r - before + kept for r in ranks if before <= r < before + inside}
+            kept += inside
+    # Equal values count as one row, so no value is too frequent for a task.
+    parts = _num_partitions(df, num_partitions)
+    counted = values.groupBy("v").agg(F.count("*").alias("n")).repartitionByRange(parts, "v")
+    counted = materialize(counted.select("v", "n", F.spark_partition_id().alias("part")))
+    starts = counted.groupBy("part").agg(F.sum("n").alias("n")).select(
+        "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start")
+    )
+    upto = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("v"))
+    placed = counted.join(F.broadcast(starts), "part").select("v", "n", upto.alias("upto"))
+    wanted = reduce(or_, [(F.col("upto") - F.col("n") <= at) & (F.col("upto") > at) for at in places.values()])
+    rows = placed.where(wanted).collect()
+    by_rank = {r: row["v"] for r, at in places.items() for row in rows if row["upto"] - row["n"] <= at < row["upto"]}
     return {p: interpolate(by_rank[lo], by_rank[hi], frac) for p, lo, hi, frac in targets}
 
 

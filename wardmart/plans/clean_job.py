@@ -62,6 +62,11 @@ def keyed_records(typed: DataFrame, id_start: int = 0) -> DataFrame:
     return assign_admission_ids(dedup_exact(typed), start=id_start)
 
 
+def cleaned_records(records: DataFrame) -> DataFrame:
+    """Keyed records after every rule that needs no threshold: all clean columns but the two labels."""
+    return derive_admission_attributes(clean_stages(records))
+
+
 def build_clean(typed: DataFrame, id_start: int = 0, thresholds: Thresholds | None = None) -> CleanResult:
     """Build the clean table of a typed extract.
 
@@ -69,7 +74,7 @@ def build_clean(typed: DataFrame, id_start: int = 0, thresholds: Thresholds | No
     table, which is what a first load does. Pass stored thresholds to label a later batch alike.
     """
     records = keyed_records(typed, id_start)
-    staged = derive_admission_attributes(clean_stages(records))
+    staged = cleaned_records(records)
     if thresholds is None:
         thresholds = compute_thresholds(staged)
     staged = long_stay_flags(billing_range_bands(staged, thresholds), thresholds)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from wardmart import preset
 from wardmart.operators import analytics
 from wardmart.operators.checks import QualityGateError, check_rows, quality_gate
-from wardmart.operators.dimensions import DIM_DATE_SCHEMA, build_dim_date, merge_category_dims, stored_dimension_frame
+from wardmart.operators.dimensions import DIM_DATE_SCHEMA, build_dim_date, clean_category_values, merge_category_values, stored_dimension_frame
 from wardmart.operators.fact import (
     accepted_facts,
     build_fact_admissions,
@@ -27,7 +27,7 @@ from wardmart.operators.fact import (
     row_constraint_violations,
     valid_facts,
 )
-from wardmart.session import materialize
+from wardmart.session import broadcast_if_small, materialize
 from wardmart.sources.warehouse import Warehouse
 
 CATEGORY_TABLES = tuple(t for t, _, _, _ in preset.CATEGORY_DIMS)
@@ -119,12 +119,14 @@ def load_dimensions(clean: DataFrame, wh: Warehouse) -> dict[str, tuple[int, int
     dim_date = build_dim_date(clean)
     offered = dim_date.count()
     stats["dim_date"] = (offered, wh.insert_if_absent("dim_date", dim_date, ["date_id"]))
-    merged = merge_category_dims(clean, stored_dimensions(wh)).cache()
-    for table, id_col, name_col, clean_col in preset.CATEGORY_DIMS:
-        offered = clean.select(clean_col).where(F.col(clean_col).isNotNull()).distinct().count()
+    # The clean table is read once for all five dimensions; what follows reads their distinct names.
+    values = materialize(clean_category_values(clean))
+    names = {r["dimension"]: r["count"] for r in values.groupBy("dimension").count().collect()}
+    merged = materialize(merge_category_values(values, stored_dimensions(wh)))
+    for table, id_col, name_col, _ in preset.CATEGORY_DIMS:
+        offered = names.get(table, 0)
         rows = merged.where(F.col("dimension") == table).select(F.col("id").alias(id_col), F.col("name").alias(name_col))
         stats[table] = (offered, wh.insert_if_absent(table, rows, [name_col]))
-    merged.unpersist()
     return stats
 
 
@@ -210,7 +212,7 @@ def load_checks(wh: Warehouse, min_fact_rows: int = preset.MIN_FACT_ROWS, min_di
         wh.read("dim_medical_condition").select("condition_id"), "condition_id", "left_anti"
     ).count()
     results.append(("V3_FK_INTEGRITY", orphans == 0, f"{orphans} fact rows with an unknown condition_id"))
-    rng = fact.join(F.broadcast(wh.read("dim_date").select(F.col("date_id").alias("admission_date_id"), "full_date")), "admission_date_id").agg(
+    rng = fact.join(broadcast_if_small(wh.read("dim_date").select(F.col("date_id").alias("admission_date_id"), "full_date")), "admission_date_id").agg(
         F.min("full_date").alias("lo"), F.max("full_date").alias("hi")
     ).first()
     results.append(("V4_DATE_RANGE", rng["lo"] is not None, f"admissions from {rng['lo']} to {rng['hi']}"))

@@ -16,7 +16,7 @@ from wardmart import preset
 from wardmart.operators import analytics, approx, audit, checks, clean, derive, diagnose, dimensions, fact, monitoring, patients, profile, stays, uniformity
 from wardmart.operators.dedup import dedup_exact as _dedup_exact
 from wardmart.plans import pipeline
-from wardmart.plans.clean_job import build_clean, keyed_records, read_thresholds, run_clean_job, store_thresholds
+from wardmart.plans.clean_job import build_clean, cleaned_records, keyed_records, read_thresholds, run_clean_job, store_thresholds
 from wardmart.plans.load_job import STORED_INPUTS, analytic_facts, load_star_schema as _load
 from wardmart.plans.profile_job import run_profile_job
 from wardmart.session import work_folder
@@ -40,6 +40,11 @@ def _clean_result(spark: SparkSession, folder: str):
     return build_clean(_typed(spark, folder))
 
 
+def _unlabelled(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean records without billing band and long-stay flag, which need quantiles of the table."""
+    return cleaned_records(keyed_records(_typed(spark, folder)))
+
+
 def _star(spark: SparkSession, folder: str):
     """(valid facts, merged dimensions, calendar) of a folder's clean table."""
     cleaned = _clean_result(spark, folder).clean
@@ -222,7 +227,7 @@ def clean_admissions(spark, folder):
 
 
 def hospital_spelling_variants(spark, folder):
-    return monitoring.hospital_spelling_variants(_clean_result(spark, folder).stages)
+    return monitoring.hospital_spelling_variants(_unlabelled(spark, folder))
 
 
 def clean_table_checks(spark, folder):
@@ -230,7 +235,7 @@ def clean_table_checks(spark, folder):
 
 
 def domain_violations(spark, folder):
-    return checks.domain_violations(_clean_result(spark, folder).clean)
+    return checks.domain_violations(_unlabelled(spark, folder))
 
 
 def quality_gate(spark, folder):
@@ -256,11 +261,11 @@ def late_arrivals(spark, folder, lateness_days: int = preset.DEFAULT_LATENESS_DA
 
 
 def approx_billing_quantiles(spark, folder):
-    return approx.approx_billing_quantiles(_clean_result(spark, folder).clean)
+    return approx.approx_billing_quantiles(_unlabelled(spark, folder))
 
 
 def approx_top_hospitals(spark, folder):
-    return approx.approx_top_hospitals(_clean_result(spark, folder).clean)
+    return approx.approx_top_hospitals(_unlabelled(spark, folder))
 
 
 def export_clean_csv(spark, folder):
@@ -274,11 +279,11 @@ def export_clean_csv(spark, folder):
 
 
 def build_dim_date(spark, folder):
-    return dimensions.build_dim_date(_clean_result(spark, folder).clean)
+    return dimensions.build_dim_date(_unlabelled(spark, folder))
 
 
 def merge_category_dims(spark, folder):
-    return dimensions.merge_category_dims(_clean_result(spark, folder).clean, _stored_dims(spark, folder))
+    return dimensions.merge_category_dims(_unlabelled(spark, folder), _stored_dims(spark, folder))
 
 
 def build_fact_admissions(spark, folder):
@@ -359,7 +364,7 @@ def stored_threshold_drift(spark, folder, cutoff: _dt.datetime = DEFAULT_BATCH_C
 
 def hospital_peak_occupancy(spark, folder):
     """The most patients each hospital had in house on one day, for planning beds."""
-    return stays.hospital_peak_occupancy(_clean_result(spark, folder).clean)
+    return stays.hospital_peak_occupancy(_unlabelled(spark, folder))
 
 
 def readmission_episodes(spark, folder):
@@ -376,12 +381,12 @@ def readmission_rate_by_condition(spark, folder):
 
 def category_uniformity(spark, folder):
     """Whether the clean table's categorical values are spread evenly."""
-    return uniformity.category_uniformity(_clean_result(spark, folder).clean)
+    return uniformity.category_uniformity(_unlabelled(spark, folder))
 
 
 def dim_patient(spark, folder):
     """Presumed patients with their admissions; the patient of each admission is written beside them."""
-    cleaned = _clean_result(spark, folder).clean
+    cleaned = _unlabelled(spark, folder)
     found = patients.dim_patient(cleaned)
     patients.patient_of_admission(cleaned, found).write.parquet(f"{work_folder(spark, 'patients')}/admission_patients")
     return found

@@ -1,4 +1,4 @@
-"""Session helpers: reliable checkpoints and size-checked broadcasts."""
+"""Session helpers: intermediate tables and size-checked broadcasts."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Reliable checkpoints and the job's intermediate tables live there, so they survive the loss of
+    The job's intermediate tables live there, so they survive the loss of
     an executor. Raises when the setting is missing: a machine-local folder would not be shared.
     """
     sc = spark.sparkContext
@@ -32,9 +32,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the cluster's checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of ``df``: write it as Parquet below the shared checkpoint folder and read it back.
+
+    Unlike a checkpoint of rows, later steps read only the columns they need.
+    """
+    path = f"{work_folder(df.sparkSession, 'rows')}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

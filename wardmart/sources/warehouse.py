@@ -1,13 +1,15 @@
 """The warehouse: a folder of Parquet tables loaded idempotently.
 
 Parquet tables accept neither CHECK constraints nor MERGE, so loading follows the pattern
-validate -> anti-join against stored keys -> append. An append becomes visible only when Spark's
-job commit renames the task files into the table folder, so readers never see part of a write,
-and a rerun after a stop inserts exactly the keys that are still missing.
+validate -> anti-join against stored keys -> append. An append writes a folder outside the table and
+then moves it in with one rename, so readers see all of a write or nothing, and a rerun after a stop
+inserts exactly the keys that are still missing. (Object stores without an atomic rename copy the
+files one by one; there, load while nobody reads.)
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -30,6 +32,16 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
+    def _publish(self, df: DataFrame, name: str) -> None:
+        """Write ``df`` aside, then let it appear as the folder ``name`` in one step."""
+        aside = f"_incoming/{uuid.uuid4().hex}"
+        df.write.parquet(self.path(aside))
+        fs, source = self._fs_path(aside)
+        _, target = self._fs_path(name)
+        fs.mkdirs(target.getParent())
+        if fs.exists(target) or not fs.rename(source, target):
+            raise RuntimeError(f"{target} could not be published; its rows are in {source}")
+
     def exists(self, name: str) -> bool:
         """True when the table folder exists."""
         fs, p = self._fs_path(name)
@@ -38,15 +50,16 @@ class Warehouse:
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
         """Create an empty table with ``schema`` unless it is stored already."""
         if not self.exists(name):
-            self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(self.path(name))
+            self._publish(self.spark.createDataFrame([], schema), name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """All published rows of a table, those of later appends included."""
+        return self.spark.read.option("recursiveFileLookup", True).parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> int:
         """Append rows and return how many were written (counted during the write)."""
         obs = Observation(f"append_{name}")
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("append").parquet(self.path(name))
+        self._publish(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{name}/append-{uuid.uuid4().hex}")
         return int(obs.get.get("n", 0) or 0)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
@@ -68,4 +81,4 @@ class Warehouse:
         for name in names:
             if not self.exists(name):
                 src = f"{folder.rstrip('/')}/{name}.parquet"
-                self.spark.read.parquet(src).write.mode("errorifexists").parquet(self.path(name))
+                self._publish(self.spark.read.parquet(src), name)
