@@ -8,6 +8,7 @@ cluster's checkpoint folder, so runs never share or overwrite each other's state
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from wardmart import preset
 from wardmart.operators import analytics, approx, audit, checks, clean, derive, diagnose, dimensions, fact, monitoring, patients, profile, stays, uniformity
 from wardmart.operators.dedup import dedup_exact as _dedup_exact
-from wardmart.plans import pipeline
+from wardmart.plans import pipeline, sql_schema
 from wardmart.plans.clean_job import build_clean, cleaned_records, keyed_records, read_thresholds, run_clean_job, store_thresholds
-from wardmart.plans.load_job import STORED_INPUTS, analytic_facts, load_star_schema as _load
+from wardmart.plans.load_job import STORED_INPUTS, analytic_facts, create_schema, load_dimensions, load_star_schema as _load, stored_merged
 from wardmart.plans.profile_job import run_profile_job
 from wardmart.session import work_folder
 from wardmart.sources import csv_export
@@ -392,6 +393,23 @@ def dim_patient(spark, folder):
     return found
 
 
+def valid_star(spark, folder) -> Warehouse:
+    """A warehouse of a folder's clean table whose fact holds the rows that meet every constraint."""
+    path = f"{work_folder(spark, 'clean')}/admissions_clean"
+    _clean_result(spark, folder).clean.write.parquet(path)
+    cleaned = spark.read.parquet(path)
+    wh = _fresh_warehouse(spark, folder)
+    create_schema(wh)
+    load_dimensions(cleaned, wh)
+    wh.insert_if_absent("fact_admissions", analytic_facts(cleaned, stored_merged(wh)), ["admission_id"])
+    return wh
+
+
+def publish_sql_schema(spark, folder):
+    """Load the star schema and make its tables and views readable in SQL, in a database of its own."""
+    return sql_schema.publish(valid_star(spark, folder), f"wardmart_{uuid.uuid4().hex[:12]}")
+
+
 # --- analytics ---------------------------------------------------------------------------
 
 
