@@ -101,6 +101,17 @@ def maximal_repeats(texts: list[bytes], ids: np.ndarray, width: int) -> Iterator
     start = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
     place, left = (np.cumsum(sizes) - sizes)[text] + start, sizes[text] - start
 
+    # A repeat shares its first ``width`` bytes, so only suffixes whose beginning several owners hold are sorted.
+    beginning = window_hashes(data, width)[place]
+    order = np.argsort(beginning)
+    runs = np.flatnonzero(np.concatenate([[True], np.diff(beginning[order]) != 0]))
+    owner = ids[text[order]]
+    held = np.minimum.reduceat(owner, runs) != np.maximum.reduceat(owner, runs)
+    some = np.sort(order[np.repeat(held, np.diff(np.append(runs, len(order))))])
+    if not len(some):
+        return
+    text, start, place, left = (x[some] for x in (text, start, place, left))
+
     # The suffix array: suffixes in the order of their bytes, eight at a time; a shorter one first.
     eight = np.zeros(len(data) - 7, "uint64")
     for i in range(8):
