@@ -8,7 +8,8 @@ intervals yields the maximal repeats (those whose occurrences differ in the byte
 their occurrences. Each occurrence outside the earliest document is removed.
 
 Buckets are sized from the corpus, equal surroundings are merged before sorting, and the documents
-are shuffled once by id.
+are shuffled once by id. What a bucket finds goes back to the documents in packed blocks, one for each
+home, a group of documents of about a bucket's size.
 
 Defined results for odd input: a null or empty text has no bytes; rows without an id are neither cut
 nor a reason to cut; rows that repeat an id count as one document and are not cut for each other; a
@@ -28,10 +29,11 @@ from pyspark.sql import functions as F
 
 from wardmart.llm.hashing import by_bucket, leftmost_minima, packed, unpacked, window_hashes
 
-GRAM = 24
+GRAM = 16
 BUCKET_BYTES = 8 << 20
 CHUNK_BYTES = 2 << 20
 BLOCKS = "bucket int, block binary"
+HOMES = "home int, block binary"
 
 
 def anchors(texts: list[bytes], width: int) -> dict[str, np.ndarray]:
@@ -73,8 +75,32 @@ def pack_anchors(ids: np.ndarray, versions: np.ndarray, found: dict[str, np.ndar
     )
 
 
-def common_anchors(blocks: list[bytes]) -> pd.DataFrame:
-    """The anchors of one bucket that occur in at least two documents, by document."""
+def pack_by_home(homes: int, ids: np.ndarray, versions: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+    """One block for each home of documents; each document is named once, before its values."""
+    order = np.lexsort([versions, ids])
+    ids, versions = ids[order], versions[order]
+    out = []
+    for home, at in by_bucket((ids ^ versions) % homes):
+        first = first_of_document(ids[at], versions[at])
+        named = {"doc_id": ids[at[first]], "version": versions[at[first]], "values": np.diff(np.append(first, len(at)))}
+        out.append((home, packed(**named, **{k: v[order[at]] for k, v in columns.items()})))
+    return pd.DataFrame(out, columns=["home", "block"])
+
+
+def first_of_document(ids: np.ndarray, versions: np.ndarray) -> np.ndarray:
+    """Where each document begins in rows sorted by document."""
+    return np.flatnonzero(np.concatenate([[True], (ids[1:] != ids[:-1]) | (versions[1:] != versions[:-1])])[: len(ids)])
+
+
+def unpack_home(blocks: list[bytes], *columns: str) -> list[np.ndarray]:
+    """Document ids, versions and the named columns of the blocks of one home."""
+    parts = [unpacked(b) for b in blocks]
+    owners = [np.concatenate([np.repeat(p[k], p["values"]) for p in parts]) for k in ("doc_id", "version")]
+    return [*owners, *(np.concatenate([p[k] for p in parts]) for k in columns)]
+
+
+def common_anchors(blocks: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, versions and places of the anchors of one bucket that occur in at least two documents."""
     parts = [unpacked(b) for b in blocks]
     doc_id, version = (np.concatenate([np.repeat(p[k], p["anchors"]) for p in parts]) for k in ("doc_id", "version"))
     rest = np.concatenate([p["rest"] for p in parts])
@@ -84,12 +110,33 @@ def common_anchors(blocks: list[bytes]) -> pd.DataFrame:
     ids = doc_id[order]
     shared = np.minimum.reduceat(ids, starts) != np.maximum.reduceat(ids, starts)
     at = order[np.repeat(shared, np.diff(np.append(starts, len(ids))))]
-    at = at[np.lexsort([place[at], version[at], doc_id[at]])]
-    if not len(at):
-        return pd.DataFrame({"id": [], "version": [], "places": []})
-    change = np.flatnonzero((np.diff(doc_id[at]) != 0) | (np.diff(version[at]) != 0)) + 1
-    first = at[np.concatenate([[0], change])]
-    return pd.DataFrame({"id": doc_id[first], "version": version[first], "places": np.split(place[at], change)})
+    return doc_id[at], version[at], place[at]
+
+
+def anchors_by_document(blocks: list[bytes]) -> pd.DataFrame:
+    """One row for each document of a home: its common anchors with their buckets, as a block."""
+    ids, versions, bucket, place = unpack_home(blocks, "bucket", "place")
+    order = np.lexsort([place, versions, ids])
+    ids, versions, bucket, place = (x[order] for x in (ids, versions, bucket, place))
+    first = first_of_document(ids, versions)
+    new = np.concatenate([[True], np.diff(place) != 0])  # repeated rows name the same places again
+    new[first] = True
+    found = [packed(bucket=bucket[a:b][new[a:b]], place=place[a:b][new[a:b]]) for a, b in zip(first.tolist(), [*first[1:].tolist(), len(ids)])]
+    return pd.DataFrame({"id": ids[first], "version": versions[first], "found": found})
+
+
+def pack_surroundings(ids: np.ndarray, versions: np.ndarray, texts: list[bytes], found: list[bytes], width: int) -> Iterator[tuple[int, bytes]]:
+    """The bytes that the windows of the given anchors cover, a block for each bucket."""
+    data = np.frombuffer(b"".join(texts), "uint8")
+    sizes = np.fromiter(map(len, texts), "int64", len(texts))
+    parts = [unpacked(f) for f in found]
+    doc = np.repeat(np.arange(len(parts)), [len(p["place"]) for p in parts])
+    place = np.concatenate([p["place"] for p in parts])
+    base = (np.cumsum(sizes) - sizes)[doc]
+    for bucket, at in by_bucket(np.concatenate([p["bucket"] for p in parts])):
+        start, size = place[at] >> 16, (place[at] & 0xFFFF) + width - 1
+        inside = np.arange(size.sum()) + np.repeat(base[at] + start - np.cumsum(size) + size, size)
+        yield bucket, packed(doc_id=ids[doc[at]], version=versions[doc[at]], start=start, size=size.astype("int32"), text=data[inside])
 
 
 def maximal_repeats(texts: list[bytes], ids: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
@@ -161,8 +208,8 @@ def maximal_repeats(texts: list[bytes], ids: np.ndarray, width: int) -> Iterator
                 stack.append((length, low))
 
 
-def late_repeats(blocks: list[bytes], width: int) -> pd.DataFrame:
-    """The spans to remove around the anchors of one bucket, by document."""
+def late_repeats(blocks: list[bytes], width: int) -> tuple[np.ndarray, ...]:
+    """Ids, versions, starts and ends of the spans to remove around the anchors of one bucket."""
     parts = [unpacked(b) for b in blocks]
     ids, versions, places = (np.concatenate([p[k] for p in parts]) for k in ("doc_id", "version", "start"))
     texts = []
@@ -174,22 +221,36 @@ def late_repeats(blocks: list[bytes], width: int) -> pd.DataFrame:
     np.minimum.at(first, same, ids)
     sizes = np.fromiter(map(len, texts), "int64", len(texts))
     copied = np.flatnonzero(ids > first[same])
-    rows = [pd.DataFrame({"id": ids[copied], "version": versions[copied], "start": places[copied], "end": places[copied] + sizes[copied]})]
+    spans = [(ids[copied], versions[copied], places[copied], places[copied] + sizes[copied])]
     found = pd.DataFrame(maximal_repeats(list(distinct), first, width), columns=["same", "from", "to"])
     if len(found):
         own = np.flatnonzero(ids == first[same])
         own = pd.DataFrame({"same": same[own], "id": ids[own], "version": versions[own], "place": places[own]}).merge(found, on="same")
-        rows.append(pd.DataFrame({"id": own["id"], "version": own["version"], "start": own["place"] + own["from"], "end": own["place"] + own["to"]}))
-    spans = pd.concat(rows).groupby(["id", "version"], sort=False).agg(starts=("start", list), ends=("end", list))
-    return spans.reset_index()
+        spans.append((own["id"].to_numpy(), own["version"].to_numpy(), (own["place"] + own["from"]).to_numpy(), (own["place"] + own["to"]).to_numpy()))
+    return merged_spans(*map(np.concatenate, zip(*spans)))
+
 
+def merged_spans(ids: np.ndarray, versions: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The maximal runs that the spans of each document cover; spans may overlap or touch."""
+    order = np.lexsort([starts, versions, ids])
+    ids, versions, starts, ends = (x[order] for x in (ids, versions, starts, ends))
+    if not len(ids):
+        return ids, versions, starts, ends
+    # Documents lie one after another on a common line, further apart than any text is long.
+    document = np.zeros(len(ids), "int64")
+    document[first_of_document(ids, versions)[1:]] = 1 << 32
+    document = np.cumsum(document)
+    reach = np.maximum.accumulate(document + ends)
+    new = np.flatnonzero(np.concatenate([[True], document[1:] + starts[1:] > reach[:-1]]))
+    last = np.append(new[1:], len(ids)) - 1
+    return ids[new], versions[new], starts[new], reach[last] - document[last]
 
-def merged_spans(starts, ends) -> tuple[np.ndarray, np.ndarray]:
-    """Maximal runs covered by spans that may overlap or touch."""
-    order = np.argsort(starts, kind="stable")
-    starts, ends = np.asarray(starts)[order], np.maximum.accumulate(np.asarray(ends)[order])
-    new = np.flatnonzero(np.concatenate([[True], starts[1:] > ends[:-1]]))
-    return starts[new], ends[np.append(new[1:], len(ends)) - 1]
+
+def spans_by_document(blocks: list[bytes]) -> pd.DataFrame:
+    """One row for each document of a home, with all runs to remove from it."""
+    ids, versions, starts, ends = merged_spans(*unpack_home(blocks, "start", "end"))
+    first = first_of_document(ids, versions)
+    return pd.DataFrame({"id": ids[first], "version": versions[first], "starts": np.split(starts, first[1:]), "ends": np.split(ends, first[1:])})
 
 
 def remove_repeats(docs: DataFrame, width: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,46 +274,32 @@ def remove_repeats(docs: DataFrame, width: int = 50, id_col: str = "doc_id", tex
                 yield pd.DataFrame(out, columns=["bucket", "block"])
 
     def meet(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return common_anchors(group["block"].tolist()).assign(bucket=key[0])[["id", "version", "bucket", "places"]]
+        ids, versions, places = common_anchors(group["block"].tolist())
+        return pack_by_home(buckets, ids, versions, bucket=np.full(len(ids), key[0], "int32"), place=places)
 
     def deal_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            columns: dict[int, list] = {}
-            for doc_id, version, data, found in zip(batch["id"].tolist(), batch["version"].tolist(), batch["data"], batch["found"]):
-                for one in found if found is not None else ():
-                    rows = columns.setdefault(one["bucket"], [])
-                    for place in sorted(set(one["places"])):
-                        start, count = place >> 16, place & 0xFFFF
-                        rows.append((doc_id, version, start, data[start : start + count + width - 1]))
-            out = []
-            for bucket, rows in columns.items():
-                doc_ids, versions, starts, texts = zip(*rows)
-                sizes, text = np.fromiter(map(len, texts), "int32", len(texts)), np.frombuffer(b"".join(texts), "uint8")
-                out.append((bucket, packed(doc_id=np.array(doc_ids), version=np.array(versions), start=np.array(starts), size=sizes, text=text)))
-            yield pd.DataFrame(out, columns=["bucket", "block"])
-
-    def compare(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        return late_repeats(group["block"].tolist(), width)
-
-    @F.pandas_udf("starts array<int>, ends array<int>, kept binary")
-    def cut(data: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, some, others in zip(data, starts, ends):
-            if some is None:
-                out.append(([], [], text))
-                continue
-            some, others = merged_spans(np.concatenate(list(some)), np.concatenate(list(others)))
-            kept = b"".join(text[a:b] for a, b in zip([0, *others.tolist()], [*some.tolist(), len(text)]))
-            out.append((some, others, kept))
-        return pd.DataFrame(out, columns=["starts", "ends", "kept"])
+            batch = batch[batch["found"].notna()]
+            if len(batch):
+                out = pack_surroundings(batch["id"].to_numpy("int64"), batch["version"].to_numpy("int64"), batch["data"].tolist(), batch["found"].tolist(), width)
+                yield pd.DataFrame(out, columns=["bucket", "block"])
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids, versions, starts, ends = late_repeats(group["block"].tolist(), width)
+        return pack_by_home(buckets, ids, versions, start=starts, end=ends)
+
+    @F.pandas_udf("binary")
+    def cut(data: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([b"".join(text[a:b] for a, b in zip([0, *out], [*into, len(text)])) for text, into, out in zip(data, starts, ends)], dtype=object)
 
     whole = rows.where("id is not null")
-    shared = whole.mapInPandas(deal_anchors, BLOCKS).groupBy("bucket").applyInPandas(meet, "id long, version long, bucket int, places array<long>")
-    by_doc = shared.groupBy("id", "version").agg(F.collect_list(F.struct("bucket", "places")).alias("found"))
+    shared = whole.mapInPandas(deal_anchors, BLOCKS).groupBy("bucket").applyInPandas(meet, HOMES)
+    by_doc = shared.groupBy("home").applyInPandas(lambda group: anchors_by_document(group["block"].tolist()), "id long, version long, found binary")
     # Both joins keep every row, so that they read one and the same shuffle of the documents.
     near = rows.join(by_doc.hint("shuffle_hash"), ["id", "version"], "left")
-    spans = near.mapInPandas(deal_surroundings, BLOCKS).groupBy("bucket").applyInPandas(compare, "id long, version long, starts array<int>, ends array<int>")
-    by_doc = spans.groupBy("id", "version").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
+    spans = near.mapInPandas(deal_surroundings, BLOCKS).groupBy("bucket").applyInPandas(compare, HOMES)
+    by_doc = spans.groupBy("home").applyInPandas(lambda group: spans_by_document(group["block"].tolist()), "id long, version long, starts array<int>, ends array<int>")
     joined = rows.join(by_doc.hint("shuffle_hash"), ["id", "version"], "left")
-    done = joined.select("id", F.octet_length("data").alias("n_bytes"), cut("data", "starts", "ends").alias("cut"))
-    return done.select("id", "n_bytes", "cut.starts", "cut.ends", "cut.kept")
+    none = F.array().cast("array<int>")
+    found = joined.select("id", "data", F.coalesce("starts", none).alias("starts"), F.coalesce("ends", none).alias("ends"))
+    return found.select("id", F.octet_length("data").alias("n_bytes"), "starts", "ends", cut("data", "starts", "ends").alias("kept"))
