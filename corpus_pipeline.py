@@ -41,8 +41,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def as_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Encode the documents; the decoded text shows what a model will see."""
     codec = queries.word_codec(spark)
-    ids = docs.select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return ids.select("doc_id", F.size("ids").alias("n_tokens"), "ids", codec.decode(F.col("ids")).alias("decoded"))
+    coded = docs.select("doc_id", codec.encode_and_decode(F.col("text")).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").alias("n_tokens"), "coded.ids", "coded.decoded")
 
 
 STAGES = [

@@ -17,8 +17,7 @@ import heapq
 import json
 import sys
 import unicodedata
-from collections.abc import Iterable
-from itertools import chain
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,7 +33,11 @@ PIECE_OR_BREAK = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\
 SEPARATORS = regex.compile("[\x1c-\x1f]")
 #: Encoded strings and words a worker keeps; beyond them it starts afresh. They bound memory, not results.
 KEPT_STRINGS = 200_000
-KEPT_WORDS = 700_000
+KEPT_WORDS = 400_000
+#: Characters encoded together; a longer text goes by itself.
+SLICE_CHARS = 8_000_000
+#: Positions whose pairs enter the index at once.
+INDEX_STEP = 1 << 18
 GAP, TAKEN = -1, -2
 BREAK = b"\xff" * 4
 
@@ -107,7 +110,8 @@ class Vocabulary:
                     places[r] = [at[start:end]]
                     heapq.heappush(active, r)
 
-        index(np.arange(len(ids) - 1))
+        for start in range(0, len(ids) - 1, INDEX_STEP):
+            index(np.arange(start, min(start + INDEX_STEP, len(ids) - 1), dtype="int32"))
         while active:
             rank = heapq.heappop(active)
             found = places.pop(rank)
@@ -179,6 +183,19 @@ class Vocabulary:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
+def slices(batches: Iterator[pd.Series]) -> Iterator[list[str | None]]:
+    """The texts of the batches in their order, about ``SLICE_CHARS`` characters at a time."""
+    for batch in batches:
+        texts, start, chars = batch.tolist(), 0, 0
+        for i, text in enumerate(texts):
+            size = len(text or "")
+            if chars and chars + size > SLICE_CHARS:
+                yield texts[start:i]
+                start, chars = i, 0
+            chars += size
+        yield texts[start:]
+
+
 class Codec:
     """Column functions that encode texts and decode ids with one vocabulary file."""
 
@@ -194,14 +211,21 @@ class Codec:
             return state["vocabulary"]
 
         @F.pandas_udf(ArrayType(IntegerType()))
-        def encode(texts: pd.Series) -> pd.Series:
-            return pd.Series(vocabulary().encode(texts.tolist()), dtype=object)
+        def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for texts in slices(batches):
+                yield pd.Series(vocabulary().encode(texts), dtype=object)
 
         @F.pandas_udf("string")
         def decode(ids: pd.Series) -> pd.Series:
             return pd.Series(["" if row is None else vocabulary().decode(row.tolist()) for row in ids], dtype=object)
 
-        self._encode, self._decode = encode, decode
+        @F.pandas_udf("ids array<int>, decoded string")
+        def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            for texts in slices(batches):
+                ids = pd.Series(vocabulary().encode(texts), dtype=object)
+                yield pd.DataFrame({"ids": ids, "decoded": pd.Series([vocabulary().decode(row.tolist()) for row in ids], dtype=object)})
+
+        self._encode, self._decode, self._encode_and_decode = encode, decode, encode_and_decode
 
     def encode(self, text: Column) -> Column:
         """The ids of a text, an array of integers."""
@@ -210,3 +234,10 @@ class Codec:
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids."""
         return self._decode(ids)
+
+    def encode_and_decode(self, text: Column) -> Column:
+        """A struct of ``ids`` and the text ``decoded`` from them.
+
+        One step does both, so each text goes to Python once and its ids do not go there again.
+        """
+        return self._encode_and_decode(text)

@@ -42,8 +42,8 @@ def word_codec(spark: SparkSession, tokenizers: str | None = None) -> bpe.Codec:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text they decode to."""
     codec = word_codec(spark)
-    ids = read_table(spark, folder, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    decoded = ids.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded"))
+    coded = read_table(spark, folder, "documents").select("doc_id", codec.encode_and_decode(F.col("text")).alias("coded"))
+    decoded = coded.select("doc_id", "coded.ids", "coded.decoded")
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
