@@ -10,7 +10,7 @@ Occurrence vectors are compared as sums of hashes, so a host with a large part o
 aggregated like any other; only one path per host is left at the end.
 
 Within the main slot, menus, asides, forms, notices, adverts and comments are known by their elements
-and names. A page that lacks its host's main slot, or whose host shows no varying text, is read from
+and names; a form or name around most of a page's text, or around its only article, is a wrapper. A page that lacks its host's main slot, or whose host shows no varying text, is read from
 its own article or main element, else from its whole body.
 
 Defined results for odd input: a null or empty page, or one without text, gives the empty string;
@@ -24,6 +24,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -41,8 +42,13 @@ ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strong strike sub sup time tt u var wbr".split())
 CONTAINERS = set("body div section article main nav header footer aside form ul ol dl table figure details dialog fieldset".split())
 ARTICLE = {"article", "main"}
+IN_ARTICLE = re.compile(r"/(?:article|main)(?=[./]|$)")
 #: Elements that never hold the article's text; a header does when it stands in the article.
-SIDE_ELEMENTS = {"nav", "aside", "form", "footer", "dialog", "fieldset"}
+SIDE_ELEMENTS = {"nav", "aside", "footer", "dialog"}
+#: Elements that hold input fields, or a whole page with its fields.
+FORMS = {"form", "fieldset"}
+#: Marks of a side area: by what it is, or only by its name or fields.
+FIRM, LOOSE = 2, 1
 #: Words in a class, id or role that mark what surrounds an article.
 SIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent gdpr notice alert sidebar "
@@ -54,20 +60,31 @@ MAIN_SHARE = 0.8
 LEAST_PAGES = 3
 
 
-def blocks(page: str) -> Iterator[tuple[str, str]]:
-    """(path of containers, text) of each block of a page outside of menus, notices and the like.
+class Block(NamedTuple):
+    """A block of text, the path of its containers, and whether the page's own article holds it."""
 
-    The path is empty where the text belongs to them.
-    """
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
-    text: list[str] = []
+    path: str
+    text: str
+    article: bool
+
+
+class Container(NamedTuple):
+    parent: int
+    name: str
+    path: str
 
-    def finished() -> Iterator[tuple[str, str]]:
+
+def blocks(page: str) -> list[Block]:
+    """The blocks of a page outside of menus, notices and the like."""
+    containers, marks = [Container(0, "", "")], [0]
+    at, text, found = 0, [], []
+
+    def finish() -> None:
         if text:
             whole = " ".join(html.unescape("".join(text)).split())
             text.clear()
             if whole:
-                yield ("" if stack[-1][2] else stack[-1][1] or "/"), whole
+                found.append((at, whole))
 
     for token in TOKEN.finditer(page):
         if token["text"]:
@@ -76,33 +93,95 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         name = (token["name"] or "").lower()
         if not name or name in INLINE:
             continue
-        yield from finished()
+        finish()
         if name not in CONTAINERS:
             continue
         if token["end"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
-                    break
+            up = at
+            while up and containers[up].name != name:
+                up = containers[up].parent
+            at = containers[up].parent if up else at
         elif not token["rest"].endswith("/"):
             named = " ".join(a or b or c for _, a, b, c in ATTRIBUTE.findall(token["rest"])).lower()
             words = set(re.split(r"[^a-z]+", named))
-            _, path, side = stack[-1]
-            inner = any(f"/{x}" in path for x in ARTICLE)
-            side = side or name in SIDE_ELEMENTS or bool(words & SIDE_NAMES) and name not in ARTICLE | {"body"}
-            side = side or not inner and name not in ARTICLE | {"body"} and (name == "header" or bool(words & OUTER_NAMES))
-            label = name + "".join(f".{w}" for w in re.sub(r"\d+", "0", named).split())
-            stack.append((name, f"{path}/{label}", side))
-    yield from finished()
+            path = containers[at].path
+            mark = 0
+            if name in SIDE_ELEMENTS:
+                mark = FIRM
+            elif name not in ARTICLE | {"body"}:
+                outer = not IN_ARTICLE.search(path) and (name == "header" or bool(words & OUTER_NAMES))
+                mark = LOOSE if outer or name in FORMS or words & SIDE_NAMES else 0
+            label = name + "".join(f".{w}" for w in re.sub(r"\d+", "0", named).replace("/", "-").split())
+            containers.append(Container(at, name, f"{path}/{label}"))
+            marks.append(mark)
+            at = len(containers) - 1
+    finish()
+    side, article = judged(containers, marks, found)
+    return [Block(containers[n].path or "/", whole, article[n]) for n, whole in found if not side[n]]
+
+
+def judged(containers: list[Container], marks: list[int], found: list[tuple[int, str]]) -> tuple[list[bool], list[bool]]:
+    """Which containers are side areas, and which belong to the page's own article.
+
+    A name or a form only suggests a side area. It is none when it holds most of the page's text, as a
+    wrapper does, and an article inside is still the page's article when there is no other.
+    """
+    numbers = range(1, len(containers))
+    direct = [0] * len(containers)
+    for n, whole in found:
+        direct[n] += len(whole)
+
+    def marked() -> list[int]:
+        """The number of marks around and on each container."""
+        out = [0] * len(containers)
+        for n in numbers:
+            out[n] = out[containers[n].parent] + (marks[n] > 0)
+        return out
+
+    def beside(n: int) -> bool:
+        """Whether an article with fewer marks stands elsewhere than around a container."""
+        around, marks_here = set(), depth[n]
+        while n:
+            around.add(n)
+            n = containers[n].parent
+        return any(a not in around and depth[a] < marks_here for a in articles)
+
+    size, depth = direct[:], marked()
+    for n in reversed(numbers):
+        size[containers[n].parent] += size[n]
+    plain = sum(x for x, d in zip(direct, depth) if not d)
+    firm = [False] * len(containers)
+    for n in numbers:
+        firm[n] = firm[containers[n].parent] or marks[n] == FIRM
+    articles = [n for n in numbers if containers[n].name in ARTICLE and size[n] and not firm[n]]
+    # Text that no mark separates from the container, from the innermost containers outwards.
+    near = direct[:]
+    for n in reversed(numbers):
+        if marks[n] == LOOSE and 2 * size[n] > size[0] and near[n] > plain and not beside(n):
+            marks[n] = 0
+        if not marks[n]:
+            near[containers[n].parent] += near[n]
+
+    depth = marked()
+    inside = max((near[n] for n in articles if not depth[n]), default=0)
+    held = [n for n in articles if depth[n] and near[n] > inside and "comment" not in containers[n].path.rsplit("/", 1)[1] and not beside(n)]
+    least = min((depth[n] for n in held), default=0)
+    again = {n for n in held if depth[n] == least}
+    # Where more text stands outside, an article in a marked container is not all there is to the page.
+    whole = sum(near[n] for n in again) > plain
+    side, article = [False] * len(containers), [False] * len(containers)
+    for n in numbers:
+        up = containers[n].parent
+        side[n] = n not in again and (side[up] or marks[n] > 0)
+        article[n] = article[up] or (whole if n in again else containers[n].name in ARTICLE and not side[n])
+    return side, article
 
 
 def main_text(page: str | None, slot: str | None) -> str:
     """The text of a page in its host's main slot, or else in its own article."""
-    found = [(path, text) for path, text in blocks(page or "") if path]
-    inside = [text for path, text in found if slot and f"{path}/".startswith(f"{slot}/")]
-    if not inside:
-        inside = [text for path, text in found if re.search(r"/(article|main)\b", path)] or [text for _, text in found]
-    return " ".join(inside)
+    found = blocks(page or "")
+    inside = [b for b in found if slot and f"{b.path}/".startswith(f"{slot}/")] or [b for b in found if b.article] or found
+    return " ".join(b.text for b in inside)
 
 
 def host_of(url: Column) -> Column:
@@ -116,7 +195,7 @@ def main_slots(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for host, page, number in zip(batch["host"], batch["html"], batch["page"]):
-                found = Counter((path, text) for path, text in blocks(page or "") if path)
+                found = Counter((b.path, b.text) for b in blocks(page or ""))
                 found.update({(path, ""): 1 for path, _ in list(found)})
                 rows += [(host, number, path, text, n) for (path, text), n in found.items()]
             yield pd.DataFrame(rows, columns=["host", "page", "path", "text", "n"])
