@@ -28,3 +28,16 @@ def test_a_marked_wrapper_keeps_its_article(body):
 
 def test_an_article_in_a_marked_container_counts_beside_longer_text():
     assert STORY in page_text.main_text(f"<body><div class='with-sidebar'><article>{STORY}</article></div>{LEGAL}</body>", None)
+
+
+def texts(spark, pages: dict[str, str]) -> dict[str, str]:
+    rows = [(i, f"https://birds.example.org/{url}", f"<html><body>{body}</body></html>") for i, (url, body) in enumerate(pages.items())]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return {r.url.rsplit("/", 1)[1]: r.text for r in found.collect()}
+
+
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_headline_and_lead_belong_to_the_text(spark, element):
+    parts = {f"p{i}": (f"Heron {i}", f"Lead of day {i}.", f"On day {i} {STORY} " * 5) for i in range(6)}
+    pages = {k: f"<{element}><h1>{a}</h1><div class='lead'>{b}</div><div class='body'>{c}</div></{element}>" for k, (a, b, c) in parts.items()}
+    assert texts(spark, pages) == {k: " ".join(" ".join(x).split()) for k, x in parts.items()}

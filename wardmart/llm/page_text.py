@@ -3,8 +3,9 @@
 Pages of one host come from few templates. A token is a container element at its path, or a block of
 text in it. Tokens that occur equally often in exactly the same pages of a host form an equivalence
 class; classes of several tokens with enough pages are the template, and they nest as their paths do.
-What remains are the slots. The innermost container that holds nearly all slot text of a host is its
-main slot, and the text of a page is what stands there.
+What remains are the slots. The main slot of a host is the article or main element around nearly all
+its slot text, else the smallest container that holds all of it, and the text of a page is what stands
+there.
 
 Occurrence vectors are compared as sums of hashes, so a host with a large part of all pages is
 aggregated like any other; only one path per host is left at the end.
@@ -212,7 +213,10 @@ def main_slots(pages: DataFrame) -> DataFrame:
     held = by_path.where("path != '/'").select("host", "chars", F.explode(prefixes).alias("slot")).groupBy("host", "slot").agg(F.sum("chars").alias("chars"))
     total = by_path.groupBy("host").agg(F.sum("chars").alias("total"))
     enough = held.join(total, "host").where((F.col("chars") > 0) & (F.col("chars") >= MAIN_SHARE * F.col("total")))
-    return enough.groupBy("host").agg(F.max_by("slot", F.struct(F.size(F.split("slot", "/")), "chars", "slot")).alias("slot"))
+    inner = F.struct(F.size(F.split("slot", "/")), "chars", "slot")
+    found = enough.groupBy("host").agg(F.max_by("slot", inner).alias("most"), F.max_by("slot", F.when(F.col("chars") == F.col("total"), inner)).alias("all"))
+    article = F.regexp_extract("most", r"^(.*?/(?:article|main)(?:\.[^/]*)?)(?:/|$)", 1)
+    return found.select("host", F.when(article != "", article).otherwise(F.col("all")).alias("slot")).where("slot is not null")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
