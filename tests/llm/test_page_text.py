@@ -41,3 +41,16 @@ def test_headline_and_lead_belong_to_the_text(spark, element):
     parts = {f"p{i}": (f"Heron {i}", f"Lead of day {i}.", f"On day {i} {STORY} " * 5) for i in range(6)}
     pages = {k: f"<{element}><h1>{a}</h1><div class='lead'>{b}</div><div class='body'>{c}</div></{element}>" for k, (a, b, c) in parts.items()}
     assert texts(spark, pages) == {k: " ".join(" ".join(x).split()) for k, x in parts.items()}
+
+
+def test_copies_of_articles_are_text_and_repeated_notices_are_not(spark):
+    stories = {f"s{i}": f"<p>Heron {i}. {STORY}</p><p>It left on day {i}.</p>" for i in range(3)}
+    notice = "<p>Reprinted with permission.</p>"
+    pages = {f"{k}-{n}": f"<div class='day'>{n} May {k}</div><div class='text'>{body}{notice}</div>" for k, body in stories.items() for n in range(3)}
+    expected = {f"s{i}-{n}": f"{n} May s{i} Heron {i}. {STORY} It left on day {i}." for i in range(3) for n in range(3)}
+    assert texts(spark, pages) == expected
+
+
+def test_a_host_with_copies_of_one_article_keeps_it(spark):
+    pages = {f"c{n}": f"<div class='day'>{n} May</div><div class='text'><p>{STORY}</p><p>It left.</p></div>" for n in range(4)}
+    assert texts(spark, pages) == {f"c{n}": f"{n} May {STORY} It left." for n in range(4)}

@@ -2,13 +2,13 @@
 
 Pages of one host come from few templates. A token is a container element at its path, or a block of
 text in it. Tokens that occur equally often in exactly the same pages of a host form an equivalence
-class; classes of several tokens with enough pages are the template, and they nest as their paths do.
-What remains are the slots. The main slot of a host is the article or main element around nearly all
+class; classes of several tokens in most of the host's pages are the template. They nest, as a block
+stands only where its container does. Articles copied to several addresses fill fewer pages. What remains are the slots. The main slot of a host is the article or main element around nearly all
 its slot text, else the smallest container that holds all of it, and the text of a page is what stands
-there.
+there, without the template's blocks.
 
 Occurrence vectors are compared as sums of hashes, so a host with a large part of all pages is
-aggregated like any other; only one path per host is left at the end.
+aggregated like any other; only one path and the template's hashes per host are left at the end.
 
 Within the main slot, menus, asides, forms, notices, adverts and comments are known by their elements
 and names; a form or name around most of a page's text, or around its only article, is a wrapper. A page that lacks its host's main slot, or whose host shows no varying text, is read from
@@ -24,7 +24,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from hashlib import blake2b
 from typing import NamedTuple
 
 import pandas as pd
@@ -59,6 +60,8 @@ SIDE_NAMES = set(
 OUTER_NAMES = {"header", "masthead"}
 MAIN_SHARE = 0.8
 LEAST_PAGES = 3
+#: The share of its text that a page or host has beside the template, unless its pages are copies.
+LEAST_OWN = 0.2
 
 
 class Block(NamedTuple):
@@ -178,10 +181,22 @@ def judged(containers: list[Container], marks: list[int], found: list[tuple[int,
     return side, article
 
 
-def main_text(page: str | None, slot: str | None) -> str:
-    """The text of a page in its host's main slot, or else in its own article."""
+def token_of(path: str, text: str) -> int:
+    """A hash of 64 bits that stands for a block of text, or for a container where the text is empty."""
+    return int.from_bytes(blake2b(f"{path}\0{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def main_text(page: str | None, slot: str | None, template: Collection[int] = ()) -> str:
+    """The text of a page in its host's main slot, or else in its own article, without template blocks.
+
+    A page of which those blocks would leave next to nothing is a copy, and keeps them.
+    """
     found = blocks(page or "")
     inside = [b for b in found if slot and f"{b.path}/".startswith(f"{slot}/")] or [b for b in found if b.article] or found
+    if len(template):
+        own = [b for b in inside if token_of(b.path, b.text) not in template]
+        if sum(len(b.text) for b in own) >= LEAST_OWN * sum(len(b.text) for b in inside):
+            inside = own
     return " ".join(b.text for b in inside)
 
 
@@ -190,7 +205,7 @@ def host_of(url: Column) -> Column:
 
 
 def main_slots(pages: DataFrame) -> DataFrame:
-    """The main slot of each host that has one: ``host`` and ``slot``, from pages with ``host`` and ``html``."""
+    """The main ``slot`` and the ``template`` blocks of each ``host`` that has any, from pages with ``host`` and ``html``."""
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -198,25 +213,32 @@ def main_slots(pages: DataFrame) -> DataFrame:
             for host, page, number in zip(batch["host"], batch["html"], batch["page"]):
                 found = Counter((b.path, b.text) for b in blocks(page or ""))
                 found.update({(path, ""): 1 for path, _ in list(found)})
-                rows += [(host, number, path, text, n) for (path, text), n in found.items()]
-            yield pd.DataFrame(rows, columns=["host", "page", "path", "text", "n"])
+                found["", ""] = 1  # the page itself
+                rows += [(host, number, path, len(text), token_of(path, text), n) for (path, text), n in found.items()]
+            yield pd.DataFrame(rows, columns=["host", "page", "path", "chars", "token", "n"])
 
-    found = pages.select("host", "html", F.xxhash64("url", "html").alias("page")).mapInPandas(tokens, "host string, page long, path string, text string, n int")
-    found = found.select("host", "path", F.length("text").alias("chars"), F.xxhash64("path", "text").alias("token"), F.xxhash64("page", "n").cast("decimal(38,0)").alias("mark"), "n")
+    found = pages.select("host", "html", F.xxhash64("url", "html").alias("page")).mapInPandas(tokens, "host string, page long, path string, chars int, token long, n int")
+    found = found.withColumn("mark", F.xxhash64("page", "n").cast("decimal(38,0)"))
     vectors = found.groupBy("host", "path", "token", "chars").agg(F.sum("mark").alias("vector"), F.count("*").alias("pages"), F.sum("n").alias("times"))
     vectors = staged(vectors, "page-tokens")
-    classes = vectors.groupBy("host", "vector").agg(F.count("*").alias("members"))
-    slots = vectors.join(classes, ["host", "vector"]).where((F.col("members") < 2) | (F.col("pages") < LEAST_PAGES))
-    by_path = slots.groupBy("host", "path").agg(F.sum(F.col("chars") * F.col("times")).alias("chars"))
+    sizes = broadcast_if_small(vectors.where("path = ''").select("host", F.col("pages").alias("size")))
+    classes = vectors.groupBy("host", "vector").agg(F.count("*").alias("members"), F.max("pages").alias("pages")).where((F.col("members") > 1) & (F.col("pages") >= LEAST_PAGES))
+    fixed = classes.join(sizes, "host").where(2 * F.col("pages") > F.col("size")).select("host", "vector", F.lit(True).alias("fixed"))
+    tokens_found = vectors.where("path != ''").join(fixed, ["host", "vector"], "left").withColumn("fixed", F.coalesce("fixed", F.lit(False)))
+    # Each of these blocks stands in most pages of its host, so a host has few more of them than a page has blocks.
+    templates = tokens_found.where("fixed and chars > 0").groupBy("host").agg(F.collect_list("token").alias("template"))
+    length = F.col("chars") * F.col("times")
+    by_path = tokens_found.groupBy("host", "path").agg(F.sum(F.when(~F.col("fixed"), length).otherwise(0)).alias("chars"), F.sum(length).alias("text"))
     steps = F.split("path", "/")
     prefixes = F.transform(F.sequence(F.lit(2), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
     held = by_path.where("path != '/'").select("host", "chars", F.explode(prefixes).alias("slot")).groupBy("host", "slot").agg(F.sum("chars").alias("chars"))
-    total = by_path.groupBy("host").agg(F.sum("chars").alias("total"))
+    total = by_path.groupBy("host").agg(F.sum("chars").alias("total"), F.sum("text").alias("text")).where(F.col("total") >= LEAST_OWN * F.col("text"))
     enough = held.join(total, "host").where((F.col("chars") > 0) & (F.col("chars") >= MAIN_SHARE * F.col("total")))
     inner = F.struct(F.size(F.split("slot", "/")), "chars", "slot")
     found = enough.groupBy("host").agg(F.max_by("slot", inner).alias("most"), F.max_by("slot", F.when(F.col("chars") == F.col("total"), inner)).alias("all"))
     article = F.regexp_extract("most", r"^(.*?/(?:article|main)(?:\.[^/]*)?)(?:/|$)", 1)
-    return found.select("host", F.when(article != "", article).otherwise(F.col("all")).alias("slot")).where("slot is not null")
+    slots = found.select("host", F.when(article != "", article).otherwise(F.col("all")).alias("slot")).where("slot is not null")
+    return slots.join(templates, "host", "full")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -224,8 +246,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host_of(F.col(url_col)).alias("host"))
 
     @F.pandas_udf("string")
-    def read(html: pd.Series, slot: pd.Series) -> pd.Series:
-        return pd.Series([main_text(h, s) for h, s in zip(html, slot)], dtype=object)
+    def read(html: pd.Series, slot: pd.Series, template: pd.Series) -> pd.Series:
+        return pd.Series([main_text(h, s, () if t is None else set(t.tolist())) for h, s, t in zip(html, slot, template)], dtype=object)
 
     slots = broadcast_if_small(staged(main_slots(rows), "main-slots"))
-    return rows.join(slots, "host", "left").select("id", "url", read("html", "slot").alias("text"))
+    return rows.join(slots, "host", "left").select("id", "url", read("html", "slot", "template").alias("text"))
