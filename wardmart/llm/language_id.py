@@ -13,6 +13,7 @@ predicted; an empty table gives an empty table; other columns are left alone.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,13 +25,11 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 FEATURES = 1 << 14
 PREDICTION = "lang_pred string, score double"
-#: Characters up to here are folded by a table; those beyond are letters as they are.
-FOLDED = 0x3000
 
 
 def _fold_table() -> np.ndarray:
     """The lower-case letter of each character, a space for anything but letters."""
-    lower = [ord(c.lower()[0]) if (c := chr(i)).isalpha() else 32 for i in range(FOLDED)]
+    lower = [ord(c.lower()[0]) if (c := chr(i)).isalpha() else 32 for i in range(sys.maxunicode + 1)]
     return np.array(lower, "uint32")
 
 
@@ -40,8 +39,7 @@ FOLD = _fold_table()
 def features(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of a text, ascending, and how often each occurs; none without a letter."""
     codes = np.frombuffer(text.encode("utf-32-le", "replace"), "uint32")
-    low = codes < FOLDED
-    folded = FOLD[np.where(low, codes, 0)] if low.all() else np.where(low, FOLD[np.where(low, codes, 0)], np.where((codes >= 0x1F000) & (codes < 0x20000), 32, codes))
+    folded = FOLD[codes]
     blank = folded == 32
     if blank.all():
         return np.empty(0, "int64"), np.empty(0, "int64")
