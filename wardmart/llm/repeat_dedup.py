@@ -50,10 +50,13 @@ def anchors(texts: list[bytes], width: int) -> dict[str, np.ndarray]:
     for start, end in zip((ends - sizes).tolist(), ends.tolist()):
         inside[max(start, end - width + 1) : end] = False
     windows = np.flatnonzero(inside)
-    owner = owner[windows]
-    first = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else none
+    smallest = hashes[owner[windows]]
+    # In a run of one character each window has an anchor of its own, all with one hash; as many as one anchor can serve are taken together.
+    new = np.flatnonzero(np.concatenate([[True], (smallest[1:] != smallest[:-1]) | (np.diff(windows) > 1)])) if len(windows) else none
+    along = np.arange(len(windows)) - np.repeat(new, np.diff(np.append(new, len(windows))))
+    first = np.flatnonzero(along % (width - GRAM + 1) == 0)
     doc = np.searchsorted(ends, windows[first], "right")
-    return {"doc": doc, "hash": hashes[owner[first]], "start": windows[first] - (ends - sizes)[doc], "count": np.diff(np.append(first, len(owner)))}
+    return {"doc": doc, "hash": smallest[first], "start": windows[first] - (ends - sizes)[doc], "count": np.diff(np.append(first, len(windows)))}
 
 
 def _chunks(ids: list[int], versions: list[int], texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
@@ -210,19 +213,20 @@ def maximal_repeats(texts: list[bytes], ids: np.ndarray, width: int) -> Iterator
 
 def late_repeats(blocks: list[bytes], width: int) -> tuple[np.ndarray, ...]:
     """Ids, versions, starts and ends of the spans to remove around the anchors of one bucket."""
-    parts = [unpacked(b) for b in blocks]
-    ids, versions, places = (np.concatenate([p[k] for p in parts]) for k in ("doc_id", "version", "start"))
-    texts = []
-    for part in parts:
-        ends, whole = np.cumsum(part["size"]).tolist(), part["text"].tobytes()
-        texts += [whole[a:b] for a, b in zip([0, *ends], ends)]
-    same, distinct = pd.factorize(np.array(texts, dtype=object))
+    numbers: dict[bytes, int] = {}
+    parts = []
+    for block in blocks:  # one block's texts at a time; equal ones are kept once
+        part = unpacked(block)
+        ends, whole = np.cumsum(part["size"]).tolist(), part.pop("text").tobytes()
+        part["same"] = np.fromiter((numbers.setdefault(whole[a:b], len(numbers)) for a, b in zip([0, *ends], ends)), "int64", len(ends))
+        parts.append(part)
+    ids, versions, places, sizes, same = (np.concatenate([p[k] for p in parts]) for k in ("doc_id", "version", "start", "size", "same"))
+    distinct = list(numbers)
     first = np.full(len(distinct), np.iinfo("int64").max)
     np.minimum.at(first, same, ids)
-    sizes = np.fromiter(map(len, texts), "int64", len(texts))
     copied = np.flatnonzero(ids > first[same])
     spans = [(ids[copied], versions[copied], places[copied], places[copied] + sizes[copied])]
-    found = pd.DataFrame(maximal_repeats(list(distinct), first, width), columns=["same", "from", "to"])
+    found = pd.DataFrame(maximal_repeats(distinct, first, width), columns=["same", "from", "to"])
     if len(found):
         own = np.flatnonzero(ids == first[same])
         own = pd.DataFrame({"same": same[own], "id": ids[own], "version": versions[own], "place": places[own]}).merge(found, on="same")
