@@ -16,6 +16,8 @@ gives no matches; other columns may have any name.
 from __future__ import annotations
 
 import math
+import re
+import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -27,12 +29,21 @@ from pyspark.sql import functions as F
 
 MATCHES = "doc_id long, item_id long, start int, end int, distance int"
 BLOCK_CHARS = 4_000_000
+#: Letters of Thai, Lao, Burmese, Khmer, Japanese and Chinese, which are written without spaces.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 class Item(NamedTuple):
     item_id: int
     text: str
     budget: int
+    whole_words: bool = False
+
+
+def cuts_word(text: str, at: int) -> bool:
+    """Whether a place lies inside a word, in scripts that put spaces between words."""
+    around = text[at - 1 : at + 1] if 0 < at < len(text) else ""
+    return bool(around) and all(unicodedata.category(c)[0] in "LMN" and not UNSPACED.match(c) for c in around)
 
 
 def plain(text: str) -> str:
@@ -88,9 +99,11 @@ class Finder:
         begins = defaultdict(set)
         for last, (size, found) in self.automaton.iter(text):
             for n, at in found:
+                if self.items[n].whole_words and (cuts_word(text, last + 1 - size) or cuts_word(text, last + 1)):
+                    continue
                 begins[n].add(last + 1 - size - at)
         for n, starts in begins.items():
-            _, pattern, budget = self.items[n]
+            _, pattern, budget, _ = self.items[n]
             done = -1
             for start in sorted(starts):
                 if start + len(pattern) - budget <= done:
@@ -110,7 +123,7 @@ def find_items(
     """Matches of the items in the documents, in the columns of ``MATCHES``.
 
     ``start`` and ``end`` count characters of the document in lower case with single spaces. Items
-    with fewer than ``least_chars`` characters are ordinary phrases, not test items, and are left out.
+    with fewer than ``least_chars`` characters are found only unchanged and as whole words.
     """
     spark = docs.sparkSession
     items = items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text")).where("item_id is not null and text is not null").distinct()
@@ -120,7 +133,7 @@ def find_items(
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         texts = sorted((r.item_id, plain(r.text)) for r in rows)
-        shared = spark.sparkContext.broadcast([Item(i, t, int(len(t) * error_share)) for i, t in texts if len(t) >= least_chars])
+        shared = spark.sparkContext.broadcast([Item(i, t, int(len(t) * error_share)) if len(t) >= least_chars else Item(i, t, 0, True) for i, t in texts if t])
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
             if not shared.value:
