@@ -11,7 +11,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardmart.llm import bpe, decontaminate, language_id, line_dedup, ngram_join, page_text, repeat_dedup, sharding, vector_search, warc
+from wardmart.llm import (
+    bpe,
+    conversation_repair,
+    decontaminate,
+    language_id,
+    line_dedup,
+    ngram_join,
+    packing,
+    page_text,
+    periodic_runs,
+    repeat_dedup,
+    sharding,
+    vector_search,
+    warc,
+)
+from wardmart.llm.byte_bpe import ByteEncoder
 from wardmart.llm.staging import read_table
 
 
@@ -110,3 +125,38 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = rows.select("id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("long")).alias("vector"))
     found = vector_search.top_inner_products(vectors, vectors.where("id % 100 = 0"), k=10)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the tokens of every document went when the corpus was packed into sequences of 1024."""
+    encoder = ByteEncoder(spark, os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    placed = packing.pack(read_table(spark, folder, "documents"), encoder, end_id=2)
+    return placed.select(F.col("id").alias("doc_id"), "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """How often each text repeats itself in a row, its most repetitive run, and digests of all runs and of the text without them."""
+    found = docs.select("doc_id", periodic_runs.periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.runs", "found.collapsed")
+
+    def higher(best, run):
+        """The run with more periods; the earlier one of equals."""
+        more = best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+        return F.when(more, run).otherwise(best)
+
+    listed = F.concat_ws("", F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))))
+    best = F.aggregate("runs", F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"), higher)
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """The faults of every conversation, the cheapest edits that put it right, and a digest of the result."""
+    return conversation_repair.reports(conversation_repair.repair(turns)).withColumnRenamed("id", "conv_id")
