@@ -1,8 +1,8 @@
 """Analytical views and dashboard queries over the admissions star schema.
 
-All measures read the valid fact rows (accepted, no constraint violation). Category names come
-from the dimensions through size-checked broadcast joins; calendar fields come from the computed
-date key or the calendar dimension. Means and rates are exact decimal ratios rounded half away
+All measures read the valid fact rows (accepted, no constraint violation). Rows of a stored fact get
+category names and calendar fields from the dimensions through size-checked broadcast joins; rows
+that hold them already (``plans.measures``) are read as they are. Means and rates are exact decimal ratios rounded half away
 from zero; money stays in exact cents.
 """
 
@@ -30,8 +30,10 @@ def exact_pct(part: Column, whole: Column, digits: int) -> Column:
     return F.round(ratio, digits).cast("double")
 
 
-def with_names(facts: DataFrame, merged_dims: DataFrame, *names: str) -> DataFrame:
-    """Join the requested category names (condition_name, provider_name, admission_type_name)."""
+def with_names(facts: DataFrame, merged_dims: DataFrame | None, *names: str) -> DataFrame:
+    """Join the requested category names (condition_name, provider_name, admission_type_name) unless the rows hold them."""
+    if set(names) <= set(facts.columns):
+        return facts
     spec = {
         "condition_name": ("dim_medical_condition", "condition_id"),
         "provider_name": ("dim_insurance", "insurance_id"),
@@ -56,12 +58,19 @@ def _stay_mean(digits: int) -> Column:
     return F.round(F.sum("stay_duration_days").cast("decimal(20,0)") / F.count(F.lit(1)).cast("decimal(20,0)"), digits).cast("double")
 
 
-def vw_monthly_admissions(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Monthly volume, abnormal rate, mean billing (negatives included), mean stay, pediatric count."""
+def with_calendar(facts: DataFrame, dim_date: DataFrame | None) -> DataFrame:
+    """Join the calendar fields of the admission date unless the rows hold them."""
+    if "month_name" in facts.columns:
+        return facts
     cal = broadcast_if_small(dim_date.select(F.col("date_id").alias("admission_date_id"), "year", "quarter", "month", "month_name"))
-    j = facts.join(cal, "admission_date_id", "inner")
+    return facts.join(cal, "admission_date_id", "inner")
+
+
+def vw_monthly_admissions(facts: DataFrame, dim_date: DataFrame | None = None) -> DataFrame:
+    """Monthly volume, abnormal rate, mean billing (negatives included), mean stay, pediatric count."""
     return (
-        j.groupBy("year", "quarter", "month", "month_name")
+        with_calendar(facts, dim_date)
+        .groupBy("year", "quarter", "month", "month_name")
         .agg(
             F.count(F.lit(1)).alias("admission_count"),
             F.count_if("abnormal_test_flag").alias("abnormal_count"),
@@ -88,6 +97,7 @@ def vw_monthly_admissions(facts: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def vw_top_hospitals(facts: DataFrame) -> DataFrame:
     """Per hospital among non-negative rows: volume, billing, stay, abnormal results, conditions."""
+    condition = "condition_name" if "condition_name" in facts.columns else "condition_id"  # ids and names are one-to-one
     return (
         _non_negative(facts)
         .groupBy("hospital_name")
@@ -96,8 +106,7 @@ def vw_top_hospitals(facts: DataFrame) -> DataFrame:
             F.sum("billing_amount").alias("_bill"),
             _stay_mean(1).alias("avg_los"),
             F.count_if("abnormal_test_flag").alias("abnormal_count"),
-            # condition ids and names are one-to-one, so distinct ids count distinct names
-            F.count_distinct("condition_id").alias("conditions_treated"),
+            F.count_distinct(condition).alias("conditions_treated"),
         )
         .select(
             "hospital_name",
@@ -112,21 +121,21 @@ def vw_top_hospitals(facts: DataFrame) -> DataFrame:
     )
 
 
-def _los_by_condition(facts: DataFrame, merged_dims: DataFrame) -> DataFrame:
+def _los_by_condition(facts: DataFrame, merged_dims: DataFrame | None, *more: Column) -> DataFrame:
     return with_names(facts, merged_dims, "condition_name").groupBy("condition_name").agg(
         F.count(F.lit(1)).alias("admission_count"),
         _stay_mean(2).alias("avg_los"),
         F.min("stay_duration_days").alias("min_los"),
         F.max("stay_duration_days").alias("max_los"),
         F.percentile(F.col("stay_duration_days"), F.lit(0.5)).alias("_median"),
-        F.count_if("is_long_stay").alias("long_stay_count"),
+        *more,
     )
 
 
-def vw_avg_los_by_condition(facts: DataFrame, merged_dims: DataFrame) -> DataFrame:
+def vw_avg_los_by_condition(facts: DataFrame, merged_dims: DataFrame | None = None) -> DataFrame:
     """Per condition: volume, mean / min / max / median stay, long-stay count and share."""
     return (
-        _los_by_condition(facts, merged_dims)
+        _los_by_condition(facts, merged_dims, F.count_if("is_long_stay").alias("long_stay_count"))
         .select(
             "condition_name",
             F.col("admission_count").cast("long"),
@@ -141,7 +150,7 @@ def vw_avg_los_by_condition(facts: DataFrame, merged_dims: DataFrame) -> DataFra
     )
 
 
-def vw_abnormal_rate(facts: DataFrame, merged_dims: DataFrame) -> DataFrame:
+def vw_abnormal_rate(facts: DataFrame, merged_dims: DataFrame | None = None) -> DataFrame:
     """Abnormal-result rate per (condition, insurer) pair present in the facts."""
     return (
         with_names(facts, merged_dims, "condition_name", "provider_name")
@@ -158,7 +167,7 @@ def vw_abnormal_rate(facts: DataFrame, merged_dims: DataFrame) -> DataFrame:
     )
 
 
-def vw_billing_distribution(facts: DataFrame, merged_dims: DataFrame) -> DataFrame:
+def vw_billing_distribution(facts: DataFrame, merged_dims: DataFrame | None = None) -> DataFrame:
     """Billing statistics per (insurer, condition, band) among non-negative rows."""
     return (
         with_names(_non_negative(facts), merged_dims, "provider_name", "condition_name")
@@ -222,7 +231,7 @@ def dash_top_hospitals(facts: DataFrame, k: int = 10) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "hospital_name", "total_billing")
 
 
-def dash_los_by_condition(facts: DataFrame, merged_dims: DataFrame) -> DataFrame:
+def dash_los_by_condition(facts: DataFrame, merged_dims: DataFrame | None = None) -> DataFrame:
     """Mean (2 decimals) and median (1 decimal) stay per condition, longest mean first."""
     return (
         _los_by_condition(facts, merged_dims)
@@ -231,7 +240,7 @@ def dash_los_by_condition(facts: DataFrame, merged_dims: DataFrame) -> DataFrame
     )
 
 
-def dash_abnormal_pivot(facts: DataFrame, merged_dims: DataFrame) -> DataFrame:
+def dash_abnormal_pivot(facts: DataFrame, merged_dims: DataFrame | None = None) -> DataFrame:
     """Abnormal rate per condition with one column per insurer (null when the pair is absent)."""
     j = with_names(facts, merged_dims, "condition_name", "provider_name")
     aggs = []
@@ -244,7 +253,7 @@ def dash_abnormal_pivot(facts: DataFrame, merged_dims: DataFrame) -> DataFrame:
     ).orderBy("condition_name")
 
 
-def dash_billing_by_insurer(facts: DataFrame, merged_dims: DataFrame) -> DataFrame:
+def dash_billing_by_insurer(facts: DataFrame, merged_dims: DataFrame | None = None) -> DataFrame:
     """Mean non-negative billing per (insurer, condition)."""
     return (
         with_names(_non_negative(facts), merged_dims, "provider_name", "condition_name")
@@ -255,7 +264,7 @@ def dash_billing_by_insurer(facts: DataFrame, merged_dims: DataFrame) -> DataFra
     )
 
 
-def dash_age_by_admission_type(facts: DataFrame, merged_dims: DataFrame) -> DataFrame:
+def dash_age_by_admission_type(facts: DataFrame, merged_dims: DataFrame | None = None) -> DataFrame:
     """Admissions per (admission type, age band), in band order then type."""
     order = F.array_position(F.array(*[F.lit(b) for b in preset.AGE_BAND_ORDER]), F.col("age_group"))
     return (

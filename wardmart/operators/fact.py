@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +70,11 @@ def build_fact_admissions(clean: DataFrame, merged_dims: DataFrame) -> DataFrame
     for table, id_col, name_col, clean_col in preset.CATEGORY_DIMS:
         dim = dimension_table(merged_dims, table).withColumnRenamed(name_col, f"_{clean_col}_name")
         df = df.join(F.broadcast(dim) if small else dim, F.col(clean_col) == F.col(f"_{clean_col}_name"), "left")
+    return fact_rows(df)
+
+
+def fact_rows(df: DataFrame, *more: str) -> DataFrame:
+    """Clean records with category ids as fact rows, with the columns ``more`` beside them."""
     return df.select(
         F.col("admission_id").cast("long"),
         date_key(F.col("date_of_admission")).alias("admission_date_id"),
@@ -92,6 +100,7 @@ def build_fact_admissions(clean: DataFrame, merged_dims: DataFrame) -> DataFrame
         "is_long_stay",
         "abnormal_test_flag",
         "negative_outcome_flag",
+        *more,
     )
 
 
@@ -109,13 +118,10 @@ def accepted_facts(fact: DataFrame) -> DataFrame:
     return fact.where(~_unresolved(fact))
 
 
-def _violation_names(df: DataFrame) -> Column:
-    checks = []
-    for c in FACT_COLUMNS:
-        if c not in NULLABLE_FACT_COLUMNS:
-            checks.append(F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")))
-    for c, limit in TEXT_LIMITS.items():
-        checks.append(F.when(F.length(F.col(c)) > limit, F.lit(f"length:{c}")))
+def _violations() -> dict[str, Column]:
+    """For each column constraint, whether a fact row violates it. A null passes a CHECK constraint."""
+    found = {f"not_null:{c}": F.col(c).isNull() for c in FACT_COLUMNS if c not in NULLABLE_FACT_COLUMNS}
+    found |= {f"length:{c}": F.length(F.col(c)) > limit for c, limit in TEXT_LIMITS.items()}
     rules = {
         "chk_gender": F.col("gender").isin(*preset.DOMAINS["gender"]),
         "chk_blood_type": F.col("blood_type").isin(*preset.DOMAINS["blood_type"]),
@@ -125,20 +131,19 @@ def _violation_names(df: DataFrame) -> Column:
         "chk_age_group": F.col("age_group").isin(*preset.AGE_BAND_ORDER),
         "chk_discharge_after_admission": F.col("discharge_date_id") >= F.col("admission_date_id"),
     }
-    for name, ok in rules.items():
-        # A null passes a CHECK constraint.
-        checks.append(F.when(~F.coalesce(ok, F.lit(True)), F.lit(name)))
-    return F.array_compact(F.array(*checks))
+    found |= {name: ~ok for name, ok in rules.items()}
+    return {name: F.coalesce(bad, F.lit(False)) for name, bad in found.items()}
 
 
 def row_constraint_violations(accepted: DataFrame) -> DataFrame:
     """One row per accepted fact row and violated column constraint."""
-    return accepted.select("admission_id", F.explode(_violation_names(accepted)).alias("constraint_name"))
+    names = F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, bad in _violations().items()]))
+    return accepted.select("admission_id", F.explode(names).alias("constraint_name"))
 
 
 def valid_facts(accepted: DataFrame) -> DataFrame:
     """Accepted fact rows that violate no column constraint (the rows the analytics read)."""
-    return accepted.where(F.size(_violation_names(accepted)) == 0)
+    return accepted.where(~reduce(or_, _violations().values()))
 
 
 def _dupes(df: DataFrame, column: str, constraint: str) -> DataFrame:

@@ -19,6 +19,7 @@ from wardmart.operators.dedup import dedup_exact as _dedup_exact
 from wardmart.plans import pipeline, sql_schema
 from wardmart.plans.clean_job import build_clean, cleaned_records, keyed_records, read_thresholds, run_clean_job, store_thresholds
 from wardmart.plans.load_job import STORED_INPUTS, analytic_facts, create_schema, load_dimensions, load_star_schema as _load, stored_merged
+from wardmart.plans.measures import labelled_measures, measures
 from wardmart.plans.profile_job import run_profile_job
 from wardmart.session import work_folder
 from wardmart.sources import csv_export
@@ -46,13 +47,6 @@ def _unlabelled(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned_records(keyed_records(_typed(spark, folder)))
 
 
-def _star(spark: SparkSession, folder: str):
-    """(valid facts, merged dimensions, calendar) of a folder's clean table."""
-    cleaned = _clean_result(spark, folder).clean
-    merged = dimensions.merge_category_dims(cleaned, _stored_dims(spark, folder)).cache()
-    return analytic_facts(cleaned, merged), merged, dimensions.build_dim_date(cleaned)
-
-
 def _fresh_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     wh = Warehouse(spark, work_folder(spark, "warehouse"))
     wh.seed_from(folder, STORED_INPUTS)
@@ -414,61 +408,48 @@ def publish_sql_schema(spark, folder):
 
 
 def vw_monthly_admissions(spark, folder):
-    facts, _, dim_date = _star(spark, folder)
-    return analytics.vw_monthly_admissions(facts, dim_date)
+    return analytics.vw_monthly_admissions(measures(_typed(spark, folder)))
 
 
 def vw_top_hospitals(spark, folder):
-    facts, _, _ = _star(spark, folder)
-    return analytics.vw_top_hospitals(facts)
+    return analytics.vw_top_hospitals(measures(_typed(spark, folder)))
 
 
 def vw_avg_los_by_condition(spark, folder):
-    facts, merged, _ = _star(spark, folder)
-    return analytics.vw_avg_los_by_condition(facts, merged)
+    return analytics.vw_avg_los_by_condition(labelled_measures(_typed(spark, folder)))
 
 
 def vw_abnormal_rate(spark, folder):
-    facts, merged, _ = _star(spark, folder)
-    return analytics.vw_abnormal_rate(facts, merged)
+    return analytics.vw_abnormal_rate(measures(_typed(spark, folder)))
 
 
 def vw_billing_distribution(spark, folder):
-    facts, merged, _ = _star(spark, folder)
-    return analytics.vw_billing_distribution(facts, merged)
+    return analytics.vw_billing_distribution(labelled_measures(_typed(spark, folder)))
 
 
 def dashboard_kpis(spark, folder):
-    facts, _, _ = _star(spark, folder)
-    return analytics.dashboard_kpis(facts)
+    return analytics.dashboard_kpis(measures(_typed(spark, folder)))
 
 
 def dash_monthly_volume(spark, folder):
-    facts, _, _ = _star(spark, folder)
-    return analytics.dash_monthly_volume(facts)
+    return analytics.dash_monthly_volume(measures(_typed(spark, folder)))
 
 
 def dash_top_hospitals(spark, folder):
-    facts, _, _ = _star(spark, folder)
-    return analytics.dash_top_hospitals(facts)
+    return analytics.dash_top_hospitals(measures(_typed(spark, folder)))
 
 
 def dash_los_by_condition(spark, folder):
-    facts, merged, _ = _star(spark, folder)
-    return analytics.dash_los_by_condition(facts, merged)
+    return analytics.dash_los_by_condition(measures(_typed(spark, folder)))
 
 
 def dash_abnormal_pivot(spark, folder):
-    facts, merged, _ = _star(spark, folder)
-    return analytics.dash_abnormal_pivot(facts, merged)
+    return analytics.dash_abnormal_pivot(measures(_typed(spark, folder)))
 
 
 def dash_billing_by_insurer(spark, folder):
-    facts, merged, _ = _star(spark, folder)
-    return analytics.dash_billing_by_insurer(facts, merged)
+    return analytics.dash_billing_by_insurer(measures(_typed(spark, folder)))
 
 
 def dash_age_by_admission_type(spark, folder):
-    facts, merged, _ = _star(spark, folder)
-    return analytics.dash_age_by_admission_type(facts, merged)
-
+    return analytics.dash_age_by_admission_type(measures(_typed(spark, folder)))
