@@ -21,21 +21,25 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from wardmart.llm.slices import text_slices
+
 WORD_END = "</w>"
 #: Contractions, runs of letters, single digits, runs of other signs; a line break ends a string.
 PIECE_OR_BREAK = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
 #: Control characters that str.split() takes for white space, but Unicode does not.
 SEPARATORS = regex.compile("[\x1c-\x1f]")
-#: Encoded strings and words a worker keeps; beyond them it starts afresh. They bound memory, not results.
-KEPT_STRINGS = 200_000
-KEPT_WORDS = 400_000
+#: Bytes of encoded strings and words that a worker keeps; beyond them it starts afresh. They bound memory, not results.
+KEPT_BYTES = 100_000_000
+#: What an entry of a dictionary takes besides its characters and ids.
+ENTRY_BYTES = 200
 #: Characters encoded together; a longer text goes by itself.
-SLICE_CHARS = 8_000_000
+SLICE_CHARS = 2_000_000
 #: Positions whose pairs enter the index at once.
 INDEX_STEP = 1 << 18
 GAP, TAKEN = -1, -2
@@ -70,6 +74,11 @@ class Vocabulary:
         self.last_byte_id = np.array([self.id_of[s + WORD_END] for s in symbols], "int32")
         self.words: dict[str, bytes] = {}
         self.strings: dict[str, bytes] = {}
+        self.kept = 0
+
+    def _keep(self, known: dict[str, bytes], texts: list[str], ids: list[bytes]) -> None:
+        known.update(zip(texts, ids))
+        self.kept += sum(map(len, texts)) + sum(map(len, ids)) + ENTRY_BYTES * len(texts)
 
     @staticmethod
     def _pair(left, right):
@@ -148,13 +157,11 @@ class Vocabulary:
         # Each character is lowered by itself: a final sigma is an ordinary sigma here.
         lines = unicodedata.normalize("NFC", "\n".join(strings)).replace("Σ", "σ").lower()
         pieces = PIECE_OR_BREAK.findall(lines)
-        if len(self.words) > KEPT_WORDS:
-            self.words.clear()
         self.words["\n"] = BREAK
         new = [p for p in set(pieces) if p not in self.words]
-        self.words.update(zip(new, self.encode_words([w.encode() for w in new])))
+        self._keep(self.words, new, self.encode_words([w.encode() for w in new]))
         # No id has four bytes like those of BREAK, nor do two ids next to each other.
-        self.strings.update(zip(strings, b"".join(map(self.words.__getitem__, pieces)).split(BREAK)))
+        self._keep(self.strings, strings, b"".join(map(self.words.__getitem__, pieces)).split(BREAK))
 
     def _learn_special(self, string: str) -> None:
         """Encode a string that holds special tokens, which are taken as they stand."""
@@ -164,8 +171,10 @@ class Vocabulary:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.strings) > KEPT_STRINGS:
+        if self.kept > KEPT_BYTES:
             self.strings.clear()
+            self.words.clear()
+            self.kept = 0
         found: set[str] = set()
         for text in texts:
             found.update(self._strings(text))
@@ -183,47 +192,33 @@ class Vocabulary:
         return " ".join(map(self.tokens.__getitem__, ids))
 
 
-def slices(batches: Iterator[pd.Series]) -> Iterator[list[str | None]]:
-    """The texts of the batches in their order, about ``SLICE_CHARS`` characters at a time."""
-    for batch in batches:
-        texts, start, chars = batch.tolist(), 0, 0
-        for i, text in enumerate(texts):
-            size = len(text or "")
-            if chars and chars + size > SLICE_CHARS:
-                yield texts[start:i]
-                start, chars = i, 0
-            chars += size
-        yield texts[start:]
-
-
 class Codec:
     """Column functions that encode texts and decode ids with one vocabulary file."""
 
     def __init__(self, spark: SparkSession, path: str):
         with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        shared = spark.sparkContext.broadcast(spec)
-        state: dict[str, Vocabulary] = {}
+            shared = spark.sparkContext.broadcast(Vocabulary(json.load(file)))
 
-        def vocabulary() -> Vocabulary:
-            if not state:
-                state["vocabulary"] = Vocabulary(shared.value)
-            return state["vocabulary"]
+        def texts_of(batches: Iterator[pd.Series]) -> Iterator[list[str | None]]:
+            """Slices of the texts, each after Arrow has given back what the one before it took."""
+            for texts in text_slices(batches, SLICE_CHARS):
+                yield texts
+                pa.default_memory_pool().release_unused()
 
         @F.pandas_udf(ArrayType(IntegerType()))
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            for texts in slices(batches):
-                yield pd.Series(vocabulary().encode(texts), dtype=object)
+            for texts in texts_of(batches):
+                yield pd.Series(shared.value.encode(texts), dtype=object)
 
         @F.pandas_udf("string")
         def decode(ids: pd.Series) -> pd.Series:
-            return pd.Series(["" if row is None else vocabulary().decode(row.tolist()) for row in ids], dtype=object)
+            return pd.Series(["" if row is None else shared.value.decode(row.tolist()) for row in ids], dtype=object)
 
         @F.pandas_udf("ids array<int>, decoded string")
         def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            for texts in slices(batches):
-                ids = pd.Series(vocabulary().encode(texts), dtype=object)
-                yield pd.DataFrame({"ids": ids, "decoded": pd.Series([vocabulary().decode(row.tolist()) for row in ids], dtype=object)})
+            for texts in texts_of(batches):
+                ids = pd.Series(shared.value.encode(texts), dtype=object)
+                yield pd.DataFrame({"ids": ids, "decoded": pd.Series([shared.value.decode(row.tolist()) for row in ids], dtype=object)})
 
         self._encode, self._decode, self._encode_and_decode = encode, decode, encode_and_decode
 
