@@ -54,3 +54,24 @@ def test_copies_of_articles_are_text_and_repeated_notices_are_not(spark):
 def test_a_host_with_copies_of_one_article_keeps_it(spark):
     pages = {f"c{n}": f"<div class='day'>{n} May</div><div class='text'><p>{STORY}</p><p>It left.</p></div>" for n in range(4)}
     assert texts(spark, pages) == {f"c{n}": f"{n} May {STORY} It left." for n in range(4)}
+
+
+@pytest.mark.parametrize("wrap", ["{}", "<section>{}</section>"])
+def test_headings_that_all_articles_share_stay(spark, wrap):
+    dishes = [("Soup", "leek", "Boil it."), ("Salad", "kale", "Toss it."), ("Cake", "egg", "Bake it."), ("Stew", "bean", "Simmer it."), ("Pie", "plum", "Wait."), ("Tea", "mint", "Steep it.")]
+    parts = "<h1>{}</h1><p>Serves four.</p>" + wrap.format("<h2>Ingredients</h2><ul><li>{}</li></ul>") + wrap.format("<h2>Method</h2><p>{}</p>")
+    pages = {d[0]: f"<article>{parts.format(*d)}<p>All rights reserved.</p></article>" for d in dishes}
+    assert texts(spark, pages) == {a: f"{a} Serves four. Ingredients {b} Method {c}" for a, b, c in dishes}
+
+
+def test_short_and_long_articles_lose_the_same_notice(spark):
+    notice = "<p>This text may be reprinted by schools and clubs without asking first.</p>"
+    pages = {f"n{i}": f"<article><p>Day {i}. {'It left. ' * 20 * (i % 2)}</p>{notice}</article>" for i in range(8)}
+    assert texts(spark, pages) == {f"n{i}": f"Day {i}. {'It left. ' * 20 * (i % 2)}".strip() for i in range(8)}
+
+
+def test_copies_on_a_host_with_other_articles_keep_their_text(spark):
+    copies = {f"c{n}": f"<div class='day'>{n} May</div><div class='text'><p>{STORY}</p><p>It left.</p></div>" for n in range(5)}
+    others = {f"o{n}": f"<div class='day'>{n} June</div><div class='text'><p>Swan {n}. {STORY * n}</p></div>" for n in range(1, 5)}
+    found = texts(spark, copies | others)
+    assert {k: found[k] for k in copies} == {f"c{n}": f"{n} May {STORY} It left." for n in range(5)}

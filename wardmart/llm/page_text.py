@@ -3,9 +3,13 @@
 Pages of one host come from few templates. A token is a container element at its path, or a block of
 text in it. Tokens that occur equally often in exactly the same pages of a host form an equivalence
 class; classes of several tokens in most of the host's pages are the template. They nest, as a block
-stands only where its container does. Articles copied to several addresses fill fewer pages. What remains are the slots. The main slot of a host is the article or main element around nearly all
-its slot text, else the smallest container that holds all of it, and the text of a page is what stands
-there, without the template's blocks.
+stands only where its container does. Articles copied to several addresses fill fewer pages. What
+remains are the slots. The main slot of a host is the article or main element around nearly all its
+slot text, else the smallest container that holds all of it, and the text of a page is what stands
+there. The template's blocks are left out where their container holds no varying text on any page, and
+before and after a page's own text. Headings above that text and all blocks within it belong to the
+article, however many pages repeat them. A host whose pages vary in less than a fifth of their text,
+as copies of one article do, shows no template.
 
 Occurrence vectors are compared as sums of hashes, so a host with a large part of all pages is
 aggregated like any other; only one path and the template's hashes per host are left at the end.
@@ -41,6 +45,7 @@ TOKEN = re.compile(
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strong strike sub sup time tt u var wbr".split())
 CONTAINERS = set("body div section article main nav header footer aside form ul ol dl table figure details dialog fieldset".split())
 ARTICLE = {"article", "main"}
@@ -60,7 +65,7 @@ SIDE_NAMES = set(
 OUTER_NAMES = {"header", "masthead"}
 MAIN_SHARE = 0.8
 LEAST_PAGES = 3
-#: The share of its text that a page or host has beside the template, unless its pages are copies.
+#: The share of its text that a host has beside the template, unless its pages are copies.
 LEAST_OWN = 0.2
 
 
@@ -70,6 +75,7 @@ class Block(NamedTuple):
     path: str
     text: str
     article: bool
+    heading: bool
 
 
 class Container(NamedTuple):
@@ -81,7 +87,7 @@ class Container(NamedTuple):
 def blocks(page: str) -> list[Block]:
     """The blocks of a page outside of menus, notices and the like."""
     containers, marks = [Container(0, "", "")], [0]
-    at, text, found = 0, [], []
+    at, text, found, heading, headings = 0, [], [], False, []
 
     def finish() -> None:
         if text:
@@ -89,6 +95,7 @@ def blocks(page: str) -> list[Block]:
             text.clear()
             if whole:
                 found.append((at, whole))
+                headings.append(heading)
 
     for token in TOKEN.finditer(page):
         if token["text"]:
@@ -98,6 +105,7 @@ def blocks(page: str) -> list[Block]:
         if not name or name in INLINE:
             continue
         finish()
+        heading = name in HEADINGS and not token["end"]
         if name not in CONTAINERS:
             continue
         if token["end"]:
@@ -121,7 +129,7 @@ def blocks(page: str) -> list[Block]:
             at = len(containers) - 1
     finish()
     side, article = judged(containers, marks, found)
-    return [Block(containers[n].path or "/", whole, article[n]) for n, whole in found if not side[n]]
+    return [Block(containers[n].path or "/", whole, article[n], h) for (n, whole), h in zip(found, headings) if not side[n]]
 
 
 def judged(containers: list[Container], marks: list[int], found: list[tuple[int, str]]) -> tuple[list[bool], list[bool]]:
@@ -186,18 +194,36 @@ def token_of(path: str, text: str) -> int:
     return int.from_bytes(blake2b(f"{path}\0{text}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def main_text(page: str | None, slot: str | None, template: Collection[int] = ()) -> str:
-    """The text of a page in its host's main slot, or else in its own article, without template blocks.
+def around(path: str) -> list[str]:
+    """A container and all that hold it."""
+    steps = path.split("/")
+    return ["/".join(steps[:n]) for n in range(2, len(steps) + 1)]
+
+
+def own_blocks(found: list[Block], template: Collection[int]) -> list[Block]:
+    """The blocks of a page's slot without what the template puts around its text.
 
-    A page of which those blocks would leave next to nothing is a copy, and keeps them.
+    ``template`` holds the tokens of repeated blocks, and of containers without varying text on any page of the host.
     """
+    own = [token_of(b.path, b.text) not in template for b in found]
+    places = [i for i, x in enumerate(own) if x]
+    filled = {path for i in places for path in around(found[i].path)}
+
+    def belongs(i: int, block: Block) -> bool:
+        if token_of(block.path, "") in template:
+            return False
+        if block.path not in filled:  # its container holds other text elsewhere: this page is a copy
+            return True
+        return i < places[-1] and (block.heading or i > places[0])
+
+    return [b for i, b in enumerate(found) if own[i] or belongs(i, b)]
+
+
+def main_text(page: str | None, slot: str | None, template: Collection[int] = ()) -> str:
+    """The text of a page in its host's main slot, or else in its own article, without what the template puts around it."""
     found = blocks(page or "")
     inside = [b for b in found if slot and f"{b.path}/".startswith(f"{slot}/")] or [b for b in found if b.article] or found
-    if len(template):
-        own = [b for b in inside if token_of(b.path, b.text) not in template]
-        if sum(len(b.text) for b in own) >= LEAST_OWN * sum(len(b.text) for b in inside):
-            inside = own
-    return " ".join(b.text for b in inside)
+    return " ".join(b.text for b in own_blocks(inside, template))
 
 
 def host_of(url: Column) -> Column:
@@ -225,14 +251,16 @@ def main_slots(pages: DataFrame) -> DataFrame:
     classes = vectors.groupBy("host", "vector").agg(F.count("*").alias("members"), F.max("pages").alias("pages")).where((F.col("members") > 1) & (F.col("pages") >= LEAST_PAGES))
     fixed = classes.join(sizes, "host").where(2 * F.col("pages") > F.col("size")).select("host", "vector", F.lit(True).alias("fixed"))
     tokens_found = vectors.where("path != ''").join(fixed, ["host", "vector"], "left").withColumn("fixed", F.coalesce("fixed", F.lit(False)))
-    # Each of these blocks stands in most pages of its host, so a host has few more of them than a page has blocks.
-    templates = tokens_found.where("fixed and chars > 0").groupBy("host").agg(F.collect_list("token").alias("template"))
     length = F.col("chars") * F.col("times")
-    by_path = tokens_found.groupBy("host", "path").agg(F.sum(F.when(~F.col("fixed"), length).otherwise(0)).alias("chars"), F.sum(length).alias("text"))
+    by_path = tokens_found.groupBy("host", "path").agg(F.sum(F.when(~F.col("fixed"), length).otherwise(0)).alias("chars"), F.sum(length).alias("text"), F.max(F.when(F.col("chars") == 0, F.col("token"))).alias("container"))
     steps = F.split("path", "/")
     prefixes = F.transform(F.sequence(F.lit(2), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
     held = by_path.where("path != '/'").select("host", "chars", F.explode(prefixes).alias("slot")).groupBy("host", "slot").agg(F.sum("chars").alias("chars"))
     total = by_path.groupBy("host").agg(F.sum("chars").alias("total"), F.sum("text").alias("text")).where(F.col("total") >= LEAST_OWN * F.col("text"))
+    still = by_path.join(held.where("chars = 0").select("host", F.col("slot").alias("path")), ["host", "path"]).select("host", F.col("container").alias("token"))
+    repeated = tokens_found.where("fixed and chars > 0").select("host", "token").union(still)
+    # Each of these blocks stands in most pages of its host, so a host has few more of them than a page has blocks.
+    templates = repeated.join(total, "host", "left_semi").groupBy("host").agg(F.collect_list("token").alias("template"))
     enough = held.join(total, "host").where((F.col("chars") > 0) & (F.col("chars") >= MAIN_SHARE * F.col("total")))
     inner = F.struct(F.size(F.split("slot", "/")), "chars", "slot")
     found = enough.groupBy("host").agg(F.max_by("slot", inner).alias("most"), F.max_by("slot", F.when(F.col("chars") == F.col("total"), inner)).alias("all"))
