@@ -123,15 +123,15 @@ def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], epochs: int = 4, alpha:
     return model
 
 
-def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 500) -> Model:
+def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", per_language: int = 500, most_languages: int = 1000) -> Model:
     """Fit a model on about ``per_language`` texts of each language, chosen by a hash of their ids.
 
     Only n-gram counts of those rows, of a size fixed by the number of hashed n-grams, reach the
-    driver.
+    driver. The model has a weight for each n-gram and language, so it learns at most the
+    ``most_languages`` most frequent languages; raise that for a corpus with more.
     """
     labelled = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & (F.col(lang_col) != UNKNOWN))
-    # Languages beyond the thousand most frequent are not learned, which bounds the model.
-    sizes = labelled.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(1000).collect()
+    sizes = labelled.groupBy(lang_col).count().orderBy(F.desc("count"), lang_col).limit(most_languages).collect()
     draw = F.pmod(F.xxhash64(F.lit("language sample"), id_col), F.lit(1 << 30)) / float(1 << 30)
     chosen = F.lit(False)
     for lang, count in sizes:

@@ -103,7 +103,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Every benchmark item found in a document, exactly or with a few edits."""
+    """Every benchmark item found in a document: with edits in up to a twentieth of its characters, or, if it is shorter than
+    12 characters, unchanged and as whole words, since a few letters within other words are no leak."""
     return decontaminate.find_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
