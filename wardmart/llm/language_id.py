@@ -139,13 +139,13 @@ def train(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
 
     def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(lang, *features(text)) for lang, text in zip(batch["lang"], batch["text"])]
-            yield pd.DataFrame([r for r in rows if len(r[1])], columns=["lang", "grams", "counts"])
+            rows = [(lang, *(x.astype("<i4").tobytes() for x in features(text))) for lang, text in zip(batch["lang"], batch["text"])]
+            yield pd.DataFrame([r for r in rows if r[1]], columns=["lang", "grams", "counts"])
 
     picked = labelled.where(chosen).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    grams = picked.mapInPandas(count_grams, "lang string, grams array<int>, counts array<int>")
+    grams = picked.mapInPandas(count_grams, "lang string, grams binary, counts binary")
     rows = sorted(grams.limit(2 * per_language * max(1, len(sizes))).collect(), key=lambda r: (len(r.grams), r))
-    return fit([(r.lang, np.array(r.grams), np.array(r.counts)) for r in rows])
+    return fit([(r.lang, np.frombuffer(r.grams, "<i4"), np.frombuffer(r.counts, "<i4")) for r in rows])
 
 
 def predictor(spark, model: Model):
