@@ -1,8 +1,9 @@
 """The star schema under fixed SQL names, for dashboards and analysts.
 
 The stored tables are registered where they are, without a copy, and the five analytical views are
-defined on them in SQL, so rows loaded later show up in the views as well. A session that has already
-read a table sees rows that a load appends after ``REFRESH TABLE``; ``INSERT INTO`` needs none.
+defined on them in SQL. The warehouse remembers the databases it is published in, and refreshes their
+tables after each append, so rows loaded later show up in tables and views at once. Other sessions that
+have read a table before see them after ``REFRESH TABLE``.
 """
 
 from __future__ import annotations
@@ -73,6 +74,7 @@ def publish(wh: Warehouse, database: str) -> DataFrame:
         )
     for name, query in VIEWS.items():
         spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {query.format(db=database)}")
+    wh.published_in(database)
     kinds = dict.fromkeys(TABLES, "TABLE") | dict.fromkeys(VIEWS, "VIEW")
     rows = [(name, kind, spark.table(f"{database}.{name}").count()) for name, kind in kinds.items()]
     return spark.createDataFrame(rows, "object_name string, object_type string, row_count long")

@@ -27,6 +27,25 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def published_in(self, database: str) -> None:
+        """Remember that the tables are readable in a SQL database, so that later appends show up there at once."""
+        if database not in self.databases():
+            row = self.spark.createDataFrame([(database,)], "name string")
+            self._publish(row, f"_databases/{database}")
+
+    def databases(self) -> list[str]:
+        """The SQL databases in which the tables are readable, a few names."""
+        if not self.exists("_databases"):
+            return []
+        found = self.spark.read.schema("name string").option("recursiveFileLookup", True).parquet(self.path("_databases"))
+        return sorted(r.name for r in found.collect())
+
+    def _refresh(self, name: str) -> None:
+        """Make this session's SQL tables and the views on them see rows that were added to a table."""
+        for database in self.databases():
+            if self.spark.catalog.tableExists(f"{database}.{name}"):
+                self.spark.catalog.refreshTable(f"{database}.{name}")
+
     def _fs_path(self, name: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path(name))
@@ -60,6 +79,7 @@ class Warehouse:
         """Append rows and return how many were written (counted during the write)."""
         obs = Observation(f"append_{name}")
         self._publish(df.observe(obs, F.count(F.lit(1)).alias("n")), f"{name}/append-{uuid.uuid4().hex}")
+        self._refresh(name)
         return int(obs.get.get("n", 0) or 0)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
@@ -69,13 +89,25 @@ class Warehouse:
         """Append the rows of ``df`` whose ``keys`` are not stored yet; stored rows never change.
 
         The batch is first reduced to one row per key, so a key repeated in the batch is inserted
-        once. Returns the number of rows inserted.
+        once. Of the stored keys, only those between the batch's smallest and largest one are read:
+        Parquet skips files and row groups outside that range, which for growing keys is nearly all of
+        them. Returns the number of rows inserted.
         """
-        stored = self.read(name).select(*keys)
         batch = df.dropDuplicates(list(keys))
+        stored = self.stored_between(name, df, keys)
         new_rows = batch.join(stored, list(keys), "left_anti").select(*df.columns)
         return self.append(name, new_rows)
 
+    def stored_between(self, name: str, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored keys that lie within the range of the batch's keys, column by column."""
+        stored = self.read(name).select(*keys)
+        ends = batch.agg(*[end(k).alias(f"{side}_{i}") for i, k in enumerate(keys) for side, end in (("low", F.min), ("high", F.max))]).first()
+        for i, key in enumerate(keys):
+            kind = stored.schema[key].dataType
+            if ends[f"low_{i}"] is not None:  # nulls are never equal, so they need no range
+                stored = stored.where(F.col(key).between(F.lit(ends[f"low_{i}"]).cast(kind), F.lit(ends[f"high_{i}"]).cast(kind)))
+        return stored
+
     def seed_from(self, folder: str, names: Sequence[str]) -> None:
         """Copy stored tables from a folder of Parquet tables into the warehouse, where absent."""
         for name in names:
