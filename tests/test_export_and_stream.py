@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.conftest import normalized_rows
@@ -35,3 +37,31 @@ def test_stream_ingest_equals_batch_dedup(spark, odd_dir, tmp_path):
     volume = ingest.run_monthly_volume(spark, str(tmp_path / "state"))
     total = volume.agg(F.sum(F.col("on_time_count") + F.col("late_count"))).first()[0]
     assert total == batch.where(F.col("date_of_admission").isNotNull()).count()
+
+
+def test_stream_resumes_and_repeats_add_nothing(spark, odd_dir, tmp_path, monkeypatch):
+    """The last files in order arrive first; a batch fails after its write; later all files land once more."""
+    raw = spark.read.parquet(os.path.join(odd_dir, "admissions.parquet"))
+    files = sorted(r[0] for r in raw.select("source_file").distinct().collect())
+    late, early = files[len(files) // 2 :], files[: len(files) // 2]
+    landing, state, checkpoint = (str(tmp_path / name) for name in ("landing", "state", "checkpoint"))
+
+    def ingest_rows(rows):
+        rows.coalesce(1).write.mode("append").parquet(landing)
+        return ingest.run_record_ingest(spark, landing, state, checkpoint)
+
+    ingest_rows(raw.where(F.col("source_file").isin(late)))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.setattr(ingest, "_emit_closed_months", lambda *args: 1 / 0)
+        ingest_rows(raw.where(F.col("source_file").isin(early)))
+    resumed = ingest.run_record_ingest(spark, landing, state, checkpoint)
+    expected = normalized_rows(dedup_exact(load_typed_admissions(spark, odd_dir)).collect())
+    assert normalized_rows(resumed.collect()) == expected
+
+    appended = spark.read.parquet(f"{state}/records").count()
+    again = ingest_rows(raw)
+    assert spark.read.parquet(f"{state}/records").count() == appended
+    assert normalized_rows(again.collect()) == expected
+
+    closed = spark.read.parquet(f"{state}/closed_months")
+    assert closed.count() == closed.select("year_month").distinct().count() > 0

@@ -1,21 +1,28 @@
 """Keep the deduplicated record table current while extract files arrive.
 
-Each micro-batch (``foreachBatch``) is typed, deduplicated within itself (first occurrence in file
-order) and appended to the record table unless an equal record is already stored at an earlier
-or equal file position. The record table is the streaming state: it lives in shared storage, so
-a restarted query resumes from its checkpoint and a re-run batch rewrites only its own
-``batch_id`` folder, which makes the sink idempotent. Reading the table keeps, per record, the
-earliest stored occurrence, so the result does not depend on batch sizes or arrival ties.
+The stream is aggregated by record: Spark's keyed state holds the first occurrence in file order of
+every record seen, so a batch reads its own lines and their state, never the stored history. Only
+records that are new, or whose first occurrence arrived just now, leave the aggregation; each
+micro-batch (``foreachBatch``) appends them to the record table below its own ``batch_id`` folder,
+which makes a re-run batch overwrite exactly what it wrote before. Reading the table keeps, per
+record, the earliest stored occurrence, so the result does not depend on batch sizes or arrival ties.
 
 Monthly volumes: a record admitted in month M is on time when received before the first instant
 of the month after M plus the allowed lateness, else late. Each batch appends its late records to
-a late-arrivals table and emits the months that closed (by the largest arrival time seen) once.
+a late-arrivals table and emits the months that closed (by the largest arrival time seen) once. The
+record table is partitioned by admission month, and only the months that close are read for that.
+
+State grows with the number of distinct records. RocksDB keeps it on the executors' disks and saves
+changes only, so neither memory nor the work of a batch follows the history.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardmart import preset
 from wardmart.operators.dedup import RECORD_COLUMNS, dedup_exact
@@ -23,41 +30,53 @@ from wardmart.operators.monitoring import month_close
 from wardmart.sources.extract import RAW_SCHEMA, type_admissions
 from wardmart.sources.warehouse import Warehouse
 
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def _same_record(a: DataFrame, b: DataFrame):
-    return [a[c].eqNullSafe(b[c]) for c in preset.DATA_COLUMNS]
+def first_occurrences(lines: DataFrame) -> DataFrame:
+    """Records of a stream of extract lines whose first occurrence in file order arrived in the current batch.
+
+    A repeat of a known record gives no row; a line that precedes the known first occurrence does. Run it
+    in update mode.
+    """
+    typed = type_admissions(lines).select(*RECORD_COLUMNS, F.current_timestamp().alias("batch_time"))
+    place = F.struct("source_file", "line_no", "received_at", "batch_time")
+    firsts = typed.groupBy(*preset.DATA_COLUMNS).agg(F.min(place).alias("first"))
+    return firsts.where(F.col("first.batch_time") == F.current_timestamp()).select(
+        "first.source_file", "first.line_no", *preset.DATA_COLUMNS, "first.received_at"
+    )
+
+
+def _stored(spark: SparkSession, records_path: str) -> DataFrame:
+    """All appended rows with the folders they are in: ``batch_id`` and ``month`` (yyyyMM, null without a date)."""
+    typed = type_admissions(spark.createDataFrame([], RAW_SCHEMA)).select(*RECORD_COLUMNS)
+    folders = [T.StructField("batch_id", T.LongType()), T.StructField("month", T.IntegerType())]
+    return spark.read.schema(T.StructType(typed.schema.fields + folders)).parquet(records_path)
 
 
 def stored_records(spark: SparkSession, records_path: str) -> DataFrame:
     """The current record table: one row per record, its earliest stored occurrence."""
-    stored = spark.read.parquet(records_path).drop("batch_id")
-    return dedup_exact(stored).select(*RECORD_COLUMNS)
+    return dedup_exact(_stored(spark, records_path)).select(*RECORD_COLUMNS)
 
 
 def _process_batch(spark: SparkSession, wh: Warehouse, lateness_days: int):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = type_admissions(batch.select(*[f.name for f in RAW_SCHEMA.fields]))
-        firsts = dedup_exact(typed).alias("n")
-        if wh.exists("records"):
-            # A batch that stopped mid-write leaves the folder without data files, so the schema is given.
-            schema = firsts.select(*RECORD_COLUMNS).withColumn("batch_id", F.lit(0).cast("long")).schema
-            stored = spark.read.schema(schema).parquet(wh.path("records")).where(F.col("batch_id") != batch_id).alias("s")
-            earlier = (F.col("s.source_file") < F.col("n.source_file")) | (
-                (F.col("s.source_file") == F.col("n.source_file")) & (F.col("s.line_no") <= F.col("n.line_no"))
-            )
-            cond = _same_record(firsts, stored) + [earlier]
-            new = firsts.join(stored, cond, "left_anti")
-        else:
-            new = firsts
-        new = new.select(*RECORD_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        # Idempotent sink: a replayed batch overwrites exactly its own folder.
-        new.write.mode("overwrite").parquet(f"{wh.path('records')}/batch_id={batch_id}")
-        written = spark.read.parquet(f"{wh.path('records')}/batch_id={batch_id}")
-        dated = written.where(F.col("date_of_admission").isNotNull()).withColumn("_close", month_close(F.col("date_of_admission"), lateness_days))
-        late = dated.where(F.col("received_at") >= F.col("_close")).select(
-            "source_file", "line_no", F.date_format("date_of_admission", "yyyy-MM").alias("year_month"), "received_at"
+        admitted = F.col("date_of_admission")
+        month = (F.year(admitted) * 100 + F.month(admitted)).cast("int")
+        # Idempotent sink: a replayed batch overwrites exactly its own folders.
+        folder = f"batch_id={batch_id}"
+        # Rebalanced, a month is one file, or several where it is large.
+        by_month = batch.withColumn("month", month).hint("rebalance", "month")
+        by_month.write.mode("overwrite").partitionBy("month").parquet(f"{wh.path('records')}/{folder}")
+        written = _stored(spark, wh.path("records")).where(F.col("batch_id") == batch_id)
+        written.agg(F.max("received_at").alias("latest")).write.mode("overwrite").parquet(f"{wh.path('arrivals')}/{folder}")
+        late = written.where(F.col("received_at") >= month_close(admitted, lateness_days)).select(
+            "source_file", "line_no", F.date_format(admitted, "yyyy-MM").alias("year_month"), "received_at"
         )
-        late.write.mode("overwrite").parquet(f"{wh.path('late_arrivals')}/batch_id={batch_id}")
+        late.write.mode("overwrite").parquet(f"{wh.path('late_arrivals')}/{folder}")
         _emit_closed_months(spark, wh, batch_id, lateness_days)
 
     return handle
@@ -65,16 +84,18 @@ def _process_batch(spark: SparkSession, wh: Warehouse, lateness_days: int):
 
 def _emit_closed_months(spark: SparkSession, wh: Warehouse, batch_id: int, lateness_days: int) -> None:
     """Write the on-time count of every month whose close is at or before the latest arrival seen."""
-    records = stored_records(spark, wh.path("records"))
-    horizon = records.agg(F.max("received_at").alias("h")).first()["h"]
+    horizon = spark.read.schema("latest timestamp_ntz").parquet(wh.path("arrivals")).agg(F.max("latest")).first()[0]
     if horizon is None:
         return
-    counts = monthly_counts(records, lateness_days)
-    closing = counts.where(F.col("_close") <= F.lit(horizon).cast("timestamp_ntz"))
+    emitted = []
     if wh.exists("closed_months"):
-        emitted = spark.read.schema("year_month string, on_time_count long, batch_id long").parquet(wh.path("closed_months")).where(F.col("batch_id") != batch_id).select("year_month")
-        closing = closing.join(emitted, "year_month", "left_anti")
-    closing.select("year_month", "on_time_count").write.mode("overwrite").parquet(f"{wh.path('closed_months')}/batch_id={batch_id}")
+        closed = spark.read.schema("year_month string, on_time_count long, batch_id long").parquet(wh.path("closed_months"))
+        emitted = [int(r.year_month.replace("-", "")) for r in closed.where(F.col("batch_id") != batch_id).collect()]
+    # Both conditions are on the folder name, so the files of other months are not opened.
+    first_day = F.make_date(F.floor(F.col("month") / 100).cast("int"), F.col("month") % 100, F.lit(1))
+    closing = (month_close(first_day, lateness_days) <= F.lit(horizon).cast("timestamp_ntz")) & ~F.col("month").isin(emitted)
+    counts = monthly_counts(dedup_exact(_stored(spark, wh.path("records")).where(closing)), lateness_days)
+    counts.select("year_month", "on_time_count").write.mode("overwrite").parquet(f"{wh.path('closed_months')}/batch_id={batch_id}")
 
 
 def monthly_counts(records: DataFrame, lateness_days: int = preset.DEFAULT_LATENESS_DAYS) -> DataFrame:
@@ -86,6 +107,19 @@ def monthly_counts(records: DataFrame, lateness_days: int = preset.DEFAULT_LATEN
     )
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings for a query that is started inside; it keeps them, the session does not."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def start_ingest(
     spark: SparkSession,
     landing: str,
@@ -98,9 +132,11 @@ def start_ingest(
     """Start the ingest stream over a landing folder of extract files; returns the StreamingQuery."""
     wh = Warehouse(spark, state_root)
     stream = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
-    writer = stream.writeStream.foreachBatch(_process_batch(spark, wh, lateness_days)).option("checkpointLocation", checkpoint)
+    writer = first_occurrences(stream).writeStream.outputMode("update").foreachBatch(_process_batch(spark, wh, lateness_days))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with _settings(spark, _STATE_STORE):
+        return writer.start()
 
 
 def run_record_ingest(spark: SparkSession, landing: str, state_root: str, checkpoint: str, lateness_days: int = preset.DEFAULT_LATENESS_DAYS) -> DataFrame:
