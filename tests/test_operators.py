@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from wardmart.operators import approx, dedup, derive
+from wardmart.operators import approx, checks, dedup, derive
 from wardmart.plans import queries as q
 from wardmart.plans.clean_job import build_clean
 from wardmart.sources.extract import load_typed_admissions
@@ -118,3 +118,10 @@ def test_approx_top_hospitals_exact_counts(spark, table_dir):
     want = {h: float(c) for h, c in counts.items() if c >= 0.01 * n}
     got = {r.hospital: r.approx_count for r in approx.approx_top_hospitals(clean).collect()}
     assert got == want
+
+
+def test_duplicates_are_told_apart_by_value_and_column(spark):
+    """Equal: nulls in the same place, and both zeros. Different: the same value in another column."""
+    rows = [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), (None, None, 1.0), (None, None, 1.0), (None, None, None), ("a", "", 0.0), ("", "a", 0.0)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    assert checks.exact_duplicate_count(df, df.columns).first()["duplicates"] == 2

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 
 from tests.test_clean_rules import LINES, line
@@ -98,3 +99,15 @@ def test_issues_dictionary_and_document(spark, typed):
     many = type_admissions(spark.createDataFrame([line(i, name=f"P {i}", room=i) for i in range(21)], RAW_SCHEMA))
     roles = {r.column_name: r.role for r in diagnose.data_dictionary(many).collect()}
     assert roles["name"] == "High-cardinality attribute" and roles["room_number"] == "Metric" and roles["age"] == "Dimension"
+
+
+def test_density_equals_the_direct_sum(spark):
+    """Series sums against every value's own curve, with two groups of amounts far apart and one far off."""
+    typed = spark.range(3_000).selectExpr("case when id = 0 then -9e4 when id % 3 = 0 then 5e4 + hash(id) % 900 else hash(id) % 20000 / 7 end as billing_amount")
+    v = typed.toPandas()["billing_amount"].to_numpy()
+    found = profile.billing_density(typed).toPandas()
+    h = v.std(ddof=1) * len(v) ** -0.2
+    curves = np.exp(-(((found["x"].to_numpy()[:, None] - v) / h) ** 2) / 2).sum(axis=1)
+    expected = np.ptp(v) / 50 / h / math.sqrt(2 * math.pi) * curves
+    assert len(found) == 200
+    assert np.abs(found["density"] - expected).max() < 1e-9 * expected.max()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,9 +83,25 @@ def domain_violations(clean: DataFrame, domains: Mapping[str, Sequence[str]] = p
     return offending.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
+def record_fingerprint(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that together stand for a row's values in ``columns``.
+
+    Hashing skips nulls, so which columns are null is hashed too. Among n different rows, the chance that
+    any two agree is about n^2 / 2^129: one in 700 million for a million million rows.
+    """
+    doubles = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
+    values = [F.col(c) + F.lit(0.0) if c in doubles else F.col(c) for c in columns]  # -0.0 equals 0.0
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return [F.xxhash64(F.lit(seed), nulls, *order).alias(f"_hash{seed}") for seed, order in enumerate((values, values[::-1]))]
+
+
 def exact_duplicate_count(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row, ``duplicates``: rows minus distinct rows over ``columns`` (nulls equal)."""
-    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    """One row, ``duplicates``: rows minus distinct rows over ``columns`` (nulls equal).
+
+    Rows are told apart by their fingerprints, so 16 bytes of each are shuffled, whatever it holds.
+    """
+    prints = df.select(*record_fingerprint(df, columns))
+    groups = prints.groupBy(*prints.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicates"))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardmart import preset
-from wardmart.operators.quantiles import exact_quantiles
+from wardmart.operators.quantiles import exact_quantiles, quantiles_of_columns
 
 
 def age_group(age: Column) -> Column:
@@ -72,8 +72,9 @@ def stay_p75(df: DataFrame, column: str = "stay_duration_days") -> float | None:
 
 def compute_thresholds(df: DataFrame) -> Thresholds:
     """Thresholds of a table holding rounded ``billing_amount`` and ``stay_duration_days``."""
-    q = billing_quartiles(df)
-    return Thresholds(q[0.25], q[0.5], q[0.75], stay_p75(df))
+    amount = F.col("billing_amount")
+    q = quantiles_of_columns(df, {"amount": F.when(amount >= 0, amount), "stay": F.col("stay_duration_days")}, [0.25, 0.5, 0.75])
+    return Thresholds(q["amount"][0.25], q["amount"][0.5], q["amount"][0.75], q["stay"][0.75])
 
 
 def billing_band(amount: Column, t: Thresholds) -> Column:

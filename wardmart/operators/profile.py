@@ -8,7 +8,9 @@ ratios rounded half to even.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from wardmart.functions import (
     title_case,
 )
 from wardmart.operators.checks import exact_duplicate_count
-from wardmart.operators.quantiles import exact_quantiles
+from wardmart.operators.quantiles import exact_quantiles, quantiles_of_columns
 from wardmart.operators.ranking import file_index, with_file_position
 
 
@@ -181,10 +183,10 @@ def numeric_stats(typed: DataFrame, columns: Sequence[str] = preset.NUMERIC_COLU
             F.count_if(x < 0).alias(f"{c}__neg"),
         ]
     base = typed.agg(*aggs).first().asDict()
+    quartiles = quantiles_of_columns(typed, {c: F.col(c) for c in columns}, [0.25, 0.5, 0.75])
     out = []
     for c in columns:
-        q = exact_quantiles(typed.select(c), c, [0.25, 0.5, 0.75])
-        q1, med, q3 = q[0.25], q[0.5], q[0.75]
+        q1, med, q3 = quartiles[c].values()
         iqr = lo = hi = None
         if q1 is not None:
             iqr = q3 - q1
@@ -394,49 +396,52 @@ def billing_histogram(typed: DataFrame, column: str = "billing_amount", bins: in
     )
 
 
-_DENSITY_BLOCK = 40
+# A Gaussian centred in a box one bandwidth wide is summed as a series. With 16 terms, what is left out of a
+# value's curve is below 1e-11 of its peak; beyond 10 bandwidths the curve itself is below 1e-21 of it.
+_SERIES_TERMS = 16
+_REACH = 10
 
 
 def billing_density(typed: DataFrame, column: str = "billing_amount", points: int = 200, bins: int = 50) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points, scaled to histogram bin counts.
 
-    Bandwidth is Scott's rule, ``std * n^(-1/5)``. Every value contributes to every grid point; the
-    contributions are summed per grid point with a partial aggregation, so each task ships only
-    ``points`` partial sums.
+    Bandwidth is Scott's rule, ``std * n^(-1/5)``. Values are not compared with grid points one by one: with
+    a and b the distances, in bandwidths, of grid point and value from the middle of the value's box,
+    exp(-(a-b)^2/2) = exp(-a^2/2) * sum over k of a^k/k! * b^k exp(-b^2/2). One scan sums the last factor
+    per box and k; the grid points then read the few boxes near them.
     """
     x = F.col(column).cast("double")
     s = typed.agg(F.count(x).alias("n"), F.stddev_samp(x).alias("sd"), F.min(x).alias("lo"), F.max(x).alias("hi")).first()
-    spark = typed.sparkSession
-    schema = "point int, x double, density double"
-    if s["n"] < 2 or s["sd"] is None or s["sd"] == 0:
-        return spark.createDataFrame([], schema)
+    if s["n"] < 2 or not s["sd"]:
+        return typed.sparkSession.createDataFrame([], "point int, x double, density double")
     n, sd, lo, hi = int(s["n"]), float(s["sd"]), float(s["lo"]), float(s["hi"])
     h = sd * n ** (-0.2)
     step = (hi - lo) / (points - 1)
-    width = (hi - lo) / bins
-    inv_sqrt_2pi = 0.3989422804014327
-
-    def grid_x(i: Column) -> Column:
-        return F.lit(lo) + i.cast("double") * F.lit(step)
-
-    # Every grid point is its own sum, evaluated in generated code; each task ships one row of
-    # partial sums and no per-row array is built or exploded. The sums are grouped in blocks of
-    # ``_DENSITY_BLOCK`` columns, below the width at which Spark stops generating code for a stage.
-    vals = typed.where(x.isNotNull()).select(x.alias("v"))
-    blocks = []
-    for start in range(0, points, _DENSITY_BLOCK):
-        idx = range(start, min(points, start + _DENSITY_BLOCK))
-        kernel = [F.sum(F.exp(F.lit(-0.5) * F.pow((grid_x(F.lit(i)) - F.col("v")) / F.lit(h), 2))).alias(f"k{i}") for i in idx]
-        block = vals.agg(*kernel)
-        blocks.append(block.select(F.posexplode(F.array(*[F.col(f"k{i}") for i in idx])).alias("j", "ksum")).select((F.col("j") + start).alias("i"), "ksum"))
-    long = blocks[0]
-    for b in blocks[1:]:
-        long = long.unionByName(b)
-    return long.select(
-        (F.col("i") + 1).cast("int").alias("point"),
-        (F.lit(lo) + F.col("i").cast("double") * F.lit(step)).alias("x"),
-        (F.lit(width / h * inv_sqrt_2pi) * F.col("ksum")).alias("density"),
-    ).orderBy("point")
+    scale = (hi - lo) / bins / h / math.sqrt(2 * math.pi)
+
+    box = F.floor((x - F.lit(lo)) / F.lit(h))
+    b = (x - F.lit(lo)) / F.lit(h) - F.col("box") - F.lit(0.5)
+    boxed = typed.where(x.isNotNull()).withColumn("box", box).select("box", b.alias("b"), F.exp(b * b / -2).alias("e"))
+    terms = [F.sum(F.col("e") * F.pow("b", F.lit(k)) / F.lit(float(math.factorial(k)))).alias(f"t{k}") for k in range(_SERIES_TERMS)]
+    middle = (F.col("box") + F.lit(0.5)) * F.lit(h)
+    first = F.greatest(F.lit(0), F.ceil((middle - F.lit(_REACH * h)) / F.lit(step)))
+    last = F.least(F.lit(points - 1), F.floor((middle + F.lit(_REACH * h)) / F.lit(step)))
+    near = F.when(first <= last, F.sequence(first, last))
+    reached = boxed.groupBy("box").agg(*terms).withColumn("i", F.explode(near))
+    a = (F.col("i") * F.lit(step) - middle) / F.lit(h)
+    series = reduce(lambda total, k: total * F.col("a") + F.col(f"t{k}"), reversed(range(_SERIES_TERMS)), F.lit(0.0))
+    sums = reached.withColumn("a", a).groupBy("i").agg(F.sum(F.exp(F.col("a") * F.col("a") / -2) * series).alias("total"))
+    return (
+        typed.sparkSession.range(points)
+        .withColumnRenamed("id", "i")
+        .join(sums, "i", "left")
+        .select(
+            (F.col("i") + 1).cast("int").alias("point"),
+            (F.lit(lo) + F.col("i") * F.lit(step)).alias("x"),
+            (F.lit(scale) * F.coalesce("total", F.lit(0.0))).alias("density"),
+        )
+        .orderBy("point")
+    )
 
 
 def monthly_admission_series(typed: DataFrame, column: str = "date_of_admission") -> DataFrame:

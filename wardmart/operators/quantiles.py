@@ -1,31 +1,57 @@
-"""Exact and approximate quantiles with linear interpolation between the closest ranks.
+"""Exact quantiles of several columns at once, with linear interpolation between the closest ranks.
 
-Spark's ``percentile`` keeps a map of every distinct value of a group in one buffer. That suits
-columns with few distinct values (ages, rooms, stay lengths) but not unrounded amounts, whose
-distinct count grows with the data. :func:`exact_quantiles` therefore brackets each quantile between
-two approximate ones, counts the values below the bracket, and sorts only those within it across the
-cluster to pick out the two neighbouring values per probability.
+Spark's ``percentile`` keeps a map of every distinct value of a column in one buffer, which for unrounded
+amounts grows with the data. Here each wanted rank is closed in instead: approximate quantiles give cuts
+just below and above it, one scan counts the values around all cuts of all columns, and what lies between
+two cuts is a few ten-thousandths of the table. Once the values left are few, they are fetched and the rank
+is read off. The number of jobs depends neither on the number of columns nor on that of quantiles.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wardmart.operators.ranking import _num_partitions
-from wardmart.session import materialize
-
-# percentile_approx errs by at most 1 / _ACCURACY of all ranks; the bracket allows twice that.
+# percentile_approx errs by at most 1 / _ACCURACY of all ranks; the cuts allow twice that.
 _ACCURACY = 10_000
 _MARGIN = 2 / _ACCURACY
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+# So many values are fetched at most, over all columns; while more are left, another round of cuts follows.
+_FETCHED = 20_000
+
+
+@dataclass(frozen=True)
+class _Gap:
+    """The values of a column strictly between two cuts (None: no cut), and the wanted ranks among them."""
+
+    column: str
+    low: float | None
+    high: float | None
+    before: int
+    inside: int
+    ranks: tuple[int, ...]
+
+    def values(self) -> Column:
+        """The column where it lies in the gap, else null."""
+        v = F.col(self.column)
+        ends = [v > F.lit(self.low)] if self.low is not None else []
+        ends += [v < F.lit(self.high)] if self.high is not None else []
+        return F.when(reduce(and_, ends, v.isNotNull()), v)
+
+    def cuts(self) -> Column:
+        """Approximate quantiles of the gap's values on both sides of each wanted rank."""
+        return _cuts(self.values(), [(rank - self.before + 0.5) / self.inside for rank in self.ranks])
+
+
+def _cuts(values: Column, probs: Sequence[float]) -> Column:
+    near = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-_MARGIN, _MARGIN)})
+    return F.percentile_approx(values, near, _ACCURACY)
 
 
 def interpolate(lo_value: float, hi_value: float, frac: float) -> float:
@@ -35,88 +61,79 @@ def interpolate(lo_value: float, hi_value: float, frac: float) -> float:
     return float(lo_value + (hi_value - lo_value) * frac)
 
 
-def _rank_targets(n: int, probs: Sequence[float]) -> list[tuple[float, int, int, float]]:
-    out = []
-    for p in probs:
-        h = p * (n - 1)
-        lo = int(math.floor(h))
-        hi = min(lo + 1, n - 1)
-        out.append((p, lo, hi, h - lo))
-    return out
-
-
-def exact_quantiles(
-    df: DataFrame, column: str, probs: Sequence[float], num_partitions: int | None = None
-) -> dict[float, float | None]:
-    """Exact quantiles of the non-null values of ``column``; ``{p: value}`` (None when empty).
-
-    Integral columns use Spark's ``percentile`` (memory grows with distinct values only); other
-    columns use the distributed sort described in the module docstring.
-    """
-    field = df.schema[column].dataType
-    probs = [float(p) for p in probs]
-    if isinstance(field, _INTEGRAL):
-        row = df.agg(F.percentile(F.col(column), F.array(*[F.lit(p) for p in probs])).alias("q")).first()
-        if row is None or row["q"] is None:
-            return {p: None for p in probs}
-        return {p: (None if v is None else float(v)) for p, v in zip(probs, row["q"])}
-    return _sorted_quantiles(df, column, probs, num_partitions)
-
-
-def _brackets(values: DataFrame, probs: Sequence[float], ranks: Sequence[int]) -> list[tuple[float, float, int, int]]:
-    """Disjoint ranges of values that hold all ``ranks``: (low, high, values before it, values in it).
-
-    They come from approximate quantiles just below and above each probability and are then counted
-    exactly. Empty when a rank lies outside them, as in small tables; the caller then sorts everything.
-    """
-    near = [min(1.0, max(0.0, p + d)) for p in sorted(probs) for d in (-_MARGIN, _MARGIN)]
-    cuts = values.agg(F.percentile_approx("v", near, _ACCURACY)).first()[0]
-    ranges: list[tuple[float, float]] = []
-    for low, high in zip(cuts[::2], cuts[1::2]):
-        if ranges and low <= ranges[-1][1]:
-            ranges[-1] = (ranges[-1][0], max(high, ranges[-1][1]))
-        else:
-            ranges.append((low, high))
-    v = F.col("v")
-    counts = values.agg(*[c for low, high in ranges for c in (F.count_if(v < low), F.count_if(v.between(low, high)))]).first()
-    found = [(low, high, counts[2 * i], counts[2 * i + 1]) for i, (low, high) in enumerate(ranges)]
-    held = all(any(before <= r < before + inside for _, _, before, inside in found) for r in ranks)
-    return found if held else []
-
-
-def _sorted_quantiles(
-    df: DataFrame, column: str, probs: Sequence[float], num_partitions: int | None
-) -> dict[float, float | None]:
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> dict[float, float | None]:
+    """Exact quantiles of the known values of one column; ``{p: value}`` (None when there are none)."""
+    return quantiles_of_columns(df, {column: F.col(column)}, probs)[column]
+
+
+def quantiles_of_columns(
+    df: DataFrame, columns: Mapping[str, Column], probs: Sequence[float]
+) -> dict[str, dict[float, float | None]]:
+    """Exact quantiles of each named expression over ``df``; ``{name: {p: value}}``. Null and NaN take no part."""
     # Adding 0.0 makes -0.0 and 0.0 the same value.
-    values = df.select((F.col(column).cast("double") + F.lit(0.0)).alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
-        return {p: None for p in probs}
-    targets = _rank_targets(n, probs)
-    ranks = sorted({r for _, lo, hi, _ in targets for r in (lo, hi)})
-    places = {r: r for r in ranks}  # of each rank among the values that are sorted
-    if brackets := _brackets(values, probs, ranks):
-        values = values.where(reduce(or_, [F.col("v").between(low, high) for low, high, _, _ in brackets]))
-        kept = 0
-        for _, _, before, inside in brackets:
-            places |= {r: r - before + kept for r in ranks if before <= r < before + inside}
-            kept += inside
-    # Equal values count as one row, so no value is too frequent for a task.
-    parts = _num_partitions(df, num_partitions)
-    counted = values.groupBy("v").agg(F.count("*").alias("n")).repartitionByRange(parts, "v")
-    counted = materialize(counted.select("v", "n", F.spark_partition_id().alias("part")))
-    starts = counted.groupBy("part").agg(F.sum("n").alias("n")).select(
-        "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("start")
-    )
-    upto = F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("v"))
-    placed = counted.join(F.broadcast(starts), "part").select("v", "n", upto.alias("upto"))
-    wanted = reduce(or_, [(F.col("upto") - F.col("n") <= at) & (F.col("upto") > at) for at in places.values()])
-    rows = placed.where(wanted).collect()
-    by_rank = {r: row["v"] for r, at in places.items() for row in rows if row["upto"] - row["n"] <= at < row["upto"]}
-    return {p: interpolate(by_rank[lo], by_rank[hi], frac) for p, lo, hi, frac in targets}
-
-
-def quantiles_frame(spark, values: dict[float, float | None]) -> DataFrame:
-    """One row per probability: ``p double, value double``."""
-    schema = T.StructType([T.StructField("p", T.DoubleType()), T.StructField("value", T.DoubleType())])
-    return spark.createDataFrame([(float(p), v) for p, v in sorted(values.items())], schema)
+    known = {name: F.nanvl(c.cast("double") + F.lit(0.0), F.lit(None).cast("double")) for name, c in columns.items()}
+    values = df.select(*[c.alias(name) for name, c in known.items()])
+    first = values.agg(*[F.struct(F.count(name).alias("n"), _cuts(F.col(name), probs).alias("cuts")).alias(name) for name in columns]).first()
+    places = {name: [(p, *_closest_ranks(p, first[name]["n"])) for p in probs] for name in columns if first[name]["n"]}
+    gaps = [
+        _Gap(name, None, None, 0, first[name]["n"], tuple(sorted({r for _, low, high, _ in wanted for r in (low, high)})))
+        for name, wanted in places.items()
+    ]
+    cuts = [first[gap.column]["cuts"] for gap in gaps]
+    found: dict[tuple[str, int], float] = {}
+    while sum(gap.inside for gap in gaps) > _FETCHED:
+        gaps = _narrowed(values, gaps, cuts, found)
+        if sum(gap.inside for gap in gaps) > _FETCHED:
+            cuts = list(values.agg(*[gap.cuts().alias(f"g{i}") for i, gap in enumerate(gaps)]).first())
+    _fetch(values, gaps, found)
+    return {
+        name: {p: interpolate(found[name, low], found[name, high], part) for p, low, high, part in places[name]}
+        if name in places
+        else dict.fromkeys(probs)
+        for name in columns
+    }
+
+
+def _closest_ranks(p: float, n: int) -> tuple[int, int, float]:
+    """The ranks (from 0) on both sides of quantile ``p`` among ``n`` values, and the way between them."""
+    place = p * (n - 1)
+    low = math.floor(place)
+    return low, min(low + 1, n - 1), place - low
+
+
+def _narrowed(values: DataFrame, gaps: list[_Gap], cuts: list[Sequence[float]], found: dict[tuple[str, int], float]) -> list[_Gap]:
+    """Split each gap at its cuts, keep the parts that hold wanted ranks, and note ranks that a cut itself takes."""
+    pairs = [(gap, cut) for gap, own in zip(gaps, cuts) for cut in sorted(set(own))]
+    counts = values.agg(
+        *[c.alias(f"{side}{i}") for i, (gap, cut) in enumerate(pairs) for side, c in (
+            ("below", F.count_if(F.col(gap.column) < F.lit(cut))), ("upto", F.count_if(F.col(gap.column) <= F.lit(cut))))]
+    ).first()
+    parts: dict[tuple, list[int]] = {}
+    for gap in gaps:
+        around = [(cut, counts[f"below{i}"], counts[f"upto{i}"]) for i, (of, cut) in enumerate(pairs) if of is gap]
+        for rank in gap.ranks:
+            low, before, high, after = gap.low, gap.before, gap.high, gap.before + gap.inside
+            for cut, below, upto in around:
+                if upto <= rank:
+                    low, before = cut, upto
+                elif below <= rank:
+                    found[gap.column, rank] = cut
+                    break
+                else:
+                    high, after = cut, below
+                    break
+            if (gap.column, rank) not in found:
+                parts.setdefault((gap.column, low, high, before, after - before), []).append(rank)
+    return [_Gap(*part, tuple(ranks)) for part, ranks in parts.items()]
+
+
+def _fetch(values: DataFrame, gaps: list[_Gap], found: dict[tuple[str, int], float]) -> None:
+    """Read the wanted ranks off the values left in the gaps, of which there are at most ``_FETCHED``."""
+    if not gaps:
+        return
+    left = F.array(*[F.struct(F.lit(i).alias("gap"), gap.values().alias("v")) for i, gap in enumerate(gaps)])
+    counted = values.select(F.inline(left)).where(F.col("v").isNotNull()).groupBy("gap", "v").agg(F.count(F.lit(1)).alias("n"))
+    place = [gap.before for gap in gaps]
+    for i, v, n in sorted(counted.collect()):
+        found |= {(gaps[i].column, rank): v for rank in gaps[i].ranks if place[i] <= rank < place[i] + n}
+        place[i] += n
