@@ -21,6 +21,7 @@ import io
 import struct
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from itertools import chain, islice
 
 import pandas as pd
 import zstandard
@@ -35,6 +36,9 @@ SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 DICTIONARY_BYTES = 64 << 10
 #: Records from which an archive's dictionary is trained: the first ones up to so many bytes.
 TRAINING_BYTES = 4 << 20
+#: An archive ends after so many bytes of records, or so many frames; both bound what reading it back takes.
+ARCHIVE_BYTES = 128 << 20
+ARCHIVE_FRAMES = 20_000
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -78,6 +82,32 @@ def frames(records: Iterator[bytes]) -> Iterator[bytes]:
     yield from map(compressor.compress, records)
 
 
+def portion(records: Iterator[bytes], archive_bytes: int) -> Iterator[bytes]:
+    """The next records up to an archive's limits; leaves room for a dictionary and one empty frame."""
+    size = 0
+    for one in islice(records, ARCHIVE_FRAMES - 2):
+        yield one
+        size += len(one)
+        if size >= archive_bytes:
+            return
+
+
+def rows_of_archives(records: Iterator[bytes], archive_bytes: int) -> Iterator[list[bytes]]:
+    """The frames of one archive after another, as output rows.
+
+    The output begins a new file after every ``ARCHIVE_FRAMES`` rows, so an archive that ends earlier is
+    filled up with empty frames before the next one.
+    """
+    written = 0
+    for one in records:
+        if written:
+            yield [b""] * (ARCHIVE_FRAMES - written)
+        written = 0
+        for frame in frames(portion(chain([one], records), archive_bytes)):
+            written += 1
+            yield [frame]
+
+
 def read_records(archive: bytes) -> Iterator[tuple]:
     """The records of one archive, in the columns of ``RECORDS``; checks each payload's digest."""
     magic, size = struct.unpack_from("<II", archive)
@@ -101,10 +131,11 @@ def read_records(archive: bytes) -> Iterator[tuple]:
         yield page_id, head["WARC-Target-URI"], head["WARC-Type"], refers_to, length, digest, payload
 
 
-def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_bytes: int = 0) -> str:
+def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", least_bytes: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> str:
     """Write one record per page into archives in a new shared folder; return that folder.
 
-    Payloads under ``least_bytes`` are never replaced by a revisit.
+    Payloads under ``least_bytes`` are never replaced by a revisit. An archive ends with the record that
+    brings it to ``archive_bytes`` before compression.
     """
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
     rows = rows.withColumn("sha1", F.sha1("html"))
@@ -122,12 +153,13 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
             for batch in batches
             for page_id, url, html, sha1, refers_to in zip(*(batch[c].tolist() for c in batch))
         )
-        for frame in frames(records):
-            yield pd.DataFrame({"value": [frame]})
+        for rows in rows_of_archives(records, archive_bytes):
+            yield pd.DataFrame({"value": rows})
 
     as_text = linked.select(F.col("page_id").cast("string").alias("page_id"), "url", "html", "sha1", F.col("refers_to").cast("string").alias("refers_to"))
     path = f"{work_folder(pages.sparkSession, 'archives')}/warc"
-    as_text.mapInPandas(archive, "value binary").select(F.col("value").cast("string")).write.option("lineSep", SEPARATOR).text(path)
+    written = as_text.mapInPandas(archive, "value binary").select(F.col("value").cast("string")).write
+    written.option("lineSep", SEPARATOR).option("maxRecordsPerFile", ARCHIVE_FRAMES).text(path)
     return path
 
 
