@@ -67,12 +67,13 @@ def decimals_in_shortest_form(c: Column, max_digits: int = 20) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(expr)
 
 
-def shortest_decimal_text(c: Column, max_digits: int = 20) -> Column:
+def shortest_decimal_text(c: Column, max_digits: int = 20, digits: Column | None = None) -> Column:
     """Shortest decimal text of a double that reads back to it, without exponent, one decimal at least.
 
     ``1.0E7`` gives ``10000000.0``, ``5056.036042`` gives ``5056.036042``; null stays null.
+    ``digits`` is :func:`decimals_in_shortest_form` of ``c``, where a column has it already.
     """
-    d = decimals_in_shortest_form(c, max_digits)
+    d = decimals_in_shortest_form(c, max_digits) if digits is None else digits
     tiny = F.concat(F.when(c < 0, "-").otherwise(""), F.lit("0."), F.repeat(F.lit("0"), _tiny_exponent(c) - 1), _tiny_digits(c))
     expr = F.when(d > max_digits, tiny).otherwise(F.format_string("%.1f", c))
     for k in range(2, max_digits + 1):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardmart.functions import shortest_decimal_text
+from wardmart.functions import decimals_in_shortest_form, shortest_decimal_text
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -39,14 +39,17 @@ READ_OPTIONS = {
 def csv_ready(df: DataFrame) -> DataFrame:
     """Render booleans as True/False and doubles in plain decimal text; other columns unchanged."""
     cols = []
+    # The digits are a column of their own, as the text of a double asks for them once per length.
+    doubles = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    counted = df.withColumns({f"_digits_{c}": decimals_in_shortest_form(F.col(c).cast("double")) for c in doubles})
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.BooleanType):
             c = F.when(c, F.lit("True")).when(~c, F.lit("False"))
         elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            c = shortest_decimal_text(c.cast("double"))
+            c = shortest_decimal_text(c.cast("double"), digits=F.col(f"_digits_{f.name}"))
         cols.append(c.alias(f.name))
-    return df.select(*cols)
+    return counted.select(*cols)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
