@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardmart import preset
 from wardmart.functions import date_key
 from wardmart.operators.dimensions import dimension_table
-from wardmart.session import fits_broadcast
+from wardmart.session import fits_broadcast, materialize
 
 FACT_COLUMNS = (
     "admission_id",
@@ -66,6 +66,8 @@ def build_fact_admissions(clean: DataFrame, merged_dims: DataFrame) -> DataFrame
     A number too large for its column is null here, which the row constraints report for that column.
     """
     df = clean
+    # Looked up five times; unwritten, each time would search the clean table for new names.
+    merged_dims = materialize(merged_dims)
     small = fits_broadcast(merged_dims)
     for table, id_col, name_col, clean_col in preset.CATEGORY_DIMS:
         dim = dimension_table(merged_dims, table).withColumnRenamed(name_col, f"_{clean_col}_name")

@@ -7,7 +7,7 @@ thresholds computed once and applied as literals -> checks -> reports -> gate ->
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +23,7 @@ from wardmart.operators.derive import (
     derive_admission_attributes,
     long_stay_flags,
 )
+from wardmart.session import materialize
 
 CLEAN_COLUMNS = (
     "admission_id",
@@ -82,6 +83,17 @@ def build_clean(typed: DataFrame, id_start: int = 0, thresholds: Thresholds | No
     return CleanResult(typed, records, staged, clean, thresholds)
 
 
+def clean_once(result: CleanResult) -> CleanResult:
+    """The same result with its cleaning stages written out, for jobs that read the clean table more than once."""
+    stages = materialize(result.stages)
+    return replace(result, stages=stages, clean=stages.select(*CLEAN_COLUMNS))
+
+
+def stored_clean(result: CleanResult) -> CleanResult:
+    """Like :func:`clean_once`, without the values before each rule, which only the transformation log needs."""
+    return replace(result, clean=materialize(result.clean))
+
+
 def store_thresholds(spark: SparkSession, thresholds: Thresholds, out_dir: str) -> None:
     """Keep the label thresholds of a load below ``out_dir``, for the batches that follow it."""
     spark.createDataFrame([(thresholds.to_json(),)], "thresholds string").write.mode("overwrite").json(f"{out_dir.rstrip('/')}/thresholds")
@@ -103,13 +115,11 @@ def run_clean_job(
     :class:`QualityGateError` is raised after the reports are written (or, with
     ``fail_on_gate=False``, the verdict is returned next to the result).
     """
-    result = build_clean(typed, id_start=id_start)
+    # The cleaning rules run once; checks, reports and the log of changes read what they left.
+    result = clean_once(build_clean(typed, id_start=id_start))
     spark = typed.sparkSession
     out = out_dir.rstrip("/")
-    # Stage the clean table once; checks and reports read the staged copy, not the lineage.
-    staged_path = f"{out}/_staging/admissions_clean"
-    result.clean.write.mode("overwrite").parquet(staged_path)
-    clean = spark.read.parquet(staged_path)
+    clean = result.clean
     checks = clean_table_checks(clean, min_rows=min_rows)
     checks.write.mode("overwrite").parquet(f"{out}/clean_table_checks")
     transformation_log(typed, result.stages).write.mode("overwrite").parquet(f"{out}/transformation_log")
@@ -119,7 +129,6 @@ def run_clean_job(
         invalid.write.mode("overwrite").parquet(f"{out}/invalid_records")
     store_thresholds(spark, result.thresholds, out)
     gate = quality_gate(spark.read.parquet(f"{out}/clean_table_checks")).first()
-    result.clean = clean
     passed = gate["gate"] == "PASS"
     if not passed:
         if fail_on_gate:

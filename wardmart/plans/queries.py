@@ -17,7 +17,7 @@ from wardmart import preset
 from wardmart.operators import analytics, approx, audit, checks, clean, derive, diagnose, dimensions, fact, monitoring, patients, profile, stays, uniformity
 from wardmart.operators.dedup import dedup_exact as _dedup_exact
 from wardmart.plans import pipeline, sql_schema
-from wardmart.plans.clean_job import build_clean, cleaned_records, keyed_records, read_thresholds, run_clean_job, store_thresholds
+from wardmart.plans.clean_job import build_clean, cleaned_records, keyed_records, read_thresholds, run_clean_job, store_thresholds, stored_clean
 from wardmart.plans.load_job import STORED_INPUTS, analytic_facts, create_schema, load_dimensions, load_star_schema as _load, stored_merged
 from wardmart.plans.measures import labelled_measures, measures
 from wardmart.plans.profile_job import run_profile_job
@@ -42,6 +42,11 @@ def _clean_result(spark: SparkSession, folder: str):
     return build_clean(_typed(spark, folder))
 
 
+def _stored_clean(spark: SparkSession, folder: str):
+    """The clean result for queries that read the clean table more than once."""
+    return stored_clean(_clean_result(spark, folder))
+
+
 def _unlabelled(spark: SparkSession, folder: str) -> DataFrame:
     """The clean records without billing band and long-stay flag, which need quantiles of the table."""
     return cleaned_records(keyed_records(_typed(spark, folder)))
@@ -226,7 +231,7 @@ def hospital_spelling_variants(spark, folder):
 
 
 def clean_table_checks(spark, folder):
-    return checks.clean_table_checks(_clean_result(spark, folder).clean)
+    return checks.clean_table_checks(_stored_clean(spark, folder).clean)
 
 
 def domain_violations(spark, folder):
@@ -234,7 +239,7 @@ def domain_violations(spark, folder):
 
 
 def quality_gate(spark, folder):
-    return checks.quality_gate(checks.clean_table_checks(_clean_result(spark, folder).clean))
+    return checks.quality_gate(checks.clean_table_checks(_stored_clean(spark, folder).clean))
 
 
 def transformation_log(spark, folder):
@@ -243,7 +248,7 @@ def transformation_log(spark, folder):
 
 
 def quality_before_after(spark, folder):
-    r = _clean_result(spark, folder)
+    r = _stored_clean(spark, folder)
     return audit.quality_before_after(r.typed, r.clean)
 
 
@@ -282,7 +287,7 @@ def merge_category_dims(spark, folder):
 
 
 def build_fact_admissions(spark, folder):
-    cleaned = _clean_result(spark, folder).clean
+    cleaned = _stored_clean(spark, folder).clean
     return fact.build_fact_admissions(cleaned, dimensions.merge_category_dims(cleaned, _stored_dims(spark, folder)))
 
 
@@ -295,14 +300,14 @@ def row_constraint_violations(spark, folder):
 
 
 def key_constraint_violations(spark, folder):
-    cleaned = _clean_result(spark, folder).clean
+    cleaned = _stored_clean(spark, folder).clean
     merged = dimensions.merge_category_dims(cleaned, _stored_dims(spark, folder))
     accepted = fact.accepted_facts(fact.build_fact_admissions(cleaned, merged))
     return fact.key_constraint_violations(accepted, dimensions.build_dim_date(cleaned), merged)
 
 
 def _run_load(spark, folder):
-    r = _clean_result(spark, folder)
+    r = _stored_clean(spark, folder)
     wh = _fresh_warehouse(spark, folder)
     result = _load(r.clean, wh, f"{folder.rstrip('/')}/admissions.parquet", RUN_TIME, fail_on_gate=False, records=r.records)
     return wh, result
@@ -389,9 +394,7 @@ def dim_patient(spark, folder):
 
 def valid_star(spark, folder) -> Warehouse:
     """A warehouse of a folder's clean table whose fact holds the rows that meet every constraint."""
-    path = f"{work_folder(spark, 'clean')}/admissions_clean"
-    _clean_result(spark, folder).clean.write.parquet(path)
-    cleaned = spark.read.parquet(path)
+    cleaned = _stored_clean(spark, folder).clean
     wh = _fresh_warehouse(spark, folder)
     create_schema(wh)
     load_dimensions(cleaned, wh)
