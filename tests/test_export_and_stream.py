@@ -12,7 +12,7 @@ from tests.conftest import normalized_rows
 from wardmart.operators.dedup import dedup_exact
 from wardmart.plans.clean_job import build_clean
 from wardmart.sources import csv_export
-from wardmart.sources.extract import load_typed_admissions
+from wardmart.sources.extract import RAW_SCHEMA, load_typed_admissions
 from wardmart.streaming import ingest
 
 
@@ -65,3 +65,24 @@ def test_stream_resumes_and_repeats_add_nothing(spark, odd_dir, tmp_path, monkey
 
     closed = spark.read.parquet(f"{state}/closed_months")
     assert closed.count() == closed.select("year_month").distinct().count() > 0
+
+
+def test_batches_follow_the_bytes_that_arrive_not_the_files(spark, tmp_path):
+    """Twelve small files of made-up lines, each repeating a line of the file before, are one batch; a bound of a byte makes one batch a file."""
+    lines = [(f"f{n:02d}.csv", line, f"patient {n + line}", "2024-01-05") for n in range(12) for line in (0, 1)]
+    rows = spark.createDataFrame(lines, "source_file string, line_no long, name string, date_of_admission string")
+    full = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+    landing = str(tmp_path / "landing")
+    full.repartition("source_file").write.partitionBy("source_file").parquet(landing)
+    files = full.select("source_file").distinct().count()
+
+    def ingest_in(folder, **bound):
+        query = ingest.start_ingest(spark, landing, str(tmp_path / folder), str(tmp_path / f"{folder}-checkpoint"), **bound)
+        query.awaitTermination()
+        stored = ingest.stored_records(spark, str(tmp_path / folder / "records"))
+        return sum(p.numInputRows > 0 for p in query.recentProgress), normalized_rows(stored.select("source_file", "line_no", "name").collect())
+
+    batches, records = ingest_in("whole")
+    assert batches == 1
+    assert len(records) == 13
+    assert ingest_in("single", max_batch_bytes=1) == (files, records)
