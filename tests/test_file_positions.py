@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from wardmart.operators.ranking import decode_file_position, with_file_position
+from wardmart.operators.ranking import decode_file_position, with_file_position, with_file_rank
 
 
 def test_positions_keep_files_beyond_eight_million(spark):
@@ -15,3 +15,10 @@ def test_positions_keep_files_beyond_eight_million(spark):
     assert ordered == sorted((f"f{n:020d}", line) for n in numbers for line in lines)
     back = decode_file_position(placed.select("_file_pos"), files, "_file_pos")
     assert sorted((r.source_file, r.line_no) for r in back.collect()) == ordered
+
+
+def test_ranks_run_on_over_files_and_long_files(spark):
+    places = sorted((name, line) for name in ("a", "b", "c") for line in (0, 1, 2**16 - 1, 2**16, 2**17 + 5, 2**40))
+    rows = spark.createDataFrame(places[::-1], "source_file string, line_no long").repartition(5)
+    ranked = with_file_rank(rows, "place").collect()
+    assert sorted((r.place, r.source_file, r.line_no) for r in ranked) == [(i, *place) for i, place in enumerate(places)]

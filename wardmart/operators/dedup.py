@@ -2,8 +2,8 @@
 
 File order is ``source_file`` then ``line_no``. Deduplication is one aggregation keyed on the 15
 data columns (nulls group together, as they should for "same record"); the partial, map-side
-aggregation collapses even a very large group of copies before the shuffle. Keys come from a
-global range-partitioned ordering, never from a single-partition window.
+aggregation collapses even a very large group of copies before the shuffle. Keys come from positions
+within stretches of each file, never from a single-partition window over the records.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardmart import preset
-from wardmart.operators.ranking import decode_file_position, file_index, with_file_position, with_global_rank
+from wardmart.operators.ranking import decode_file_position, file_index, with_file_position, with_file_rank
 
 RECORD_COLUMNS = ("source_file", "line_no", *preset.DATA_COLUMNS, "received_at")
 
@@ -37,6 +37,6 @@ def assign_admission_ids(
     records: DataFrame, start: int = 0, key: str = "admission_id", num_partitions: int | None = None
 ) -> DataFrame:
     """Add ``key`` = ``start`` + 1 + number of records before it in file order (ids without gaps)."""
-    ranked = with_global_rank(records, ["source_file", "line_no"], "_rank", num_partitions)
+    ranked = with_file_rank(records, "_rank", num_partitions=num_partitions)
     cols = [c for c in records.columns]
     return ranked.select((F.col("_rank") + F.lit(start + 1)).cast("long").alias(key), *cols)

@@ -63,6 +63,31 @@ def partition_offsets(tagged: DataFrame) -> DataFrame:
     return counts.select("_part", F.coalesce(F.sum("_cnt").over(w), F.lit(0)).cast("long").alias("_start"))
 
 
+# Lines of a file are numbered in stretches of 2 ** _STRETCH_BITS, so that a large file is no single group.
+_STRETCH_BITS = 16
+
+
+def with_file_rank(
+    df: DataFrame, rank_col: str, file_col: str = "source_file", line_col: str = "line_no", num_partitions: int | None = None
+) -> DataFrame:
+    """Add ``rank_col``: 0-based position of each row in file order (``file_col``, then ``line_col``).
+
+    Rows are numbered within stretches of a file, which the line number names. Unlike a range-partitioned sort,
+    this needs no sample of the rows, for which Spark would compute all of them once more.
+    """
+    stretch = [file_col, "_stretch"]
+    cut = df.withColumn("_stretch", F.shiftright(F.col(line_col).cast("long"), _STRETCH_BITS))
+    if num_partitions:
+        cut = cut.repartition(num_partitions, *stretch)
+    placed = materialize(cut.withColumn("_pos", F.row_number().over(Window.partitionBy(*stretch).orderBy(line_col))))
+    before = Window.orderBy(*stretch).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*stretch).agg(F.count(F.lit(1)).alias("_rows"))
+    starts = sizes.select(F.col(file_col).alias("_file"), F.col("_stretch").alias("_of"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    same = F.col(file_col).eqNullSafe(F.col("_file")) & F.col("_stretch").eqNullSafe(F.col("_of"))
+    ranked = placed.join(broadcast_if_small(starts), same).withColumn(rank_col, F.col("_start") + F.col("_pos") - 1)
+    return ranked.drop("_stretch", "_pos", "_file", "_of", "_start")
+
+
 # File order as one number: the file's number times FILE_STEP plus the line number. A long line number
 # is always below FILE_STEP, and decimal(38,0) holds the number of any file besides.
 FILE_STEP = 10**19

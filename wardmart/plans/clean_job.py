@@ -1,7 +1,7 @@
 """The cleaning job: raw extract to the checked clean table, with audit reports and a gate.
 
-Plan: deduplicate (one aggregation on the record columns) -> key in file order (range-partitioned
-ranking, checkpointed) -> one fused projection for every rule and derived column -> exact
+Plan: deduplicate (one aggregation on the record columns) -> key in file order (numbered
+within stretches of each file, checkpointed) -> one fused projection for every rule and derived column -> exact
 thresholds computed once and applied as literals -> checks -> reports -> gate -> publish.
 """
 
