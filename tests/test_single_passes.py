@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from wardmart.operators import dimensions, fact
+from wardmart.operators import clean, dimensions, fact
 from wardmart.plans.clean_job import build_clean, run_clean_job, stored_clean
 from wardmart.session import settings
 from wardmart.sources import csv_export
@@ -34,6 +34,12 @@ def test_clean_job_runs_its_rules_once(spark, tmp_path):
     assert result.clean.first().name == "Bo Li"
 
 
+def test_name_rules_compute_each_text_once(spark):
+    names = spark.range(1).select(F.concat(F.lit("Mr. bo o'li jr. "), "id").alias("name"))
+    assert _plan(clean.normalize_patient_names(names)).count("regexp_replace(") == 2
+    assert _plan(clean.clean_hospital_names(names, "name")).count("regexp_replace(") == 5
+
+
 def test_dimension_lookups_do_not_search_the_clean_table_again(spark):
     clean = stored_clean(build_clean(_typed(spark))).clean
     stored = {t: spark.createDataFrame([], f"{i} long, {n} string") for t, i, n, _ in fact.preset.CATEGORY_DIMS}

@@ -3,6 +3,7 @@
 from wardmart.functions.dates import date_key, parse_iso_date
 from wardmart.functions.numeric import (
     decimals_in_shortest_form,
+    has_decimals_at_most,
     pct_half_even,
     round_cents_half_even,
     round_half_even_double,
@@ -13,6 +14,7 @@ from wardmart.functions.text import (
     has_edge_whitespace,
     has_multiple_whitespace,
     normalize_whitespace,
+    not_title_case,
     strip_whitespace,
     title_case,
 )
@@ -21,9 +23,11 @@ __all__ = [
     "collapse_whitespace",
     "date_key",
     "decimals_in_shortest_form",
+    "has_decimals_at_most",
     "has_edge_whitespace",
     "has_multiple_whitespace",
     "normalize_whitespace",
+    "not_title_case",
     "parse_iso_date",
     "pct_half_even",
     "round_cents_half_even",

@@ -54,6 +54,20 @@ def _tiny_exponent(c: Column) -> Column:
     return F.coalesce(F.substring_index(F.abs(c).cast("string"), "E-", -1).try_cast("int"), F.lit(1))
 
 
+# Below this, a double times a power of ten is off by less than a quarter, so rounding it finds the right integer.
+_EXACT_BELOW = 2.0**49
+
+
+def has_decimals_at_most(c: Column, digits: int) -> Column:
+    """Whether some decimal text with ``digits`` (20 at most) places after the point reads back to the same double.
+
+    Decimal arithmetic, which ``round`` uses, is only needed for numbers with very many digits.
+    """
+    scale = F.lit(float(10**digits))
+    near = F.abs(c) < F.lit(_EXACT_BELOW / 10**digits)
+    return F.when(near, F.rint(c * scale) / scale == c).otherwise(F.round(c, digits) == c)
+
+
 def decimals_in_shortest_form(c: Column, max_digits: int = 20) -> Column:
     """Digits after the point in the shortest decimal text that reads back to the same double.
 
@@ -63,7 +77,7 @@ def decimals_in_shortest_form(c: Column, max_digits: int = 20) -> Column:
     """
     expr = F.length(_tiny_digits(c)) + _tiny_exponent(c) - 1
     for d in range(max_digits, -1, -1):
-        expr = F.when(F.round(c, d) == c, F.lit(d)).otherwise(expr)
+        expr = F.when(has_decimals_at_most(c, d), F.lit(d)).otherwise(expr)
     return F.when(c.isNull(), F.lit(None).cast("int")).otherwise(expr)
 
 

@@ -21,8 +21,15 @@ WHITESPACE_CHARS = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-_WS_BUT_SPACE = WHITESPACE_CHARS.replace(" ", "")
-_ASCII_LETTERS_AND_SPACE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz "
+
+# Most values match one of these patterns, which settle in one short scan that the steps below would change nothing
+# or can be simpler. Their quantifiers never give back what they took, so long texts need no stack.
+# Printable ASCII words with single spaces between them.
+_TIDY = r"^[!-~]++(?: [!-~]++)*+\z"
+# ASCII text whose runs of letters are a capital and small letters.
+_TITLED = r"^(?:[A-Z][a-z]*+(?![A-Z])|[ -@\[-`{-~]++)*+\z"
+# ASCII text whose runs of letters stand at its start or after a space, where ``initcap`` looks for them.
+_SPACED_WORDS = r"^(?: ++|[A-Za-z]++|[!-@\[-`{-~]++(?![A-Za-z]))*+\z"
 
 
 def strip_whitespace(c: Column) -> Column:
@@ -30,48 +37,41 @@ def strip_whitespace(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
-def _has_odd_whitespace(c: Column) -> Column:
-    """True when the text holds a white-space character other than a space, or two spaces in a row.
-
-    Checked without a regular expression, so the common clean value skips the regex below.
-    """
-    return (F.length(F.translate(c, _WS_BUT_SPACE, "")) != F.length(c)) | (F.instr(c, "  ") > 0)
-
-
 def collapse_whitespace(c: Column) -> Column:
     """Replace every run of two or more white-space characters by one space."""
-    return F.when(_has_odd_whitespace(c), F.regexp_replace(c, r"(?U)\s{2,}", " ")).otherwise(c)
+    return F.regexp_replace(c, r"(?U)\s{2,}", " ")
 
 
 def normalize_whitespace(c: Column) -> Column:
     """Strip edge white space, then collapse inner runs; applying it twice changes nothing."""
-    return collapse_whitespace(strip_whitespace(c))
+    return F.when(c.rlike(_TIDY), c).otherwise(collapse_whitespace(strip_whitespace(c)))
 
 
 def has_edge_whitespace(c: Column) -> Column:
     """True when the text starts or ends with white space (null for null)."""
-    return F.length(strip_whitespace(c)) != F.length(c)
+    return F.when(c.rlike(_TIDY), F.lit(False)).otherwise(F.length(strip_whitespace(c)) != F.length(c))
 
 
 def has_multiple_whitespace(c: Column) -> Column:
     """True when the text holds two consecutive white-space characters (null for null)."""
-    return F.when(_has_odd_whitespace(c), c.rlike(r"(?U)\s\s")).otherwise(F.when(c.isNotNull(), F.lit(False)))
+    return F.when(c.rlike(_TIDY), F.lit(False)).otherwise(c.rlike(r"(?U)\s\s"))
 
 
 def title_case(c: Column) -> Column:
     """Upper-case the first letter of every maximal run of letters and lower-case the rest.
 
     The text is split into alternating runs of letters and non-letters; each run gets
-    ``upper(first) || lower(rest)``, which leaves non-letter runs unchanged. Text made only of
-    ASCII letters and spaces - most values - takes ``initcap``, which gives the same result there.
+    ``upper(first) || lower(rest)``, which leaves non-letter runs unchanged. Most values need less: they
+    are in title case already, or ``initcap`` gives the same result. ``c`` should be a plain column, as
+    it is read several times.
     """
     runs = F.regexp_extract_all(c, F.lit(r"(\p{L}+|\P{L}+)"), 1)
     cased = F.transform(
         runs, lambda s: F.concat(F.upper(F.substring(s, 1, 1)), F.lower(F.substring(s, 2, 1 << 30)))
     )
-    plain = F.length(F.translate(c, _ASCII_LETTERS_AND_SPACE, "")) == 0
-    return (
-        F.when(c.isNull(), F.lit(None).cast("string"))
-        .when(plain, F.initcap(c))
-        .otherwise(F.array_join(cased, ""))
-    )
+    return F.when(c.rlike(_TITLED), c).when(c.rlike(_SPACED_WORDS), F.initcap(c)).otherwise(F.array_join(cased, ""))
+
+
+def not_title_case(c: Column) -> Column:
+    """True when :func:`title_case` would change the text (null for null)."""
+    return F.when(c.rlike(_TITLED), F.lit(False)).otherwise(c != title_case(c))

@@ -30,6 +30,8 @@ _HOSPITAL_STEPS = (
     (r"(?U),\s*,", ","),
     (r"(?U),\s*\z", ""),
 )
+# Text without any of these is left alone by all steps.
+_HOSPITAL_STRAYS = r"(?iU)^and\s|\sand\z|,\s*(?:,|\z)"
 
 CLEAN_TEXT_COLUMNS = (
     "name",
@@ -49,39 +51,12 @@ CLEAN_TEXT_COLUMNS = (
 )
 
 
-# Letters outside ASCII that a case-insensitive Unicode pattern matches to ASCII 'i'.
-_I_VARIANTS = ("\u0130", "\u0131")
+def _affix(c: Column, pattern: str) -> Column:
+    return F.when(c.rlike(pattern), F.regexp_extract(c, pattern, 1))
 
 
-def _first_char_in(c: Column, chars: str) -> Column:
-    return F.lower(F.substring(c, 1, 1)).isin(*chars)
-
-
-def _last_char_in(c: Column, chars: str) -> Column:
-    last = F.substring(c, -1, 1)
-    return F.lower(last).isin(*chars) | last.isin(*_I_VARIANTS)
-
-
-# Cheap pre-checks: a pattern can only match text that starts (prefix) or ends (suffix, title)
-# with one of these letters, so most values skip the regular expressions.
-def _may_have_prefix(c: Column) -> Column:
-    return _first_char_in(c, "md")
-
-
-def _may_have_name_suffix(c: Column) -> Column:
-    return _last_char_in(c, "r.iv")
-
-
-def _may_have_doctor_title(c: Column) -> Column:
-    return _last_char_in(c, "dmr.")
-
-
-def _extract(c: Column, pattern: str, guard: Column) -> Column:
-    return F.when(guard, F.nullif(F.regexp_extract(c, pattern, 1), F.lit("")))
-
-
-def _remove(c: Column, pattern: str, guard: Column) -> Column:
-    return F.when(guard, F.regexp_replace(c, pattern, "")).otherwise(c)
+def _without_prefix(c: Column) -> Column:
+    return F.when(c.rlike(_PREFIX_RE), F.regexp_replace(c, _PREFIX_RE, "")).otherwise(c)
 
 
 def _without_ending(c: Column, words: str, found: Column) -> Column:
@@ -89,50 +64,48 @@ def _without_ending(c: Column, words: str, found: Column) -> Column:
     return F.when(found.isNotNull(), F.regexp_replace(c, rf"(?iU)(^|\s+)({words})\z", "")).otherwise(c)
 
 
-def patient_name_parts(t: Column) -> tuple[Column, Column, Column]:
-    """(name, name_prefix, name_suffix) of a raw patient name; affixes keep their original case."""
-    prefix = _extract(t, _PREFIX_RE, _may_have_prefix(t))
-    suffix = _extract(t, _NAME_SUFFIX_RE, _may_have_name_suffix(t))
-    no_prefix = _remove(t, _PREFIX_RE, _may_have_prefix(t))
-    rest = _without_ending(no_prefix, preset.NAME_SUFFIX_WORDS, suffix)
-    return title_case(strip_whitespace(rest)), prefix, suffix
-
-
-def doctor_name_parts(t: Column) -> tuple[Column, Column]:
-    """(doctor, doctor_title) of a raw doctor name; the honorific prefix is dropped."""
-    title = _extract(t, _DOCTOR_TITLE_RE, _may_have_doctor_title(t))
-    no_prefix = _remove(t, _PREFIX_RE, _may_have_prefix(t))
-    rest = _without_ending(no_prefix, preset.DOCTOR_TITLE_WORDS, title)
-    return title_case(strip_whitespace(rest)), title
+def _hospital_without_strays(c: Column) -> Column:
+    """Remove stray commas and dangling 'and'; inner commas and 'and' stay."""
+    out = c
+    for pattern, repl in _HOSPITAL_STEPS:
+        out = F.regexp_replace(out, pattern, repl)
+    return F.when(c.rlike(_HOSPITAL_STRAYS), out).otherwise(c)
 
 
-def hospital_name(t: Column) -> Column:
-    """Remove stray commas and dangling 'and', strip and title-case; inner commas and 'and' stay.
+def _normalize_names(df: DataFrame, patient: str | None = None, doctor: str | None = None, hospital: str | None = None) -> DataFrame:
+    """Normalise the named columns together, adding the affixes of patients and doctors.
 
-    The clean-up patterns need a comma or an 'and', so other values skip them.
+    Each step is a projection of its own: it reads what the one before left several times, and
+    within one expression Spark would compute that anew each time.
     """
-    out = t
-    for pattern, repl in _HOSPITAL_STEPS:
-        out = F.regexp_replace(out, pattern, repl)
-    needs = t.contains(",") | F.lower(t).contains("and")
-    return title_case(strip_whitespace(F.when(needs, out).otherwise(t)))
+    affixes, bare, endings = {}, {}, {}
+    if patient:
+        affixes |= {"name_prefix": _affix(F.col(patient), _PREFIX_RE), "name_suffix": _affix(F.col(patient), _NAME_SUFFIX_RE)}
+        bare[patient] = _without_prefix(F.col(patient))
+        endings[patient] = _without_ending(F.col(patient), preset.NAME_SUFFIX_WORDS, F.col("name_suffix"))
+    if doctor:
+        affixes["doctor_title"] = _affix(F.col(doctor), _DOCTOR_TITLE_RE)
+        bare[doctor] = _without_prefix(F.col(doctor))
+        endings[doctor] = _without_ending(F.col(doctor), preset.DOCTOR_TITLE_WORDS, F.col("doctor_title"))
+    if hospital:
+        endings[hospital] = _hospital_without_strays(F.col(hospital))
+    stripped = df.withColumns(affixes | bare).withColumns({c: strip_whitespace(text) for c, text in endings.items()})
+    return stripped.withColumns({c: title_case(F.col(c)) for c in endings})
 
 
 def normalize_patient_names(df: DataFrame, column: str = "name") -> DataFrame:
-    """Replace ``column`` by its normalised form and add ``name_prefix`` and ``name_suffix``."""
-    name, prefix, suffix = patient_name_parts(F.col(column))
-    return df.withColumns({column: name, "name_prefix": prefix, "name_suffix": suffix})
+    """Replace ``column`` by its normalised form and add ``name_prefix`` and ``name_suffix``, which keep their case."""
+    return _normalize_names(df, patient=column)
 
 
 def normalize_doctor_names(df: DataFrame, column: str = "doctor") -> DataFrame:
-    """Replace ``column`` by its normalised form and add ``doctor_title``."""
-    doctor, title = doctor_name_parts(F.col(column))
-    return df.withColumns({column: doctor, "doctor_title": title})
+    """Replace ``column`` by its normalised form, without honorific prefix, and add ``doctor_title``."""
+    return _normalize_names(df, doctor=column)
 
 
 def clean_hospital_names(df: DataFrame, column: str = "hospital") -> DataFrame:
     """Replace ``column`` by its cleaned form."""
-    return df.withColumn(column, hospital_name(F.col(column)))
+    return _normalize_names(df, hospital=column)
 
 
 def billing_rounding_flags(df: DataFrame, column: str = "billing_amount", low_limit: float = preset.LOW_BILLING_LIMIT) -> DataFrame:
@@ -162,30 +135,20 @@ def clean_whitespace(df: DataFrame, columns: Sequence[str] = CLEAN_TEXT_COLUMNS)
 
 
 def clean_stages(records: DataFrame) -> DataFrame:
-    """All cleaning rules in one projection, keeping the value before each rule.
+    """All cleaning rules in one pass, keeping the value before each rule.
 
     Input: keyed records (``admission_id`` plus the 15 typed data columns). Output: the cleaned
     columns plus ``raw_name``, ``raw_doctor``, ``raw_hospital``, ``raw_billing`` and
     ``pre_ws_<column>`` for each text column before white-space cleaning.
     """
-    name, prefix, suffix = patient_name_parts(F.col("name"))
-    doctor, title = doctor_name_parts(F.col("doctor"))
-    stage1 = records.select(
+    raw = records.select(
         "*",
         F.col("name").alias("raw_name"),
         F.col("doctor").alias("raw_doctor"),
         F.col("hospital").alias("raw_hospital"),
         F.col("billing_amount").alias("raw_billing"),
-    ).withColumns(
-        {
-            "name": name,
-            "name_prefix": prefix,
-            "name_suffix": suffix,
-            "doctor": doctor,
-            "doctor_title": title,
-            "hospital": hospital_name(F.col("hospital")),
-        }
     )
+    stage1 = _normalize_names(raw, "name", "doctor", "hospital")
     stage2 = flag_date_order(billing_rounding_flags(stage1))
     stage3 = stage2.withColumns({f"pre_ws_{c}": F.col(c) for c in CLEAN_TEXT_COLUMNS})
     return clean_whitespace(stage3)
