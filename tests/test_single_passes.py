@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from wardmart.operators import clean, dimensions, fact
+from wardmart.operators import checks, clean, dimensions, fact
 from wardmart.plans.clean_job import build_clean, run_clean_job, stored_clean
 from wardmart.session import settings
 from wardmart.sources import csv_export
@@ -40,6 +40,15 @@ def test_name_rules_compute_each_text_once(spark):
     assert _plan(clean.clean_hospital_names(names, "name")).count("regexp_replace(") == 5
 
 
+def test_distinct_ids_are_counted_apart_from_other_metrics(spark, monkeypatch):
+    found = []
+    monkeypatch.setattr(checks, "distinct_count", lambda df, column: found.append(column) or 1)
+    rows = {r.check: r.status for r in checks.clean_table_checks(build_clean(_typed(spark)).clean, min_rows=1).collect()}
+    assert found == ["admission_id"] and rows["V02_PK_UNIQUE"] == "PASS"
+    monkeypatch.undo()
+    assert checks.distinct_count(spark.createDataFrame([(1,), (1,), (2,), (None,)], "id long"), "id") == 2
+
+
 def test_dimension_lookups_do_not_search_the_clean_table_again(spark):
     clean = stored_clean(build_clean(_typed(spark))).clean
     stored = {t: spark.createDataFrame([], f"{i} long, {n} string") for t, i, n, _ in fact.preset.CATEGORY_DIMS}

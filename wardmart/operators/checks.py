@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardmart import preset
-from wardmart.functions import decimals_in_shortest_form, has_edge_whitespace, title_case
+from wardmart.functions import has_decimals_at_most, has_edge_whitespace, not_title_case
+from wardmart.session import compiled_methods
 
 CHECK_SCHEMA = T.StructType(
     [
@@ -105,6 +106,14 @@ def exact_duplicate_count(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicates"))
 
 
+def distinct_count(df: DataFrame, column: str) -> int:
+    """How many different non-null values a column has.
+
+    Beside other aggregates in one query, each value would carry all of their partial results through the shuffle.
+    """
+    return df.select(column).where(F.col(column).isNotNull()).distinct().count()
+
+
 def clean_table_checks(clean: DataFrame, min_rows: int = preset.MIN_CLEAN_ROWS) -> DataFrame:
     """The 22 validation checks of the clean admissions table."""
     spark = clean.sparkSession
@@ -113,22 +122,23 @@ def clean_table_checks(clean: DataFrame, min_rows: int = preset.MIN_CLEAN_ROWS)
     crit = [c for c in CRITICAL_COLUMNS if c in present]
     aggs = [
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("admission_id").alias("distinct_ids"),
         F.min("admission_id").alias("min_id"),
         F.max("admission_id").alias("max_id"),
         F.count_if(F.col("date_of_admission").isNull() | F.col("discharge_date").isNull()).alias("null_dates"),
         F.count_if(F.col("discharge_date") < F.col("date_of_admission")).alias("reversed"),
         F.count_if(F.col("stay_duration_days") < 1).alias("short_stays"),
         F.count_if((F.col("age") < 0) | (F.col("age") > 120)).alias("bad_ages"),
-        F.count_if(decimals_in_shortest_form(F.col("billing_amount")) > 2).alias("imprecise"),
-        F.count_if(F.col("name") != title_case(F.col("name"))).alias("not_title"),
+        F.count_if(~has_decimals_at_most(F.col("billing_amount"), 2)).alias("imprecise"),
+        F.count_if(not_title_case(F.col("name"))).alias("not_title"),
         F.count_if(F.col("hospital").endswith(",")).alias("comma_hospitals"),
     ]
     ws = [F.count_if(F.coalesce(has_edge_whitespace(F.col(c)), F.lit(False))) for c in string_cols]
     aggs.append((sum(ws[1:], ws[0]) if ws else F.lit(0)).alias("edge_ws"))
     for c in crit:
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"null_{c}"))
-    m = clean.agg(*aggs).first().asDict()
+    with compiled_methods(spark):
+        m = clean.agg(*aggs).first().asDict()
+    m["distinct_ids"] = distinct_count(clean, "admission_id")
     dupes = exact_duplicate_count(clean, [c for c in clean.columns if c != "admission_id"]).first()["duplicates"]
     # One row per column; the values themselves, of which there may be any number, stay in domain_violations.
     by_column = domain_violations(clean).groupBy("column_name").agg(F.count("*").alias("values"), F.sum("count").alias("rows"))
