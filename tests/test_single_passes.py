@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from wardmart.operators import checks, clean, dimensions, fact
+from wardmart.operators import audit, checks, clean, dimensions, fact
 from wardmart.plans.clean_job import build_clean, run_clean_job, stored_clean
 from wardmart.session import settings
 from wardmart.sources import csv_export
@@ -49,6 +49,11 @@ def test_distinct_ids_are_counted_apart_from_other_metrics(spark, monkeypatch):
     assert checks.distinct_count(spark.createDataFrame([(1,), (1,), (2,), (None,)], "id long"), "id") == 2
 
 
+def test_titles_are_found_without_splitting_names(spark):
+    found = spark.range(1).select(audit._embedded_title(F.concat(F.lit("ann wu "), "id", F.lit(" Md "))).alias("found"))
+    assert "split(" not in _plan(found) and found.first().found
+
+
 def test_dimension_lookups_do_not_search_the_clean_table_again(spark):
     clean = stored_clean(build_clean(_typed(spark))).clean
     stored = {t: spark.createDataFrame([], f"{i} long, {n} string") for t, i, n, _ in fact.preset.CATEGORY_DIMS}

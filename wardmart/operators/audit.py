@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardmart import preset
-from wardmart.functions import decimals_in_shortest_form, title_case
+from wardmart.functions import decimals_in_shortest_form, not_title_case
 from wardmart.operators.checks import exact_duplicate_count
 from wardmart.operators.clean import CLEAN_TEXT_COLUMNS
+from wardmart.session import compiled_methods
 
 LOG_SCHEMA = T.StructType(
     [
@@ -32,7 +33,7 @@ def transformation_log(typed: DataFrame, stages: DataFrame) -> DataFrame:
     """
     s = typed.count()
     ws_changes = [F.count_if(F.col(f"pre_ws_{c}").isNotNull() & _changed(F.col(f"pre_ws_{c}"), F.col(c))) for c in CLEAN_TEXT_COLUMNS]
-    m = stages.agg(
+    metrics = stages.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(_changed(F.col("raw_name"), F.col("pre_ws_name"))).alias("names"),
         F.count("name_prefix").alias("prefixes"),
@@ -50,7 +51,9 @@ def transformation_log(typed: DataFrame, stages: DataFrame) -> DataFrame:
         F.count_if("abnormal_test_flag").alias("abnormal"),
         F.count_if("is_long_stay").alias("long_stay"),
         F.count_if("negative_outcome_flag").alias("neg_outcome"),
-    ).first()
+    )
+    with compiled_methods(stages.sparkSession):
+        m = metrics.first()
     n = m["n"]
     rows = [
         ("R1_DEDUP", "ALL", s - n),
@@ -83,21 +86,22 @@ def transformation_log(typed: DataFrame, stages: DataFrame) -> DataFrame:
 
 
 def _embedded_title(doctor: Column) -> Column:
-    tokens = F.split(F.regexp_replace(doctor, r"(?U)^\s+|\s+\z", ""), r"(?U)\s+")
-    last = F.lower(F.element_at(tokens, -1))
-    return doctor.isNotNull() & last.isin(*preset.EMBEDDED_TITLE_TOKENS)
+    """Whether the last word is a title, in any case."""
+    return doctor.rlike(rf"(?iU)(?:^|\s)(?:{'|'.join(preset.EMBEDDED_TITLE_TOKENS)})\s*\z")
 
 
 def _quality_metrics(df: DataFrame) -> dict:
-    row = df.agg(
+    metrics = df.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("name").isNotNull() & (F.col("name") != title_case(F.col("name")))).alias("not_title"),
+        F.count_if(not_title_case(F.col("name"))).alias("not_title"),
         F.count_if(F.col("hospital").endswith(",")).alias("comma"),
         F.count_if(F.col("billing_amount") < 0).alias("negative"),
         F.count_if(F.abs(F.col("billing_amount")) < preset.LOW_BILLING_LIMIT).alias("low"),
         F.coalesce(F.max(decimals_in_shortest_form(F.col("billing_amount"))), F.lit(0)).alias("decimals"),
         F.count_if(_embedded_title(F.col("doctor"))).alias("titles"),
-    ).first().asDict()
+    )
+    with compiled_methods(df.sparkSession):
+        row = metrics.first().asDict()
     row["dupes"] = exact_duplicate_count(df, preset.DATA_COLUMNS).first()["duplicates"]
     row["columns"] = len(df.columns)
     return row
