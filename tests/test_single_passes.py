@@ -11,6 +11,7 @@ from wardmart.plans.clean_job import build_clean, run_clean_job, stored_clean
 from wardmart.session import settings
 from wardmart.sources import csv_export
 from wardmart.sources.extract import RAW_SCHEMA, type_admissions
+from wardmart.sources.warehouse import Warehouse
 from wardmart.streaming import ingest
 
 # Made up for the test.
@@ -54,6 +55,17 @@ def test_titles_are_found_without_splitting_names(spark):
     assert "split(" not in _plan(found) and found.first().found
 
 
+def test_only_batches_with_repeated_keys_are_reduced(spark, tmp_path, monkeypatch):
+    wh = Warehouse(spark, str(tmp_path / "tables"))
+    wh.create_if_absent("rows", spark.createDataFrame([], "id long, text string").schema)
+    plans = []
+    monkeypatch.setattr(wh, "append", lambda name, df: plans.append(_plan(df)) or df.count())
+    once = spark.range(5).select("id", F.lit("a").alias("text"))
+    assert wh.insert_if_absent("rows", once, ["id"]) == 5
+    assert wh.insert_if_absent("rows", once.union(once), ["id"]) == 5
+    assert "Aggregate" not in plans[0] and "Aggregate" in plans[1]
+
+
 def test_dimension_lookups_do_not_search_the_clean_table_again(spark):
     clean = stored_clean(build_clean(_typed(spark))).clean
     stored = {t: spark.createDataFrame([], f"{i} long, {n} string") for t, i, n, _ in fact.preset.CATEGORY_DIMS}

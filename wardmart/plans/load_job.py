@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from wardmart import preset
 from wardmart.operators import analytics
-from wardmart.operators.checks import QualityGateError, check_rows, quality_gate
+from wardmart.operators.checks import QualityGateError, check_rows, distinct_count, quality_gate
 from wardmart.operators.dimensions import DIM_DATE_SCHEMA, build_dim_date, clean_category_values, merge_category_values, stored_dimension_frame
 from wardmart.operators.fact import (
     accepted_facts,
@@ -200,10 +200,10 @@ def load_checks(wh: Warehouse, min_fact_rows: int = preset.MIN_FACT_ROWS, min_di
     fact = wh.read("fact_admissions")
     m = fact.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("admission_id").alias("ids"),
         F.sum(F.when(~F.col("is_billing_negative"), F.col("billing_amount"))).alias("bill"),
         F.count_if(~F.col("is_billing_negative")).alias("nonneg"),
     ).first()
+    ids = distinct_count(fact, "admission_id")
     results = [("V1_FACT_COUNT", m["rows"] >= min_fact_rows, f"{m['rows']} fact rows (minimum {min_fact_rows})")]
     for table in ("dim_date", *CATEGORY_TABLES):
         n = wh.read(table).count()
@@ -216,7 +216,7 @@ def load_checks(wh: Warehouse, min_fact_rows: int = preset.MIN_FACT_ROWS, min_di
         F.min("full_date").alias("lo"), F.max("full_date").alias("hi")
     ).first()
     results.append(("V4_DATE_RANGE", rng["lo"] is not None, f"admissions from {rng['lo']} to {rng['hi']}"))
-    dup = m["rows"] - m["ids"]
+    dup = m["rows"] - ids
     results.append(("V5_NO_DUP_PK", dup == 0, f"{dup} repeated admission ids"))
     for name, build in view_frames(wh).items():
         try:

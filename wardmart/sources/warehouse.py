@@ -88,12 +88,14 @@ class Warehouse:
     def insert_if_absent(self, name: str, df: DataFrame, keys: Sequence[str]) -> int:
         """Append the rows of ``df`` whose ``keys`` are not stored yet; stored rows never change.
 
-        The batch is first reduced to one row per key, so a key repeated in the batch is inserted
+        A batch with repeated keys is first reduced to one row per key, so each is inserted
         once. Of the stored keys, only those between the batch's smallest and largest one are read:
         Parquet skips files and row groups outside that range, which for growing keys is nearly all of
         them. Returns the number of rows inserted.
         """
-        batch = df.dropDuplicates(list(keys))
+        # Dropping repeats sorts whole rows by key; looking for them first shuffles keys alone.
+        repeated = not df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1").isEmpty()
+        batch = df.dropDuplicates(list(keys)) if repeated else df
         stored = self.stored_between(name, df, keys)
         new_rows = batch.join(stored, list(keys), "left_anti").select(*df.columns)
         return self.append(name, new_rows)
