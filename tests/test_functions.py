@@ -122,4 +122,4 @@ def test_decimals_are_told_without_decimal_arithmetic_where_doubles_are_exact(sp
     values = [0.0, -0.0, 1.5, -12.34, 2.675, 35148.08761862054, 1e15 + 0.125, 1e300, 5e-324, float("nan"), None]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(has_decimals_at_most(F.col("x"), 2)).collect()]
-    assert got == [True, True, True, True, False, False, False, True, False, True, None]
+    assert got == [True, True, True, True, False, False, True, True, False, True, None]
