@@ -13,6 +13,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardmart.session import broadcast_if_small, materialize
 
@@ -88,18 +89,28 @@ def with_file_rank(
     return ranked.drop("_stretch", "_pos", "_file", "_of", "_start")
 
 
-# File order as one number: the file's number times FILE_STEP plus the line number. A long line number
-# is always below FILE_STEP, and decimal(38,0) holds the number of any file besides.
+# File order as one number: the file's number times a step plus the line number. With fewer than 2 ** _LINE_BITS lines
+# a file it is a long. Any other line number is below FILE_STEP, and decimal(38,0) holds the number of any file besides.
+_LINE_BITS = 40
 FILE_STEP = 10**19
 POSITION_TYPE = "decimal(38,0)"
 
 
-def file_index(df: DataFrame, file_col: str = "source_file") -> DataFrame:
+def file_index(df: DataFrame, file_col: str = "source_file", line_col: str = "line_no") -> DataFrame:
     """(``file_col``, ``_file_no``): each delivered file numbered 0.. in name order.
 
-    One row per file, so the table grows with the number of files, not with their rows.
+    One row per file, so the table grows with the number of files, not with their rows. The number is an int
+    where file and line fit into one long together, else a long.
     """
-    return with_global_rank(df.select(file_col).distinct(), [file_col], "_file_no")
+    files = df.groupBy(file_col).agg(F.max(F.col(line_col).cast("long")).alias("_last_line"))
+    numbered = with_global_rank(files, [file_col], "_file_no")
+    most = numbered.agg(F.max("_last_line").alias("line"), F.max("_file_no").alias("file")).first()
+    fits = (most["line"] or 0) < 1 << _LINE_BITS and (most["file"] or 0) < 1 << (63 - _LINE_BITS)
+    return numbered.select(file_col, F.col("_file_no").cast("int" if fits else "long").alias("_file_no"))
+
+
+def _packs_into_long(files: DataFrame) -> bool:
+    return isinstance(files.schema["_file_no"].dataType, T.IntegerType)
 
 
 def with_file_position(df: DataFrame, files: DataFrame, file_col: str = "source_file", line_col: str = "line_no") -> DataFrame:
@@ -110,19 +121,24 @@ def with_file_position(df: DataFrame, files: DataFrame, file_col: str = "source_
     null or negative, as such a row has no place in its file.
     """
     line = F.col(line_col).cast("long")
-    step = F.lit(Decimal(FILE_STEP))
-    pos = F.when(line.isNull() | (line < 0), F.raise_error(F.lit(f"{line_col} is null or negative"))).otherwise(
-        (F.col("_file_no").cast("decimal(18,0)") * step).cast(POSITION_TYPE) + line.cast("decimal(19,0)")
-    )
-    return df.join(broadcast_if_small(files), file_col).withColumn("_file_pos", pos.cast(POSITION_TYPE)).drop("_file_no")
+    if _packs_into_long(files):
+        pos = F.shiftleft(F.col("_file_no").cast("long"), _LINE_BITS) + line
+    else:
+        pos = ((F.col("_file_no").cast("decimal(18,0)") * F.lit(Decimal(FILE_STEP))).cast(POSITION_TYPE) + line.cast("decimal(19,0)")).cast(POSITION_TYPE)
+    placed = F.when(line.isNull() | (line < 0), F.raise_error(F.lit(f"{line_col} is null or negative"))).otherwise(pos)
+    return df.join(broadcast_if_small(files), file_col).withColumn("_file_pos", placed).drop("_file_no")
 
 
 def decode_file_position(df: DataFrame, files: DataFrame, pos_col: str, file_col: str = "source_file", line_col: str = "line_no") -> DataFrame:
     """Replace ``pos_col`` by the (``file_col``, ``line_col``) pair it encodes."""
     name_col = [c for c in files.columns if c != "_file_no"][0]
-    f = files.select(F.col(name_col).alias(f"_{file_col}"), "_file_no")
-    line = F.col(pos_col) % F.lit(Decimal(FILE_STEP))
-    number = F.expr(f"cast({pos_col} div cast({FILE_STEP} as decimal(20,0)) as long)")
+    f = files.select(F.col(name_col).alias(f"_{file_col}"), F.col("_file_no").cast("long").alias("_file_no"))
+    if _packs_into_long(files):
+        number = F.shiftright(pos_col, _LINE_BITS)
+        line = F.col(pos_col).bitwiseAND(F.lit((1 << _LINE_BITS) - 1))
+    else:
+        number = F.expr(f"cast({pos_col} div cast({FILE_STEP} as decimal(20,0)) as long)")
+        line = F.col(pos_col) % F.lit(Decimal(FILE_STEP))
     return (
         df.join(broadcast_if_small(f), number == F.col("_file_no"))
         .withColumn(file_col, F.col(f"_{file_col}"))
