@@ -74,6 +74,13 @@ def test_dimension_lookups_do_not_search_the_clean_table_again(spark):
     assert facts.first().condition_id == 1
 
 
+def test_only_records_outside_a_domain_are_taken_apart(spark):
+    rows = spark.createDataFrame([("x", "1"), ("x", None), ("y", "2"), (None, "1"), ("y", "1")], "a string, b string")
+    found = checks.domain_violations(rows, {"a": ["y"], "b": ["1"]})
+    assert "array_contains" not in _plan(found)
+    assert sorted(map(tuple, found.collect())) == [("a", "x", 2), ("b", "2", 1)]
+
+
 def test_csv_text_counts_the_digits_of_a_double_once(spark):
     df = spark.range(1).select((F.col("id") + 12.5).alias("amount"))
     assert _plan(csv_export.csv_ready(df)).count("round(") <= 21

@@ -8,6 +8,9 @@ run of letters, so ``o'neil`` becomes ``O'Neil`` and ``lee-park`` becomes ``Lee-
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,14 +27,22 @@ WHITESPACE_CHARS = (
 
 # Most values match one of these patterns, which settle in one short scan that the steps below would change nothing
 # or can be simpler. Their quantifiers never give back what they took, so long texts need no stack.
-# Printable ASCII words with single spaces between them.
-_TIDY = r"^[!-~]++(?: [!-~]++)*+\z"
 # ASCII text whose runs of letters are a capital and small letters.
 _TITLED = r"^(?:[A-Z][a-z]*+(?![A-Z])|[ -@\[-`{-~]++)*+\z"
 # ASCII text whose runs of letters stand at its start or after a space, where ``initcap`` looks for them.
 _SPACED_WORDS = r"^(?: ++|[A-Za-z]++|[!-@\[-`{-~]++(?![A-Za-z]))*+\z"
 
 
+# White space that ASCII text may hold besides single spaces between words.
+_ASCII_STRAYS = ("  ", "\t", "\n", "\x0b", "\x0c", "\r")
+
+
+def _tidy(c: Column) -> Column:
+    """Whether text is ASCII with only single spaces inside: byte searches, which cost far less than a pattern."""
+    strays = [c.startswith(" "), c.endswith(" "), *[c.contains(s) for s in _ASCII_STRAYS]]
+    return (F.octet_length(c) == F.length(c)) & ~reduce(or_, strays)
+
+
 def strip_whitespace(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; null stays null."""
     return F.btrim(c, F.lit(WHITESPACE_CHARS))
@@ -44,17 +55,17 @@ def collapse_whitespace(c: Column) -> Column:
 
 def normalize_whitespace(c: Column) -> Column:
     """Strip edge white space, then collapse inner runs; applying it twice changes nothing."""
-    return F.when(c.rlike(_TIDY), c).otherwise(collapse_whitespace(strip_whitespace(c)))
+    return F.when(_tidy(c), c).otherwise(collapse_whitespace(strip_whitespace(c)))
 
 
 def has_edge_whitespace(c: Column) -> Column:
     """True when the text starts or ends with white space (null for null)."""
-    return F.when(c.rlike(_TIDY), F.lit(False)).otherwise(F.length(strip_whitespace(c)) != F.length(c))
+    return F.when(_tidy(c), F.lit(False)).otherwise(F.length(strip_whitespace(c)) != F.length(c))
 
 
 def has_multiple_whitespace(c: Column) -> Column:
     """True when the text holds two consecutive white-space characters (null for null)."""
-    return F.when(c.rlike(_TIDY), F.lit(False)).otherwise(c.rlike(r"(?U)\s\s"))
+    return F.when(_tidy(c), F.lit(False)).otherwise(c.rlike(r"(?U)\s\s"))
 
 
 def title_case(c: Column) -> Column:

@@ -7,6 +7,8 @@ domain offenders are one grouped aggregation each. A check result is ``(check, s
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,14 +75,11 @@ def check_rows(spark: SparkSession, rows: Sequence[tuple[str, bool, str]]) -> Da
 
 def domain_violations(clean: DataFrame, domains: Mapping[str, Sequence[str]] = preset.DOMAINS) -> DataFrame:
     """Every non-null value outside its column's domain, with its row count (exact comparison)."""
-    cols = list(domains)
-    long = clean.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
-        ).alias("kv")
-    ).select("kv.*")
-    allowed = F.create_map(*[x for c in cols for x in (F.lit(c), F.array(*[F.lit(v) for v in domains[c]]))])
-    offending = long.where(F.col("value").isNotNull() & ~F.array_contains(allowed[F.col("column_name")], F.col("value")))
+    text = {c: F.col(c).cast("string") for c in domains}
+    outside = {c: text[c].isNotNull() & ~text[c].isin(*domains[c]) for c in domains}
+    # Most records have no such value, so only the others are taken apart.
+    found = F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(outside[c], text[c]).alias("value")) for c in domains])
+    offending = clean.where(reduce(or_, outside.values())).select(F.inline(found)).where(F.col("value").isNotNull())
     return offending.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
