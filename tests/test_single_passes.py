@@ -81,6 +81,14 @@ def test_only_records_outside_a_domain_are_taken_apart(spark):
     assert sorted(map(tuple, found.collect())) == [("a", "x", 2), ("b", "2", 1)]
 
 
+def test_category_names_come_from_different_combinations(spark):
+    columns = [c for _, _, _, c in fact.preset.CATEGORY_DIMS]
+    rows = spark.range(3).select(*[F.when(F.col("id") > 0, F.lit("n")).alias(c) for c in columns])
+    values = dimensions.clean_category_values(rows)
+    assert _plan(values).count("Aggregate") == 2
+    assert sorted(map(tuple, values.collect())) == sorted((t, "n") for t, _, _, _ in fact.preset.CATEGORY_DIMS)
+
+
 def test_csv_text_counts_the_digits_of_a_double_once(spark):
     df = spark.range(1).select((F.col("id") + 12.5).alias("amount"))
     assert _plan(csv_export.csv_ready(df)).count("round(") <= 21

@@ -72,11 +72,12 @@ def _stored_long(stored: dict[str, DataFrame]) -> DataFrame:
 def clean_category_values(clean: DataFrame) -> DataFrame:
     """Distinct non-null (dimension, name) pairs of the clean table's five category columns.
 
-    One scan and one aggregation for all five columns; the map-side partial aggregation keeps the
-    shuffle at a few rows per task however many records the table holds.
+    One scan for all five columns. Records are first reduced to their different combinations of categories, already
+    before the shuffle, so few of them are taken apart however many the table holds.
     """
+    combinations = clean.select(*[c for _, _, _, c in preset.CATEGORY_DIMS]).distinct()
     pairs = F.array(*[F.struct(F.lit(t).alias("dimension"), F.col(c).alias("name")) for t, _, _, c in preset.CATEGORY_DIMS])
-    return clean.select(F.explode(pairs).alias("p")).select("p.dimension", "p.name").where(F.col("name").isNotNull()).distinct()
+    return combinations.select(F.explode(pairs).alias("p")).select("p.dimension", "p.name").where(F.col("name").isNotNull()).distinct()
 
 
 def merge_category_dims(clean: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
