@@ -74,6 +74,15 @@ def test_dimension_lookups_do_not_search_the_clean_table_again(spark):
     assert facts.first().condition_id == 1
 
 
+def test_constraints_are_checked_once_and_by_compiled_code(spark):
+    clean = stored_clean(build_clean(_typed(spark))).clean.withColumns({"age": F.lit(130), "gender": F.lit(None).cast("string")})
+    dims = spark.createDataFrame([], "dimension string, id long, name string")
+    found = fact.row_constraint_violations(fact.build_fact_admissions(clean, dims))
+    assert "blood_type" not in _plan(found) and "lambda" not in _plan(found)
+    names = {r.constraint_name for r in found.collect()}
+    assert {"chk_age", "not_null:gender", "not_null:condition_id"} <= names and not {"", "chk_gender", "not_null:age"} & names
+
+
 def test_only_records_outside_a_domain_are_taken_apart(spark):
     rows = spark.createDataFrame([("x", "1"), ("x", None), ("y", "2"), (None, "1"), ("y", "1")], "a string, b string")
     found = checks.domain_violations(rows, {"a": ["y"], "b": ["1"]})

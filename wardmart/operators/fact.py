@@ -139,8 +139,10 @@ def _violations() -> dict[str, Column]:
 
 def row_constraint_violations(accepted: DataFrame) -> DataFrame:
     """One row per accepted fact row and violated column constraint."""
-    names = F.array_compact(F.array(*[F.when(bad, F.lit(name)) for name, bad in _violations().items()]))
-    return accepted.select("admission_id", F.explode(names).alias("constraint_name"))
+    names = F.concat_ws(" ", *[F.when(bad, F.lit(name)) for name, bad in _violations().items()])
+    # Written before they are filtered: a filter on the names would compute every constraint a second time.
+    checked = materialize(accepted.select("admission_id", names.alias("names")))
+    return checked.where(F.col("names") != "").select("admission_id", F.explode(F.split("names", " ")).alias("constraint_name"))
 
 
 def valid_facts(accepted: DataFrame) -> DataFrame:
